@@ -1,17 +1,31 @@
 """Ready-to-run jobs: each takes a session and the folder holding the delivered tables.
 
 Every job reads the tables it needs from ``folder`` (``<name>.parquet``),
-runs on Spark, and returns a DataFrame; jobs that publish tables or files
-write them under the session's output root (see :mod:`flowlake.session`).
+runs on Spark, and returns a DataFrame. Jobs that publish tables write them
+under the session's output root (see :mod:`flowlake.session`) and replace
+what an earlier run of the same job wrote there; the library functions they
+call default to refusing to overwrite.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.operators import corridor as corr
+from flowlake.operators import dimension as dim_ops
+from flowlake.operators import facts as fact_ops
+from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
-from flowlake.sources import tables
+from flowlake.plans import report as report_plan
+from flowlake.plans import staging as staging_plan
+from flowlake.plans import warehouse as warehouse_plan
+from flowlake.sources import catalog, tables
+
+REPLACE = "overwrite"
+
+
+# ---------------------------------------------------------------- rankings
 
 
 def _ranking(name: str):
@@ -37,9 +51,14 @@ top_net_receivers_remittance = _ranking("top_net_receivers_remittance")
 
 
 def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All ten ranking answers in one table."""
+    """All ten ranking answers in one table, also published as ``reports.ranking_report``."""
     m, r = tables.staged_facts(spark, folder)
-    return rk.ranking_report(m, r, tables.country_ref(spark, folder))
+    report = rk.ranking_report(m, r, tables.country_ref(spark, folder))
+    catalog.publish(spark, report_plan.REPORTS, {"ranking_report": report}, mode=REPLACE)
+    return catalog.read_published(spark, report_plan.REPORTS, "ranking_report")
+
+
+# ---------------------------------------------------------------- corridor statistics
 
 
 def country_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +74,87 @@ def country_balances(spark: SparkSession, folder: str) -> DataFrame:
 def corridor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     m, r = tables.staged_facts(spark, folder)
     return corr.corridor_coverage(m, r)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``dwh.country`` (copy of the supplied dimension) and ``dwh.corridor``; returns the corridor."""
+    m, r = tables.staged_facts(spark, folder)
+    return warehouse_plan.build_warehouse(spark, m, r, tables.country_ref(spark, folder), mode=REPLACE)
+
+
+# ---------------------------------------------------------------- sheets
+
+
+def matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix_ops.matrix_cells(tables.matrix_rows(spark, folder))
+
+
+def parse_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix_ops.parse_matrix_cells(tables.matrix_rows(spark, folder))
+
+
+def quarantine_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells whose cleaned text is not a number, published as ``staging.bad_cells``."""
+    bad = matrix_ops.bad_cells(tables.matrix_rows(spark, folder))
+    catalog.publish(spark, staging_plan.STAGING, {"bad_cells": bad}, mode=REPLACE)
+    return catalog.read_published(spark, staging_plan.STAGING, "bad_cells")
+
+
+def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix_ops.source_catalog(tables.matrix_rows(spark, folder))
+
+
+# ---------------------------------------------------------------- staging
+
+
+def build_country_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension of sheet labels, published as ``staging.country``."""
+    country = dim_ops.build_country_dimension(tables.matrix_rows(spark, folder))
+    catalog.publish(spark, staging_plan.STAGING, {"country": country}, mode=REPLACE)
+    return catalog.read_published(spark, staging_plan.STAGING, "country")
+
+
+def _build_fact(measure: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        grid = tables.matrix_rows(spark, folder)
+        fact = fact_ops.build_fact(grid, dim_ops.derived_dimension(grid), measure)
+        catalog.publish(spark, staging_plan.STAGING, {measure: fact}, mode=REPLACE)
+        return catalog.read_published(spark, staging_plan.STAGING, measure)
+
+    job.__name__ = f"build_{measure}_fact"
+    job.__doc__ = (
+        f"The {measure} fact of every {measure} sheet, published as ``staging.{measure}``; "
+        "a cell that is not a number fails the job."
+    )
+    return job
+
+
+build_migration_fact = _build_fact("migration")
+build_remittance_fact = _build_fact("remittance")
+
+
+def ingest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient load: cells that are not numbers go to ``staging.quarantine``."""
+    return staging_plan.ingest_to_staging(spark, tables.matrix_rows(spark, folder), mode=REPLACE)
+
+
+def ingest_to_staging_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict load: any cell that is not a number aborts before anything is written."""
+    return staging_plan.ingest_to_staging(spark, tables.matrix_rows(spark, folder), mode=REPLACE, strict=True)
+
+
+def encode_with_supplied_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Remittance facts encoded with the supplied dimension; a label it lacks fails the job."""
+    grid = tables.matrix_rows(spark, folder)
+    mapping = dim_ops.supplied_mapping(tables.country_ref(spark, folder))
+    fact = fact_ops.build_fact(grid, mapping, "remittance")
+    return fact.select(
+        "date",
+        F.col("country_origin_id").cast("bigint").alias("country_origin_id"),
+        F.col("country_destination_id").cast("bigint").alias("country_destination_id"),
+        "remittance",
+    )
+
+
+def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report_plan.end_to_end_report(spark, tables.matrix_rows(spark, folder), mode=REPLACE)

@@ -71,15 +71,31 @@ def key_stats(migration: DataFrame, remittance: DataFrame) -> DataFrame:
     )
 
 
+def corridor_row_stats(corridor_rows: DataFrame) -> DataFrame:
+    """Statistics in the form of :func:`key_stats` for an already materialised corridor (one row each)."""
+    cols = [F.lit(1).cast("bigint").alias("rows")]
+    for m in MEASURES:
+        cols.append(F.col(m).isNotNull().cast("bigint").alias(f"{m}_nn"))
+        cols.append(F.col(m).cast(NET_TYPE).alias(f"{m}_sum"))
+    return corridor_rows.select(*KEYS, *cols)
+
+
 def country_flows(migration: DataFrame, remittance: DataFrame) -> DataFrame:
     """Per area id (NULL is a group of its own): outbound and inbound corridor statistics.
 
     ``out_rows``/``in_rows`` count corridor rows with the id as origin/destination;
     ``out_<m>``/``in_<m>`` sum measure m over them (NULL when no value), and
-    ``out_<m>_nn``/``in_<m>_nn`` count the non-NULL values. Each key row is
-    emitted once per side and aggregated in a single shuffle on the id.
+    ``out_<m>_nn``/``in_<m>_nn`` count the non-NULL values.
+    """
+    return flows_from_stats(key_stats(migration, remittance))
+
+
+def flows_from_stats(ks: DataFrame) -> DataFrame:
+    """Per-id statistics from key (or corridor row) statistics.
+
+    Each row is emitted once per side and aggregated in a single shuffle on
+    the id, after map-side partial aggregation.
     """
-    ks = key_stats(migration, remittance)
     stats = ["rows"] + [f"{m}_{s}" for m in MEASURES for s in ("nn", "sum")]
     sides = ks.select(
         F.explode(

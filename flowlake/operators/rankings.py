@@ -18,8 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.operators.corridor import country_flows, net_balance, net_sides
+from flowlake.operators.corridor import (
+    corridor_row_stats,
+    country_flows,
+    flows_from_stats,
+    net_balance,
+    net_sides,
+)
 from flowlake.operators.topk import top_k_distinct
+from flowlake.schemas import KEYS
 
 REPORT_VALUE = T.DecimalType(29, 2)
 
@@ -147,6 +154,14 @@ def ranked_answer(
     return name_countries(top, countries, ranking.name_col, ranking.value_col)
 
 
+def ranking_report_from_corridor(corridor_rows: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
+    """The ten answers over a stored corridor table (each of its rows counts once)."""
+    migration = corridor_rows.select(*KEYS, "migration")
+    remittance = corridor_rows.select(*KEYS, "remittance")
+    flows = flows_from_stats(corridor_row_stats(corridor_rows))
+    return ranking_report(migration, remittance, countries, k, flows=flows)
+
+
 def _final_order(ranking: Ranking) -> list[Column]:
     if ranking.shape == "corridors":
         return [F.col("pos"), F.asc_nulls_first("country_origin"), F.asc_nulls_first("country_destination")]
@@ -172,13 +187,15 @@ def ranking_report(
     remittance: DataFrame,
     countries: DataFrame,
     k: int = 10,
+    flows: DataFrame | None = None,
 ) -> DataFrame:
     """All ten answers in one table: query, rank, country_origin, country_destination, value.
 
     The per-area statistics are computed once and shared by the eight
     country-level answers.
     """
-    flows = country_flows(migration, remittance)
+    if flows is None:
+        flows = country_flows(migration, remittance)
     parts = []
     for r in RANKINGS.values():
         answer = ranked_answer(r, migration, remittance, countries, k, flows=flows)
