@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlake.operators import checks
 from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
+from flowlake.operators import inventory, labels, profiles
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
 from flowlake.plans import report as report_plan
 from flowlake.plans import staging as staging_plan
 from flowlake.plans import warehouse as warehouse_plan
-from flowlake.sources import catalog, tables
+from flowlake.session import output_root
+from flowlake.sources import catalog, grid_csv, staging_csv, tables
 
 REPLACE = "overwrite"
 
@@ -158,3 +161,96 @@ def encode_with_supplied_dimension(spark: SparkSession, folder: str) -> DataFram
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.end_to_end_report(spark, tables.matrix_rows(spark, folder), mode=REPLACE)
+
+
+# ---------------------------------------------------------------- files
+
+
+def export_dir(spark: SparkSession, name: str) -> str:
+    """Folder under the output root where the export ``name`` is written."""
+    return f"{output_root(spark)}/exports/{name}"
+
+
+def export_grid_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered sheet as a quoted CSV matrix under ``<output root>/exports/grid_csv``."""
+    return grid_csv.export_grid_csv(spark, tables.matrix_rows(spark, folder), export_dir(spark, "grid_csv"))
+
+
+def export_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplied dimension and staged facts as semicolon text; returns the dimension read back."""
+    m, r = tables.staged_facts(spark, folder)
+    targets = staging_csv.export_staging_csv(
+        tables.country_ref(spark, folder), m, r, export_dir(spark, "staging_csv")
+    )
+    return staging_csv.read_delimited(spark, targets["country"], staging_csv.country_schema())
+
+
+# ---------------------------------------------------------------- key checks
+
+
+def check_country_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.primary_key_violations(tables.country_ref(spark, folder)).select(
+        F.col("id").cast("bigint").alias("id"), "n_rows"
+    )
+
+
+def check_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m, r = tables.staged_facts(spark, folder)
+    return checks.foreign_key_violations(
+        [("migration_staged", m), ("remittance_staged", r)], tables.country_ref(spark, folder)
+    )
+
+
+def fact_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m, r = tables.staged_facts(spark, folder)
+    return checks.duplicate_keys([("migration_staged", "migration", m), ("remittance_staged", "remittance", r)])
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def fact_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.fact_year_profile(*tables.staged_facts(spark, folder))
+
+
+def approx_distinct_corridors(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_distinct_corridors(*tables.staged_facts(spark, folder))
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_value_quantiles(*tables.staged_facts(spark, folder))
+
+
+def top_corridors_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.top_corridors_by_year(*tables.staged_facts(spark, folder))
+
+
+def distinct_corridor_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.distinct_corridor_values(*tables.staged_facts(spark, folder))
+
+
+# ---------------------------------------------------------------- labels and deliveries
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.label_variants(tables.matrix_rows(spark, folder))
+
+
+def dimension_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.dimension_reconciliation(tables.matrix_rows(spark, folder), tables.country_ref(spark, folder))
+
+
+def unknown_destination_report(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.unknown_destination_report(tables.matrix_rows(spark, folder))
+
+
+def file_inventory_check(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.file_inventory_check(tables.matrix_files(spark, folder), tables.matrix_rows(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.late_arrivals(tables.matrix_files(spark, folder))
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.revision_changes(tables.matrix_rows(spark, folder))
