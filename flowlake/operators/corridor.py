@@ -177,3 +177,51 @@ def corridor_coverage(migration: DataFrame, remittance: DataFrame) -> DataFrame:
             "n_remittance_only"
         ),
     )
+
+
+# Reference SQL (DuckDB dialect) over migration_staged and remittance_staged, used to test
+# the key-statistics plans above against a plain materialised corridor.
+CORRIDOR_CTE_SQL = """
+corridor AS (
+  SELECT COALESCE(m.date, r.date) AS date,
+         COALESCE(m.country_origin_id, r.country_origin_id) AS country_origin_id,
+         COALESCE(m.country_destination_id, r.country_destination_id) AS country_destination_id,
+         m.migration, r.remittance, m.date IS NOT NULL AS from_m, r.date IS NOT NULL AS from_r
+  FROM migration_staged m FULL OUTER JOIN remittance_staged r
+    ON m.date = r.date AND m.country_origin_id = r.country_origin_id
+   AND m.country_destination_id = r.country_destination_id
+)"""
+
+COUNTRY_FLOW_TOTALS_SQL = f"""
+WITH {CORRIDOR_CTE_SQL.strip()},
+sides AS (
+  SELECT country_origin_id AS id, migration AS out_m, NULL::DECIMAL(27,12) AS in_m,
+         remittance AS out_r, NULL::DECIMAL(27,12) AS in_r FROM corridor
+  UNION ALL
+  SELECT country_destination_id, NULL, migration, NULL, remittance FROM corridor
+)
+SELECT id, sum(out_m) AS out_migration, sum(in_m) AS in_migration,
+       sum(out_r) AS out_remittance, sum(in_r) AS in_remittance
+FROM sides WHERE id IS NOT NULL GROUP BY id
+"""
+
+COUNTRY_BALANCES_SQL = f"""
+WITH {CORRIDOR_CTE_SQL.strip()},
+mo AS (SELECT country_origin_id AS id, sum(migration) AS t FROM corridor GROUP BY 1),
+mi AS (SELECT country_destination_id AS id, sum(migration) AS t FROM corridor WHERE migration IS NOT NULL GROUP BY 1),
+ro AS (SELECT country_origin_id AS id, sum(remittance) AS t FROM corridor WHERE remittance IS NOT NULL GROUP BY 1),
+ri AS (SELECT country_destination_id AS id, sum(remittance) AS t FROM corridor WHERE remittance IS NOT NULL GROUP BY 1),
+nm AS (SELECT mo.id, mo.t - mi.t AS net FROM mo JOIN mi ON mo.id = mi.id),
+nr AS (SELECT ro.id, ro.t - ri.t AS net FROM ro JOIN ri ON ro.id = ri.id)
+SELECT COALESCE(nm.id, nr.id) AS id, nm.net AS net_migration, nr.net AS net_remittance
+FROM nm FULL OUTER JOIN nr ON nm.id = nr.id
+"""
+
+CORRIDOR_COVERAGE_SQL = f"""
+WITH {CORRIDOR_CTE_SQL.strip()}
+SELECT date,
+       count(*) FILTER (WHERE from_m AND NOT from_r) AS n_migration_only,
+       count(*) FILTER (WHERE from_m AND from_r) AS n_both,
+       count(*) FILTER (WHERE from_r AND NOT from_m) AS n_remittance_only
+FROM corridor GROUP BY date
+"""

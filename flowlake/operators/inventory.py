@@ -98,3 +98,32 @@ def latest_files(files: DataFrame, grid: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("received_at"), F.col("source"))).alias("_best")
     )
     return grouped.select(F.col("_best.source").alias("source"))
+
+
+# Reference SQL (DuckDB dialect) over matrix_files and matrix_rows.
+FILE_INVENTORY_SQL = """
+WITH sources AS (SELECT DISTINCT source AS path FROM matrix_rows)
+SELECT path, 'no_records' AS issue, format, received_at FROM matrix_files
+WHERE path NOT IN (SELECT path FROM sources)
+UNION ALL
+SELECT path, 'unlisted', NULL, NULL FROM sources WHERE path NOT IN (SELECT path FROM matrix_files)
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH f AS (
+  SELECT path, received_at,
+         regexp_extract(path, '^(.*/)?[^/]*$', 1) AS folder,
+         regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.[^.]*$', '') AS stem
+  FROM matrix_files WHERE received_at IS NOT NULL
+),
+g AS (
+  SELECT path, received_at, folder,
+         CASE WHEN stem LIKE '%migration%' THEN 'migration' WHEN stem LIKE '%remittance%' THEN 'remittance' END AS measure,
+         CASE WHEN regexp_matches(right(stem, 4), '^[0-9]{4}$') THEN right(stem, 4)::INTEGER END AS year
+  FROM f
+)
+SELECT a.path, a.year, max(b.year) AS later_year, count(*)::INTEGER AS n_overtaken
+FROM g a JOIN g b ON a.folder = b.folder AND a.measure = b.measure AND b.year > a.year AND b.received_at < a.received_at
+WHERE a.measure IS NOT NULL AND a.year IS NOT NULL
+GROUP BY a.path, a.year
+"""

@@ -188,3 +188,127 @@ def source_catalog(grid: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("_hit", F.lit(False)))
         .alias("drops_area_column"),
     )
+
+
+# Reference SQL (DuckDB dialect) over matrix_rows, used to test the plans above.
+# White space stripped from cells: Python's str.isspace() set.
+_SQL_OUTER_SPACE = (
+    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+MATRIX_BODY_CTE_SQL = r"""
+src AS (
+  SELECT source, row_no, cells,
+         regexp_replace(regexp_extract(source, '([^/]*)$', 1), '\.[^.]*$', '') AS stem
+  FROM matrix_rows
+),
+routed AS (
+  SELECT *,
+         CASE WHEN stem LIKE '%migration%' THEN 'migration' WHEN stem LIKE '%remittance%' THEN 'remittance' END AS measure,
+         CASE WHEN stem LIKE '%migration%' THEN 2 WHEN stem LIKE '%remittance%' THEN 1 END AS n_totals
+  FROM src
+),
+stops AS (
+  SELECT source,
+         min(row_no) FILTER (WHERE row_no >= 2 AND cells[1] IN ('World', 'TOTAL', 'Unidentified*')) AS stop
+  FROM routed GROUP BY source
+),
+headers AS (SELECT source, cells AS header FROM routed WHERE row_no = 1),
+body AS (
+  SELECT r.source, r.row_no, r.cells, r.measure, r.n_totals, r.stem, h.header
+  FROM routed r JOIN stops s ON r.source = s.source LEFT JOIN headers h ON r.source = h.source
+  WHERE r.measure IS NOT NULL AND r.row_no >= 2 AND (s.stop IS NULL OR r.row_no < s.stop)
+),
+cells AS (
+  SELECT source, row_no, measure, stem, cells[1] AS origin, header, col_no, cells[col_no + 1] AS raw
+  FROM (SELECT *, unnest(range(1, greatest(len(cells) - n_totals, 1))) AS col_no FROM body)
+),
+parsed AS (
+  SELECT *, CASE WHEN cleaned = '' THEN NULL
+                 WHEN regexp_full_match(num, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(num AS DECIMAL(27,12)) END AS value
+  FROM (
+    SELECT *, regexp_replace(cleaned, '^[ \t\n\x0b\x0c\r]+|[ \t\n\x0b\x0c\r]+$', '', 'g') AS num
+    FROM (
+      SELECT *, replace(replace(replace(
+                  regexp_replace(raw, '^SPACE+|SPACE+$', '', 'g'), ',', ''), '*', ''), 'N/A', '') AS cleaned
+      FROM cells
+    )
+  )
+),
+labels AS (SELECT DISTINCT cells[1] AS label FROM body),
+dim AS (SELECT row_number() OVER (ORDER BY label) AS id, label FROM labels),
+routed_headers AS (
+  SELECT h.source, h.header, r.n_totals
+  FROM headers h JOIN (SELECT DISTINCT source, n_totals FROM routed WHERE measure IS NOT NULL) r ON h.source = r.source
+),
+dests AS (
+  SELECT x.source, x.col_no, d.id AS dest_id
+  FROM (SELECT source, header, unnest(range(1, greatest(len(header) - n_totals, 1))) AS col_no FROM routed_headers) x
+  LEFT JOIN dim d ON d.label = x.header[x.col_no + 1]
+),
+cuts AS (SELECT source, min(col_no) FILTER (WHERE dest_id IS NULL) AS cut, max(col_no) AS n_dest FROM dests GROUP BY source)
+""".replace("SPACE", _SQL_OUTER_SPACE)
+
+MATRIX_CELLS_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()}
+SELECT source, row_no, col_no::INTEGER AS col_no, origin, header[col_no + 1] AS destination, raw FROM cells
+"""
+
+PARSE_MATRIX_CELLS_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()}
+SELECT source, row_no, col_no::INTEGER AS col_no, raw, cleaned, value, (cleaned = '' OR value IS NOT NULL) AS ok
+FROM parsed
+"""
+
+BAD_CELLS_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()}
+SELECT source, row_no, col_no::INTEGER AS col_no, origin, header[col_no + 1] AS destination, raw
+FROM parsed WHERE NOT (cleaned = '' OR value IS NOT NULL)
+"""
+
+COUNTRY_DIMENSION_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()}
+SELECT id::INTEGER AS id, nullif(label, '') AS country FROM dim
+"""
+
+FACT_SQL = """
+WITH {body}
+SELECT make_date(right(p.stem, 4)::INTEGER, 1, 1) AS date, o.id::INTEGER AS country_origin_id,
+       x.dest_id::INTEGER AS country_destination_id,
+       CASE WHEN p.cleaned = '' OR p.value IS NOT NULL THEN p.value
+            ELSE error('cell is not a number: ' || p.source || ' ' || p.raw) END AS {measure}
+FROM parsed p JOIN dim o ON o.label = p.origin
+JOIN dests x ON x.source = p.source AND x.col_no = p.col_no
+JOIN cuts k ON k.source = p.source
+WHERE p.measure = '{measure}' AND x.dest_id IS NOT NULL AND (k.cut IS NULL OR p.col_no < k.cut)
+"""
+
+
+def fact_sql(measure: str) -> str:
+    """Reference SQL of one measure's fact built from the sheets with the derived dimension."""
+    return FACT_SQL.format(body=MATRIX_BODY_CTE_SQL.strip(), measure=measure)
+
+
+UNKNOWN_DESTINATION_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()},
+n_origin AS (SELECT source, count(*) AS n FROM body GROUP BY source)
+SELECT k.source, k.cut::INTEGER AS first_col_no, h.header[k.cut + 1] AS label,
+       (k.n_dest - k.cut + 1)::INTEGER AS n_columns_lost,
+       ((k.n_dest - k.cut + 1) * COALESCE(n.n, 0))::BIGINT AS n_cells_lost
+FROM cuts k JOIN headers h ON h.source = k.source LEFT JOIN n_origin n ON n.source = k.source
+WHERE k.cut IS NOT NULL
+"""
+
+DIMENSION_RECONCILIATION_SQL = f"""
+WITH {MATRIX_BODY_CTE_SQL.strip()},
+supplied AS (
+  SELECT country AS label, COALESCE(list_sort(list(DISTINCT id) FILTER (WHERE id IS NOT NULL)), []) AS ids
+  FROM country_ref WHERE country IS NOT NULL GROUP BY country
+)
+SELECT COALESCE(d.label, s.label) AS label,
+       CASE WHEN d.label IS NOT NULL THEN 'sheets_only' ELSE 'supplied_only' END AS side,
+       CASE WHEN d.label IS NULL THEN s.ids END AS supplied_ids
+FROM labels d FULL OUTER JOIN supplied s ON d.label = s.label
+WHERE d.label IS NULL OR s.label IS NULL
+"""

@@ -110,3 +110,44 @@ def distinct_corridor_values(migration: DataFrame, remittance: DataFrame) -> Dat
     """Distinct (origin, destination, unrounded value) per measure over non-NULL values, years ignored."""
     values = tagged_values(migration, remittance).where(F.col("value").isNotNull())
     return values.select("measure", "country_origin_id", "country_destination_id", "value").distinct()
+
+
+# Reference SQL (DuckDB dialect) over migration_staged and remittance_staged.
+TAGGED_VALUES_CTE_SQL = """
+v AS (
+  SELECT 'migration' AS measure, date, country_origin_id AS o, country_destination_id AS d, migration AS value
+  FROM migration_staged
+  UNION ALL
+  SELECT 'remittance', date, country_origin_id, country_destination_id, remittance FROM remittance_staged
+)"""
+
+FACT_YEAR_PROFILE_SQL = f"""
+WITH {TAGGED_VALUES_CTE_SQL.strip()}
+SELECT measure, date, count(*) AS n_rows,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE value = 0) AS n_zero,
+       sum(value) AS total,
+       count(DISTINCT o::VARCHAR || ',' || d::VARCHAR)
+         FILTER (WHERE o IS NOT NULL AND d IS NOT NULL AND value IS NOT NULL AND value <> 0) AS n_pairs
+FROM v GROUP BY measure, date
+"""
+
+DISTINCT_CORRIDOR_VALUES_SQL = f"""
+WITH {TAGGED_VALUES_CTE_SQL.strip()}
+SELECT DISTINCT measure, o AS country_origin_id, d AS country_destination_id, value
+FROM v WHERE value IS NOT NULL
+"""
+
+TOP_CORRIDORS_BY_YEAR_SQL = f"""
+WITH {TAGGED_VALUES_CTE_SQL.strip()},
+t AS (SELECT DISTINCT measure, date, o, d, value FROM v WHERE value IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY measure, date
+    ORDER BY round(value, 2) DESC, o ASC NULLS FIRST, d ASC NULLS FIRST, value DESC) AS rank
+  FROM t
+)
+SELECT measure, date, rank::INTEGER AS rank, o AS country_origin_id, d AS country_destination_id,
+       round(value, 2) AS value
+FROM r WHERE rank <= 10
+"""
