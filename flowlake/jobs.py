@@ -9,6 +9,8 @@ call default to refusing to overwrite.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,18 @@ from flowlake.operators import checks
 from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
+from flowlake.operators import graph
 from flowlake.operators import inventory, labels, profiles
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
+from flowlake.plans import incremental
 from flowlake.plans import report as report_plan
+from flowlake.plans import revisions
 from flowlake.plans import staging as staging_plan
 from flowlake.plans import warehouse as warehouse_plan
 from flowlake.session import output_root
 from flowlake.sources import catalog, grid_csv, staging_csv, tables
+from flowlake.streaming import ingest as streams
 
 REPLACE = "overwrite"
 
@@ -254,3 +260,47 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.revision_changes(tables.matrix_rows(spark, folder))
+
+
+# ---------------------------------------------------------------- arrivals, revisions and streams
+
+
+def state_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Durable state folder of a stateful job over one input folder (resumed by a later run)."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/state/{job}/{key}"
+
+
+def upsert_revised_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.upsert_revised_matrices(
+        spark, tables.matrix_rows(spark, folder), tables.matrix_files(spark, folder), mode=REPLACE
+    )
+
+
+def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest listed files in arrival order, four per batch, resuming from the recorded state."""
+    return incremental.ingest_new_files(
+        spark,
+        tables.matrix_rows(spark, folder),
+        tables.matrix_files(spark, folder),
+        state_dir(spark, "incremental_ingest", folder),
+        batch_size=4,
+    )
+
+
+def stream_ingest_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    base = state_dir(spark, "stream_ingest", folder)
+    return streams.stream_ingest_matrices(
+        spark, folder, f"{base}/store", f"{base}/checkpoint", file_glob="matrix_rows.parquet"
+    )
+
+
+def stream_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
+    base = state_dir(spark, "stream_sender_totals", folder)
+    return streams.stream_sender_totals(
+        spark, folder, f"{base}/totals", f"{base}/checkpoint", file_glob="remittance_staged.parquet"
+    )
+
+
+def flow_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.flow_components(*tables.staged_facts(spark, folder))
