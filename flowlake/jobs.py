@@ -28,7 +28,7 @@ from flowlake.plans import revisions
 from flowlake.plans import staging as staging_plan
 from flowlake.plans import warehouse as warehouse_plan
 from flowlake.session import output_root
-from flowlake.sources import catalog, grid_csv, staging_csv, tables
+from flowlake.sources import catalog, grid_csv, jdbc, staging_csv, tables
 from flowlake.streaming import ingest as streams
 
 REPLACE = "overwrite"
@@ -304,3 +304,22 @@ def stream_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.flow_components(*tables.staged_facts(spark, folder))
+
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def write_staging_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the supplied dimension and staged facts into an embedded Derby database under the output root.
+
+    Embedded Derby runs inside this JVM, so only local sessions can reach it;
+    on a cluster pass a server URL to :func:`flowlake.sources.jdbc.write_tables`.
+    Returns the row count of each table read back through JDBC.
+    """
+    m, r = tables.staged_facts(spark, folder)
+    db = state_dir(spark, "staging_db", folder).replace("file:", "", 1)
+    url = f"jdbc:derby:{db};create=true"
+    props = {"driver": DERBY_DRIVER}
+    frames = {"STAGING_COUNTRY": tables.country_ref(spark, folder), "STAGING_MIGRATION": m, "STAGING_REMITTANCE": r}
+    jdbc.write_tables(frames, url, props, mode="overwrite", num_partitions=4)
+    return jdbc.table_counts(spark, list(frames), url, props)
