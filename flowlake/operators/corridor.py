@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.schemas import KEYS, MEASURES, NET_TYPE, TOTAL_TYPE
+from flowlake.schemas import KEYS, MEASURE_TYPE, MEASURES, NET_TYPE, TOTAL_TYPE
 
 
 def corridor(migration: DataFrame, remittance: DataFrame) -> DataFrame:
@@ -29,74 +29,92 @@ def corridor(migration: DataFrame, remittance: DataFrame) -> DataFrame:
     return m.join(r, on=KEYS, how="full").select(*KEYS, "migration", "remittance")
 
 
-def _fact_key_stats(fact: DataFrame, measure: str, prefix: str) -> DataFrame:
-    return fact.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_rows"),
-        F.count(measure).alias(f"{prefix}_nn"),
-        F.sum(measure).alias(f"{prefix}_sum"),
-    )
-
-
 def _times(total: Column, factor: Column) -> Column:
     """``total * factor`` keeping 12 decimals (decimal(38,12)); exact, and only multiplied when needed."""
     scaled = total.cast(T.DecimalType(28, 12)) * factor.cast(T.DecimalType(9, 0))
     return F.when(factor == 1, total.cast(NET_TYPE)).otherwise(scaled.cast(NET_TYPE))
 
 
-def key_stats(migration: DataFrame, remittance: DataFrame) -> DataFrame:
-    """One row per distinct key of either fact (NULL parts group together but never match).
+def key_stats(
+    migration: DataFrame, remittance: DataFrame, measures: tuple[str, ...] = MEASURES
+) -> DataFrame:
+    """One row per distinct key of either fact, with what the corridor would hold for it.
+
+    Columns: the keys; ``matched`` (both facts hold the key); ``has_migration``;
+    ``rows`` (corridor rows of the key); for each of ``measures``, ``<m>_nn``
+    (corridor rows with a non-NULL value) and ``<m>_sum`` (their sum, NULL
+    when none).
 
-    Columns: the keys; ``matched``; ``has_migration``; ``rows`` (corridor rows of the key);
-    ``<m>_nn`` (corridor rows with a non-NULL measure m) and ``<m>_sum`` (their
-    sum, NULL when none) for both measures. Each fact is aggregated map-side
-    and shuffled once on the keys; the join reuses that partitioning.
+    Both facts are tagged and unioned, then aggregated once on the keys: one
+    shuffle and a hash aggregation, instead of two aggregations feeding a
+    sort-merge full outer join. A key with a NULL part never matches, so
+    such rows are grouped apart per fact.
     """
-    mk = _fact_key_stats(migration, "migration", "m")
-    rk = _fact_key_stats(remittance, "remittance", "r")
-    ks = mk.join(rk, on=KEYS, how="full")
-    matched = F.col("m_rows").isNotNull() & F.col("r_rows").isNotNull()
+    from_m = F.lit(True).alias("_from_m")
+    from_r = F.lit(False).alias("_from_m")
+    m = migration.select(
+        *KEYS, from_m, F.col("migration").alias("_mv"), F.lit(None).cast(MEASURE_TYPE).alias("_rv")
+    )
+    r = remittance.select(
+        *KEYS, from_r, F.lit(None).cast(MEASURE_TYPE).alias("_mv"), F.col("remittance").alias("_rv")
+    )
+    any_null = F.col(KEYS[0]).isNull()
+    for k in KEYS[1:]:
+        any_null = any_null | F.col(k).isNull()
+    side = F.when(any_null, F.col("_from_m")).alias("_side")
+    aggs = [
+        F.count(F.when(F.col("_from_m"), F.lit(1))).alias("m_rows"),
+        F.count(F.when(~F.col("_from_m"), F.lit(1))).alias("r_rows"),
+    ]
+    if "migration" in measures:
+        aggs += [F.count("_mv").alias("m_nn"), F.sum("_mv").alias("m_sum")]
+    if "remittance" in measures:
+        aggs += [F.count("_rv").alias("r_nn"), F.sum("_rv").alias("r_sum")]
+    ks = m.unionByName(r).groupBy(*KEYS, side).agg(*aggs)
+    matched = (F.col("m_rows") > 0) & (F.col("r_rows") > 0)
     m_mult = F.when(matched, F.col("r_rows")).otherwise(F.lit(1))
     r_mult = F.when(matched, F.col("m_rows")).otherwise(F.lit(1))
-    return ks.select(
+    cols = [
         *KEYS,
         matched.alias("matched"),
-        F.col("m_rows").isNotNull().alias("has_migration"),
-        F.when(matched, F.col("m_rows") * F.col("r_rows"))
-        .otherwise(F.coalesce("m_rows", "r_rows"))
-        .alias("rows"),
-        F.coalesce(F.col("m_nn") * m_mult, F.lit(0)).alias("migration_nn"),
-        _times(F.col("m_sum"), m_mult).alias("migration_sum"),
-        F.coalesce(F.col("r_nn") * r_mult, F.lit(0)).alias("remittance_nn"),
-        _times(F.col("r_sum"), r_mult).alias("remittance_sum"),
-    )
+        (F.col("m_rows") > 0).alias("has_migration"),
+        F.when(matched, F.col("m_rows") * F.col("r_rows")).otherwise(F.col("m_rows") + F.col("r_rows")).alias("rows"),
+    ]
+    if "migration" in measures:
+        cols += [(F.col("m_nn") * m_mult).alias("migration_nn"), _times(F.col("m_sum"), m_mult).alias("migration_sum")]
+    if "remittance" in measures:
+        cols += [(F.col("r_nn") * r_mult).alias("remittance_nn"), _times(F.col("r_sum"), r_mult).alias("remittance_sum")]
+    return ks.select(*cols)
 
 
-def corridor_row_stats(corridor_rows: DataFrame) -> DataFrame:
+def corridor_row_stats(corridor_rows: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Statistics in the form of :func:`key_stats` for an already materialised corridor (one row each)."""
     cols = [F.lit(1).cast("bigint").alias("rows")]
-    for m in MEASURES:
+    for m in measures:
         cols.append(F.col(m).isNotNull().cast("bigint").alias(f"{m}_nn"))
         cols.append(F.col(m).cast(NET_TYPE).alias(f"{m}_sum"))
     return corridor_rows.select(*KEYS, *cols)
 
 
-def country_flows(migration: DataFrame, remittance: DataFrame) -> DataFrame:
+def country_flows(
+    migration: DataFrame, remittance: DataFrame, measures: tuple[str, ...] = MEASURES
+) -> DataFrame:
     """Per area id (NULL is a group of its own): outbound and inbound corridor statistics.
 
     ``out_rows``/``in_rows`` count corridor rows with the id as origin/destination;
     ``out_<m>``/``in_<m>`` sum measure m over them (NULL when no value), and
-    ``out_<m>_nn``/``in_<m>_nn`` count the non-NULL values.
+    ``out_<m>_nn``/``in_<m>_nn`` count the non-NULL values, for each of ``measures``.
     """
-    return flows_from_stats(key_stats(migration, remittance))
+    return flows_from_stats(key_stats(migration, remittance, measures), measures)
 
 
-def flows_from_stats(ks: DataFrame) -> DataFrame:
+def flows_from_stats(ks: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Per-id statistics from key (or corridor row) statistics.
 
     Each row is emitted once per side and aggregated in a single shuffle on
     the id, after map-side partial aggregation.
     """
-    stats = ["rows"] + [f"{m}_{s}" for m in MEASURES for s in ("nn", "sum")]
+    stats = ["rows"] + [f"{m}_{s}" for m in measures for s in ("nn", "sum")]
     sides = ks.select(
         F.explode(
             F.array(
@@ -108,7 +126,7 @@ def flows_from_stats(ks: DataFrame) -> DataFrame:
     aggs = []
     for side, flag in (("out", F.col("out")), ("in", ~F.col("out"))):
         aggs.append(F.coalesce(F.sum(F.when(flag, F.col("rows"))), F.lit(0)).alias(f"{side}_rows"))
-        for m in MEASURES:
+        for m in measures:
             aggs.append(F.sum(F.when(flag, F.col(f"{m}_sum"))).cast(TOTAL_TYPE).alias(f"{side}_{m}"))
             aggs.append(F.coalesce(F.sum(F.when(flag, F.col(f"{m}_nn"))), F.lit(0)).alias(f"{side}_{m}_nn"))
     return sides.groupBy("id").agg(*aggs)
@@ -166,7 +184,7 @@ def country_balances(migration: DataFrame, remittance: DataFrame) -> DataFrame:
 
 def corridor_coverage(migration: DataFrame, remittance: DataFrame) -> DataFrame:
     """Per corridor date: rows from migration only, from a match of both facts, and remittance only."""
-    ks = key_stats(migration, remittance)
+    ks = key_stats(migration, remittance, measures=())
     one_sided = ~F.col("matched")
     return ks.groupBy("date").agg(
         F.coalesce(F.sum(F.when(one_sided & F.col("has_migration"), F.col("rows"))), F.lit(0)).alias(

@@ -45,23 +45,37 @@ def route(grid: DataFrame) -> DataFrame:
     ).withColumn("trailing", trailing_totals("measure"))
 
 
-def _is_sentinel(cells: Column) -> Column:
-    return F.get(cells, 0).isin(*SENTINELS)
+def record_index(grid: DataFrame) -> DataFrame:
+    """A narrow view of the records: ``source, row_no, label`` (cell 0), ``width``, and ``header`` (record 1 only).
+
+    Sheet layout and labels need only these, so a plan that uses them several
+    times can checkpoint this view (about one value per record) instead of
+    rescanning the full records.
+    """
+    return grid.select(
+        "source",
+        "row_no",
+        F.get(F.col("cells"), 0).alias("label"),
+        F.size("cells").alias("width"),
+        F.when(F.col("row_no") == 1, F.col("cells")).alias("header"),
+    )
 
 
-def layout(grid: DataFrame) -> DataFrame:
+def layout(grid: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """One row per source: routing, record count, width, where the origin list stops, and the header.
 
     Columns: ``source, stem, measure, year, date, trailing, n_records, width,
     stop`` (first row_no >= 2 with a sentinel label, NULL when none), ``header``
-    (record 1's cells, NULL when the sheet has no record 1).
+    (record 1's cells, NULL when the sheet has no record 1). Computed from
+    ``index`` (see :func:`record_index`) when given.
     """
-    stats = grid.groupBy("source").agg(
+    idx = record_index(grid) if index is None else index
+    stats = idx.groupBy("source").agg(
         F.count(F.lit(1)).cast("int").alias("n_records"),
-        F.max(F.size("cells")).cast("int").alias("width"),
-        F.min(F.when((F.col("row_no") >= 2) & _is_sentinel(F.col("cells")), F.col("row_no"))).alias("stop"),
+        F.max("width").cast("int").alias("width"),
+        F.min(F.when((F.col("row_no") >= 2) & F.col("label").isin(*SENTINELS), F.col("row_no"))).alias("stop"),
     )
-    headers = grid.where(F.col("row_no") == 1).select("source", F.col("cells").alias("header"))
+    headers = idx.where(F.col("row_no") == 1).select("source", "header")
     return route(stats.join(headers, "source", "left"))
 
 
@@ -145,9 +159,13 @@ def bad_cells(grid: DataFrame) -> DataFrame:
     )
 
 
-def origin_labels(grid: DataFrame) -> DataFrame:
+def origin_labels(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
     """Distinct origin labels (exact text) of all routed sheets."""
-    return origin_records(grid).select("label").distinct()
+    idx = record_index(grid) if index is None else index
+    lay = layout(grid, idx) if lay is None else lay
+    routed = lay.where(F.col("measure").isNotNull()).select("source", "stop")
+    body = idx.where(F.col("row_no") >= 2).select("source", "row_no", "label").join(routed, "source")
+    return body.where(_in_origin_list(F.col("row_no"), F.col("stop"))).select("label").distinct()
 
 
 def source_catalog(grid: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from flowlake.operators.corridor import (
 )
 from flowlake.operators.topk import top_k_distinct
 from flowlake.schemas import KEYS
+from flowlake.session import materialize
 
 REPORT_VALUE = T.DecimalType(29, 2)
 
@@ -149,7 +150,7 @@ def ranked_answer(
         fact = migration if ranking.measure == "migration" else remittance
         return name_corridors(top_corridor_ids(fact, ranking.measure, k), countries, ranking.measure)
     if flows is None:
-        flows = country_flows(migration, remittance)
+        flows = country_flows(migration, remittance, measures=(ranking.measure,))
     top = top_country_ids(flows, ranking, k)
     return name_countries(top, countries, ranking.name_col, ranking.value_col)
 
@@ -191,11 +192,12 @@ def ranking_report(
 ) -> DataFrame:
     """All ten answers in one table: query, rank, country_origin, country_destination, value.
 
-    The per-area statistics are computed once and shared by the eight
-    country-level answers.
+    The per-area statistics (one small row per area) are computed once and
+    checkpointed, then shared by the eight country-level answers.
     """
     if flows is None:
         flows = country_flows(migration, remittance)
+    flows = materialize(flows)
     parts = []
     for r in RANKINGS.values():
         answer = ranked_answer(r, migration, remittance, countries, k, flows=flows)
