@@ -124,8 +124,13 @@ def staged_fact_schema(measure: str) -> T.StructType:
 
 
 def parse_all(df: DataFrame) -> int:
-    """Force every field of every row to be parsed (a plain count would skip them); returns the row count."""
-    return df.select(F.hash(*df.columns).alias("_h")).agg(F.count("_h")).collect()[0][0]
+    """Force every field of every row to be parsed; returns the row count.
+
+    A plain count lets the reader skip parsing, and so does a count of a
+    never-NULL expression; a sum over a hash of all fields does not.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns).cast("long")).alias("h")).collect()[0]
+    return row["n"]
 
 
 def load_fact_csv(
