@@ -23,10 +23,24 @@ def corridor(migration: DataFrame, remittance: DataFrame) -> DataFrame:
     """Full outer join of the facts on the three keys; a NULL key part never matches.
 
     Keys are coalesced from whichever side has them; repeated keys multiply.
+    The join is written as an inner join plus the unmatched rows of each side
+    (anti joins) rather than as one full outer join: adaptive execution can
+    split a hot key of an inner or anti join across tasks, but not of a full
+    outer join, and a key that holds a large share of both facts would
+    otherwise produce its whole product in one task. Both sides are shuffled
+    once on the keys; the anti joins reuse those exchanges.
     """
-    m = migration.select(*KEYS, "migration")
-    r = remittance.select(*KEYS, "remittance")
-    return m.join(r, on=KEYS, how="full").select(*KEYS, "migration", "remittance")
+    m = migration.select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
+    r = remittance.select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
+    both = m.join(r, on=KEYS, how="inner")
+    m_only = m.join(r.select(*KEYS), on=KEYS, how="left_anti").withColumn(
+        "remittance", F.lit(None).cast(MEASURE_TYPE)
+    )
+    r_only = r.join(m.select(*KEYS), on=KEYS, how="left_anti").withColumn(
+        "migration", F.lit(None).cast(MEASURE_TYPE)
+    )
+    cols = [*KEYS, "migration", "remittance"]
+    return both.select(*cols).unionByName(m_only.select(*cols)).unionByName(r_only.select(*cols))
 
 
 def _times(total: Column, factor: Column) -> Column:
@@ -235,6 +249,11 @@ SELECT COALESCE(nm.id, nr.id) AS id, nm.net AS net_migration, nr.net AS net_remi
 FROM nm FULL OUTER JOIN nr ON nm.id = nr.id
 """
 
+CORRIDOR_SQL = f"""
+WITH {CORRIDOR_CTE_SQL.strip()}
+SELECT date, country_origin_id, country_destination_id, migration, remittance FROM corridor
+"""
+
 CORRIDOR_COVERAGE_SQL = f"""
 WITH {CORRIDOR_CTE_SQL.strip()}
 SELECT date,
