@@ -19,7 +19,7 @@ from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
 from flowlake.operators import graph
-from flowlake.operators import inventory, labels, profiles
+from flowlake.operators import inventory, labels, profiles, trends
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
 from flowlake.plans import incremental
@@ -323,3 +323,11 @@ def write_staging_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     frames = {"STAGING_COUNTRY": tables.country_ref(spark, folder), "STAGING_MIGRATION": m, "STAGING_REMITTANCE": r}
     jdbc.write_tables(frames, url, props, mode="overwrite", num_partitions=4)
     return jdbc.table_counts(spark, list(frames), url, props)
+
+
+def corridor_year_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.corridor_year_changes(*tables.staged_facts(spark, folder))
+
+
+def remittance_per_migrant(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.remittance_per_migrant(*tables.staged_facts(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from flowlake.operators import checks, corridor, dimension, facts, labels, matrix
+from flowlake.operators import checks, corridor, dimension, facts, inventory, labels, matrix
 from flowlake.plans import staging
 from tests.sheets import GRID_DDL, grid_rows
 
@@ -98,3 +98,43 @@ def test_label_variants_fold_case_and_outer_space(spark):
     sheets = {"x/remittance2010.csv": [["t", "", ""], ["", "Straße", "World"], ["STRASSE ", "1", "1"], ["Other", "1", "1"]]}
     (row,) = labels.label_variants(_grid(spark, sheets)).collect()
     assert (row.folded, row.labels, row.n_labels) == ("strasse", ["STRASSE ", "Straße"], 2)
+
+
+def test_revision_changes_pair_cells_by_labels(spark):
+    header = ["", "Aland", "Borvia", "World"]
+    original = [["t", "", "", ""], header, ["Aland", "1", "2", "3"], ["Borvia", "4", "N/A", "4"]]
+    revised = [["t", "", "", ""], header, ["Aland", "1", "2.5", "3.5"], ["Borvia", "4", "6", "10"]]
+    other = [["t", "", "", ""], header, ["Aland", "9", "9", "18"]]
+    sheets = {
+        "f/bilateral_remittance_matrix_2014.xlsx": original,
+        "f/bilateral_remittance_matrix_rev2_2014.csv": revised,
+        "g/bilateral_remittance_matrix_2014.csv": other,
+    }
+    rows = inventory.revision_changes(_grid(spark, sheets)).collect()
+    got = sorted((r.original, r.origin, r.destination, r.old_value, r.new_value) for r in rows)
+    assert [(o, a, b, None if x is None else float(x), float(y)) for o, a, b, x, y in got] == [
+        ("f/bilateral_remittance_matrix_2014.xlsx", "Aland", "Borvia", 2.0, 2.5),
+        ("f/bilateral_remittance_matrix_2014.xlsx", "Borvia", "Borvia", None, 6.0),
+    ]
+
+
+def test_late_arrivals_and_inventory(spark):
+    listing = spark.createDataFrame(
+        [
+            ("a/bilateral_remittance_matrix_2010.csv", "2013-01-01 00:00:00", "csv"),
+            ("a/bilateral_remittance_matrix_2011.csv", "2012-01-01 00:00:00", "csv"),
+            ("a/bilateral_remittance_matrix_2012.csv", "2012-06-01 00:00:00", "csv"),
+            ("a/bilateral_migration_matrix_2013.csv", "2011-01-01 00:00:00", "csv"),
+            ("b/bilateral_remittance_matrix_2009.csv", None, "xls"),
+        ],
+        "path string, received_at string, format string",
+    ).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    late = sorted(tuple(r) for r in inventory.late_arrivals(listing).collect())
+    assert late == [("a/bilateral_remittance_matrix_2010.csv", 2010, 2012, 2)]
+    grid = spark.createDataFrame(
+        [("a/bilateral_remittance_matrix_2010.csv", 0, ["x"]), ("c/unlisted.csv", 0, ["y"])], GRID_DDL
+    )
+    issues = sorted((r.path, r.issue, r.format) for r in inventory.file_inventory_check(listing, grid).collect())
+    assert ("c/unlisted.csv", "unlisted", None) in issues
+    assert ("b/bilateral_remittance_matrix_2009.csv", "no_records", "xls") in issues
+    assert len(issues) == 5
