@@ -183,46 +183,77 @@ def ranking(
     return answer.orderBy(*_final_order(r)).select(*cols)
 
 
-def ranking_report(
+def ranked_ids(
     migration: DataFrame,
     remittance: DataFrame,
-    countries: DataFrame,
     k: int = 10,
     flows: DataFrame | None = None,
 ) -> DataFrame:
-    """All ten answers in one table: query, rank, country_origin, country_destination, value.
+    """The ten answers on ids only: ``query, pos, origin_id, destination_id, value`` (at most 10 x k rows).
 
-    The per-area statistics (one small row per area) are computed once and
-    checkpointed, then shared by the eight country-level answers.
+    ``origin_id`` is NULL for receiver answers and ``destination_id`` for
+    sender and net answers.
     """
     if flows is None:
         flows = country_flows(migration, remittance)
-    flows = materialize(flows)
     parts = []
     for r in RANKINGS.values():
-        answer = ranked_answer(r, migration, remittance, countries, k, flows=flows)
         if r.shape == "corridors":
-            origin, dest = F.col("country_origin"), F.col("country_destination")
-        elif r.shape == "receivers":
-            origin, dest = F.lit(None).cast("string"), F.col("country_destination")
+            fact = migration if r.measure == "migration" else remittance
+            top = top_corridor_ids(fact, r.measure, k)
+            origin, dest = F.col("country_origin_id"), F.col("country_destination_id")
         else:
-            origin, dest = F.col("country_origin"), F.lit(None).cast("string")
+            top = top_country_ids(flows, r, k)
+            id_col = F.col("id").cast("bigint")
+            none = F.lit(None).cast("bigint")
+            origin, dest = (none, id_col) if r.shape == "receivers" else (id_col, none)
         parts.append(
-            answer.select(
+            top.select(
                 F.lit(r.name).alias("query"),
                 F.col("pos"),
-                origin.alias("country_origin"),
-                dest.alias("country_destination"),
+                origin.cast("bigint").alias("origin_id"),
+                dest.cast("bigint").alias("destination_id"),
                 F.col(r.value_col).cast(REPORT_VALUE).alias("value"),
             )
         )
-    report = parts[0]
+    out = parts[0]
     for p in parts[1:]:
-        report = report.unionByName(p)
+        out = out.unionByName(p)
+    return out
+
+
+def ranking_report(
+    migration: DataFrame,
+    remittance: DataFrame,
+    countries: DataFrame,
+    k: int = 10,
+    flows: DataFrame | None = None,
+) -> DataFrame:
+    """All ten answers in one table: query, rank, country_origin, country_destination, value.
+
+    The per-area statistics (one small row per area) are computed once and
+    checkpointed, then shared by the eight country-level answers. The ids of
+    all answers (at most 10 x k rows, also checkpointed) are named in one
+    pass: each side is left-joined to the dimension and a row is kept only if
+    every side it needs found a label, so a repeated id yields a row per label
+    and a NULL or unknown id drops out, as in each single answer.
+    """
+    if flows is None:
+        flows = country_flows(migration, remittance)
+    ids = materialize(ranked_ids(migration, remittance, k, materialize(flows)))
+    origin = countries.select(F.col("id").cast("bigint").alias("origin_id"), F.col("country").alias("country_origin"), F.lit(True).alias("_o"))
+    dest = countries.select(
+        F.col("id").cast("bigint").alias("destination_id"), F.col("country").alias("country_destination"), F.lit(True).alias("_d")
+    )
+    # The ranked side is bounded by 10 x k rows, so the dimension is joined to it by broadcast.
+    named = origin.join(F.broadcast(ids), "origin_id", "right").join(dest, "destination_id", "left")
+    named = named.where(
+        (F.col("origin_id").isNull() | F.col("_o").isNotNull()) & (F.col("destination_id").isNull() | F.col("_d").isNotNull())
+    )
     window = Window.partitionBy("query").orderBy(
         "pos", F.asc_nulls_first("country_origin"), F.asc_nulls_first("country_destination")
     )
-    return report.select(
+    return named.select(
         "query",
         F.row_number().over(window).cast("int").alias("rank"),
         "country_origin",
