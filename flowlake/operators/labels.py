@@ -40,8 +40,7 @@ def label_variants(grid: DataFrame) -> DataFrame:
     Full case folding (``ß`` -> ``ss``) has no Spark SQL built-in, so it runs
     as a small Arrow-batched step over the distinct labels only.
     """
-    labels = all_labels(grid).withColumn("label", F.col("label"))
-    stripped = labels.select(F.col("label"), cleaning.strip_outer_space("label").alias("_stripped"))
+    stripped = all_labels(grid).select(F.col("label"), cleaning.strip_outer_space("label").alias("_stripped"))
     schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("folded", T.StringType())])
     folded_only = stripped.select("_stripped").distinct().mapInArrow(_casefold, schema)
     folded = stripped.join(folded_only.withColumnRenamed("label", "_stripped"), "_stripped").select("label", "folded")

@@ -26,16 +26,13 @@ def build_session(master: str = "local[*]", app_name: str = "flowlake", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their tables and exports."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
