@@ -29,7 +29,7 @@ def _casefold(batches):
 def all_labels(grid: DataFrame) -> DataFrame:
     """Distinct origin and destination labels of every routed sheet (totals excluded)."""
     lay = matrix.layout(grid)
-    origins = matrix.origin_records(grid, lay).select("label")
+    origins = matrix.origin_rows(grid, lay=lay).select("label")
     dests = matrix.destination_labels(lay).select(F.col("destination").alias("label"))
     return origins.unionByName(dests).distinct()
 
@@ -77,7 +77,7 @@ def unknown_destination_report(grid: DataFrame, dim: DataFrame | None = None) ->
     unknown = dests.join(dim.select(F.col("label").alias("destination")), "destination", "left_anti")
     first = unknown.groupBy("source").agg(F.min(F.struct("col_no", "destination")).alias("_first"))
     width = dests.groupBy("source").agg(F.max("col_no").alias("_n_dest"))
-    n_origin = matrix.origin_records(grid, lay).groupBy("source").agg(F.count(F.lit(1)).alias("_n_origin"))
+    n_origin = matrix.origin_rows(grid, lay=lay).groupBy("source").agg(F.count(F.lit(1)).alias("_n_origin"))
     joined = first.join(width, "source").join(n_origin, "source", "left")
     n_cols = F.col("_n_dest") - F.col("_first.col_no") + 1
     return joined.select(

@@ -159,13 +159,18 @@ def bad_cells(grid: DataFrame) -> DataFrame:
     )
 
 
-def origin_labels(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
-    """Distinct origin labels (exact text) of all routed sheets."""
+def origin_rows(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
+    """``source, row_no, label`` of every origin record of the routed sheets, read from the narrow index."""
     idx = record_index(grid) if index is None else index
     lay = layout(grid, idx) if lay is None else lay
     routed = lay.where(F.col("measure").isNotNull()).select("source", "stop")
     body = idx.where(F.col("row_no") >= 2).select("source", "row_no", "label").join(routed, "source")
-    return body.where(_in_origin_list(F.col("row_no"), F.col("stop"))).select("label").distinct()
+    return body.where(_in_origin_list(F.col("row_no"), F.col("stop"))).select("source", "row_no", "label")
+
+
+def origin_labels(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
+    """Distinct origin labels (exact text) of all routed sheets."""
+    return origin_rows(grid, index, lay).select("label").distinct()
 
 
 def source_catalog(grid: DataFrame) -> DataFrame:
