@@ -90,3 +90,17 @@ def read_published(spark: SparkSession, layer: str, name: str) -> DataFrame:
     if spark.catalog.tableExists(qualified):
         return spark.table(qualified)
     return spark.read.parquet(table_path(spark, layer, name))
+
+
+def clone_table(
+    spark: SparkSession, source: str, layer: str, name: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Copy a table's columns, types and rows into ``<layer>.<name>`` (same name by default)."""
+    table = source.rsplit(".", 1)[-1]
+    src = spark.table(source) if spark.catalog.tableExists(source) else None
+    if src is None:
+        src_layer = source.rsplit(".", 1)[0] if "." in source else ""
+        src = read_published(spark, src_layer, table)
+    target = name or table
+    publish(spark, layer, {target: src}, mode=mode)
+    return read_published(spark, layer, target)

@@ -89,12 +89,14 @@ def export_staging_csv(
     return targets
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
-    """Read semicolon text with a header, binding columns to ``schema`` by position."""
+def read_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True, header: bool = True
+) -> DataFrame:
+    """Read semicolon text (skipping a header line when ``header``), binding columns to ``schema`` by position."""
     return (
         spark.read.schema(schema)
         .option("sep", SEP)
-        .option("header", True)
+        .option("header", header)
         .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -140,9 +142,10 @@ def load_fact_csv(
     table: str | None = None,
     layer: str = "staging",
     mode: str = "errorifexists",
+    header: bool = True,
 ) -> DataFrame:
     """Bulk-load a fact folder into ``<layer>.<table>``; any field that does not parse fails before writing."""
-    loaded = read_delimited(spark, path, staged_fact_schema(measure))
+    loaded = read_delimited(spark, path, staged_fact_schema(measure), header=header)
     name = table or f"{measure}_loaded"
 
     def every_field_parses() -> None:

@@ -9,7 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from flowlake.sources import grid_csv, staging_csv, workbooks
+from flowlake.sources import catalog, deliveries, grid_csv, staging_csv, workbooks
 from tests.helpers import as_multiset
 from tests.sheets import GRID_DDL
 
@@ -113,3 +113,36 @@ def test_workbook_first_sheet_sparse_shared_and_inline(spark, scratch_dir):
     (rejected,) = scan.rejected.collect()
     assert rejected.path == "book/migration2010.xlsx"
     assert "legacy binary workbook" in rejected.reason
+
+
+def test_mixed_folder_of_csv_and_workbooks(spark, scratch_dir):
+    csv_grid = spark.createDataFrame(
+        [("d/bilateral_remittance_matrix_2010.csv", 0, ["t", ""]), ("d/bilateral_remittance_matrix_2010.csv", 1, ["", "A"])],
+        GRID_DDL,
+    )
+    grid_csv.export_grid_csv(spark, csv_grid, scratch_dir)
+    sheet = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+    with open(os.path.join(scratch_dir, "d", "bilateral_migration_matrix_2013.xlsx"), "wb") as fh:
+        fh.write(_workbook(sheet, ["Title"], second_sheet=False))
+    found = deliveries.scan_deliveries(spark, scratch_dir, max_cols=2)
+    got = sorted((r.source, r.row_no, tuple(r.cells)) for r in found.records.collect())
+    assert got == [
+        ("d/bilateral_migration_matrix_2013", 0, ("Title",)),
+        ("d/bilateral_remittance_matrix_2010", 0, ("t", "")),
+        ("d/bilateral_remittance_matrix_2010", 1, ("", "A")),
+    ]
+    assert found.rejected.count() == 0
+
+
+def test_clone_table_copies_rows_and_types(spark, scratch_dir):
+    spark.conf.set("spark.flowlake.output.dir", scratch_dir)
+    try:
+        src = spark.createDataFrame([(1, "a"), (None, "b")], "id long, country string")
+        catalog.publish(spark, "clone_src", {"country": src})
+        copy = catalog.clone_table(spark, "clone_src.country", "clone_dst")
+        assert copy.schema == src.schema
+        assert as_multiset(copy.collect()) == as_multiset(src.collect())
+        with pytest.raises(catalog.TableExistsError):
+            catalog.clone_table(spark, "clone_src.country", "clone_dst")
+    finally:
+        spark.conf.unset("spark.flowlake.output.dir")
