@@ -34,7 +34,9 @@ def upsert_revised_matrices(
         "remittance": build.remittance,
         "quarantine": build.quarantine,
     }
-    catalog.publish(spark, layer, frames, mode=mode, checks=staging.staging_checks(build, strict=False))
+    catalog.publish(
+        spark, layer, frames, mode=mode, checks=staging.staging_checks(build, strict=False), buckets=staging.FACT_BUCKETS
+    )
     return staging.tag_facts(
         catalog.read_published(spark, layer, "migration"), catalog.read_published(spark, layer, "remittance")
     )

@@ -9,7 +9,7 @@ table already exists.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,12 +51,18 @@ def publish(
     frames: Mapping[str, DataFrame],
     mode: str = "errorifexists",
     checks: Mapping[str, Callable[[], str | None]] | None = None,
+    buckets: Mapping[str, Sequence[str]] | None = None,
+    num_buckets: int | None = None,
 ) -> dict[str, str]:
     """Write ``frames`` as ``layer.<name>`` tables; returns name -> qualified table name.
 
     ``checks`` are run first, in order; each returns an error message or None.
     Any message, or an existing table under ``errorifexists``, aborts before
-    anything is written.
+    anything is written. Tables named in ``buckets`` are hash-bucketed and
+    sorted on the given columns (``num_buckets``, default the session's
+    shuffle partitions), so later joins and aggregations on those columns
+    read co-located buckets instead of shuffling; rows are shuffled into
+    their buckets first, so each bucket is one file.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -71,15 +77,20 @@ def publish(
         problem = check()
         if problem:
             raise ValidationError(f"{label}: {problem}")
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = {}
     for name, df in frames.items():
         qualified = f"{layer}.{name}"
-        (
-            df.write.mode("overwrite" if mode == "overwrite" else "errorifexists")
+        cols = list((buckets or {}).get(name, ()))
+        source = df.repartition(n, *cols) if cols else df
+        writer = (
+            source.write.mode("overwrite" if mode == "overwrite" else "errorifexists")
             .option("path", table_path(spark, layer, name))
             .format("parquet")
-            .saveAsTable(qualified)
         )
+        if cols:
+            writer = writer.bucketBy(n, *cols).sortBy(*cols)
+        writer.saveAsTable(qualified)
         written[name] = qualified
     return written
 
