@@ -64,3 +64,29 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (Hadoop content summaries; metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: int = 256 * 1024 * 1024) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size and return it.
+
+    Compressed Parquet expands several times in memory, so one shuffle
+    partition per ``bytes_per_partition`` of input keeps partitions well
+    inside executor memory; adaptive execution coalesces the small ones. The
+    count never drops below the cluster's default parallelism.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, -(-input_bytes(spark, paths) // bytes_per_partition))
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    return wanted
