@@ -20,7 +20,7 @@ def file_inventory_check(files: DataFrame, grid: DataFrame) -> DataFrame:
         "path",
         F.lit("unlisted").alias("issue"),
         F.lit(None).cast("string").alias("format"),
-        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     return no_records.unionByName(unlisted)
 
