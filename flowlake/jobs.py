@@ -331,3 +331,8 @@ def corridor_year_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def remittance_per_migrant(spark: SparkSession, folder: str) -> DataFrame:
     return trends.remittance_per_migrant(*tables.staged_facts(spark, folder))
+
+
+def hub_share(spark: SparkSession, folder: str) -> DataFrame:
+    m, r = tables.staged_facts(spark, folder)
+    return trends.hub_share(m, r, tables.country_ref(spark, folder))

@@ -15,6 +15,8 @@ from flowlake.schemas import TOTAL_TYPE
 
 # Remittances are in USD millions, migration in persons.
 USD_PER_MILLION = 1_000_000
+# Labels of the hub members that stand for the rest of the South and of the North.
+HUB_LABELS = ("Other South", "Other North")
 
 
 def corridor_year_changes(migration: DataFrame, remittance: DataFrame) -> DataFrame:
@@ -60,6 +62,27 @@ def remittance_per_migrant(migration: DataFrame, remittance: DataFrame) -> DataF
     )
 
 
+def hub_share(migration: DataFrame, remittance: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per measure, year and origin: outbound total, the part going to hub members, and its share.
+
+    Hub ids are the ids of dimension rows labelled exactly as a hub member.
+    ``share`` is NULL when the outbound total is NULL or zero.
+    """
+    hubs = countries.where(F.col("country").isin(*HUB_LABELS) & F.col("id").isNotNull()).select(
+        F.col("id").cast("bigint").alias("country_destination_id"), F.lit(True).alias("_hub")
+    ).distinct()
+    values = tagged_values(migration, remittance).where(F.col("country_origin_id").isNotNull())
+    flagged = values.join(hubs, "country_destination_id", "left")
+    out = flagged.groupBy("measure", "date", "country_origin_id").agg(
+        F.sum("value").cast(TOTAL_TYPE).alias("total"),
+        F.sum(F.when(F.col("_hub"), F.col("value"))).cast(TOTAL_TYPE).alias("to_hubs"),
+    )
+    return out.withColumn(
+        "share",
+        F.when(F.col("total") != 0, F.coalesce(F.col("to_hubs"), F.lit(0)).cast("double") / F.col("total").cast("double")),
+    )
+
+
 # Reference SQL (DuckDB dialect) over migration_staged and remittance_staged.
 CORRIDOR_YEAR_CHANGES_SQL = """
 WITH v AS (
@@ -80,3 +103,19 @@ FROM migration_staged m JOIN remittance_staged r
   ON m.date = r.date AND m.country_origin_id = r.country_origin_id AND m.country_destination_id = r.country_destination_id
 WHERE r.remittance IS NOT NULL AND m.migration IS NOT NULL AND m.migration > 0
 """
+
+HUB_SHARE_SQL = """
+WITH v AS (
+  SELECT 'migration' AS measure, date, country_origin_id AS o, country_destination_id AS d, migration AS value FROM migration_staged
+  UNION ALL
+  SELECT 'remittance', date, country_origin_id, country_destination_id, remittance FROM remittance_staged
+),
+hubs AS (SELECT DISTINCT id FROM country_ref WHERE country IN ('Other South', 'Other North') AND id IS NOT NULL),
+t AS (
+  SELECT measure, date, o, sum(value) AS total, sum(value) FILTER (WHERE d IN (SELECT id FROM hubs)) AS to_hubs
+  FROM v WHERE o IS NOT NULL GROUP BY ALL
+)
+SELECT measure, date, o AS country_origin_id, total, to_hubs,
+       CASE WHEN total <> 0 THEN COALESCE(to_hubs, 0)::DOUBLE / total::DOUBLE END AS share
+FROM t
+"""
