@@ -125,15 +125,12 @@ def build_country_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def _build_fact(measure: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        grid = tables.matrix_rows(spark, folder)
-        fact = fact_ops.build_fact(grid, dim_ops.derived_dimension(grid), measure)
-        catalog.publish(spark, staging_plan.STAGING, {measure: fact}, mode=REPLACE)
-        return catalog.read_published(spark, staging_plan.STAGING, measure)
+        return staging_plan.build_fact_table(spark, tables.matrix_rows(spark, folder), measure, mode=REPLACE)
 
     job.__name__ = f"build_{measure}_fact"
     job.__doc__ = (
         f"The {measure} fact of every {measure} sheet, published as ``staging.{measure}``; "
-        "a cell that is not a number fails the job."
+        "a cell that is not a number fails the job before anything is written."
     )
     return job
 

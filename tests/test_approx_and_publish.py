@@ -97,6 +97,22 @@ def test_publish_refuses_existing_tables_and_writes_nothing_on_failed_checks(spa
         spark.conf.unset("spark.flowlake.output.dir")
 
 
+def test_single_fact_build_checks_before_writing(spark, scratch_dir):
+    spark.conf.set("spark.flowlake.output.dir", scratch_dir)
+    try:
+        bad = dict(GOLDEN)
+        # Made-up unparseable cell in a remittance sheet.
+        bad["remittance2012.csv"] = [["t", "", ""], ["", "Aland", "World"], ["Aland", "n/a", "0"]]
+        grid = spark.createDataFrame(grid_rows(bad), GRID_DDL)
+        with pytest.raises(catalog.ValidationError, match="'n/a'"):
+            staging.build_fact_table(spark, grid, "remittance", layer="fact_case")
+        assert not os.path.exists(os.path.join(scratch_dir, "fact_case", "remittance"))
+        migration = staging.build_fact_table(spark, grid, "migration", layer="fact_case")
+        assert migration.count() == 20
+    finally:
+        spark.conf.unset("spark.flowlake.output.dir")
+
+
 def test_jdbc_round_trip_counts(spark, sf0001):
     counts = {r.table_name: r.n_rows for r in jobs.write_staging_jdbc(spark, sf0001).collect()}
     con = duck(sf0001, ["country_ref", "migration_staged", "remittance_staged"])
