@@ -9,6 +9,8 @@ or, when that is unset, under the SQL warehouse folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +92,17 @@ def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: in
     wanted = max(spark.sparkContext.defaultParallelism, -(-input_bytes(spark, paths) // bytes_per_partition))
     spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
     return wanted
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting for the duration of a block (for work executed inside it), then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
