@@ -6,6 +6,7 @@ Layout under ``state_dir`` (all Parquet):
 * ``ledger/batch=<n>/``  one row per delivered file handled in batch ``n`` (status, reason);
 * ``facts/source=<s>/``  tagged fact rows of sheet ``s``;
 * ``quarantine/source=<s>/``  cells of sheet ``s`` that are not numbers;
+* ``labels/source=<s>/``  the origin labels of sheet ``s``;
 * ``dimension/``  the label dimension the facts were encoded with.
 
 Every write replaces exactly the partitions it covers (dynamic partition
@@ -14,6 +15,10 @@ never duplicates rows. Ids number the labels in order, so a new label
 renumbers ids after it: when the label set grows, all facts are rebuilt
 before the new dimension is recorded; a crash in between leaves the old
 dimension in place and the next refresh rebuilds again.
+
+A refresh reads the full records only of the sheets it touches: their origin
+labels are kept per sheet, so the label set of everything landed so far is a
+scan of that small table rather than of all records.
 """
 
 from __future__ import annotations
@@ -92,16 +97,6 @@ class LandingStore:
         landed = self.landed()
         if landed is None:
             return False
-        new_dim = dimension.derived_dimension(landed)
-        old_dim = self.stored_dimension()
-        grew = old_dim is None or (
-            new_dim.select("label").exceptAll(old_dim.select("label")).limit(1).count() > 0
-            or old_dim.select("label").exceptAll(new_dim.select("label")).limit(1).count() > 0
-        )
-        if grew:
-            self._write_derived(landed, new_dim, full=True)
-            new_dim.write.mode("overwrite").parquet(self.path("dimension"))
-            return True
         if touched_sources is None:
             scope = landed
         elif isinstance(touched_sources, DataFrame):
@@ -111,26 +106,57 @@ class LandingStore:
             if not names:
                 return False
             scope = landed.where(F.col("source").isin(names))
+        sheet_labels = self._with_markers(matrix.origin_rows(scope).select("source", "label").distinct(), scope)
+        if touched_sources is None:
+            sheet_labels.write.mode("overwrite").partitionBy("source").parquet(self.path("labels"))
+        else:
+            self._write_partitions(sheet_labels, "labels", "source")
+        all_labels = self.spark.read.parquet(self.path("labels")).where(~F.col("_marker")).select("label")
+        new_dim = dimension.label_dimension(all_labels)
+        old_dim = self.stored_dimension()
+        grew = old_dim is None or (
+            new_dim.select("label").exceptAll(old_dim.select("label")).limit(1).count() > 0
+            or old_dim.select("label").exceptAll(new_dim.select("label")).limit(1).count() > 0
+        )
+        if grew:
+            self._write_derived(landed, new_dim, full=True)
+            new_dim.write.mode("overwrite").parquet(self.path("dimension"))
+            return True
         self._write_derived(scope, old_dim, full=False)
         return False
 
+    @staticmethod
+    def _with_markers(rows: DataFrame, records: DataFrame) -> DataFrame:
+        """Adds one marker row per sheet of ``records``, so every such sheet's partition is rewritten.
+
+        Without it a sheet whose new records leave it no rows would keep its
+        old partition under dynamic overwrite. Readers drop the markers.
+        """
+        markers = records.select("source").distinct().withColumn("_marker", F.lit(True))
+        return rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+
     def _write_derived(self, records: DataFrame, dim: DataFrame, full: bool) -> None:
         lay = matrix.layout(records)
         cells = facts.encoded_cells(records, dim, lay=lay)
         loaded = facts.load_cells(cells, strict=False, keep_source=True)
+        fact_rows = self._with_markers(loaded.facts, records)
+        bad_rows = self._with_markers(loaded.quarantine, records)
         if full:
-            loaded.facts.write.mode("overwrite").partitionBy("source").parquet(self.path("facts"))
-            loaded.quarantine.write.mode("overwrite").partitionBy("source").parquet(self.path("quarantine"))
+            fact_rows.write.mode("overwrite").partitionBy("source").parquet(self.path("facts"))
+            bad_rows.write.mode("overwrite").partitionBy("source").parquet(self.path("quarantine"))
         else:
-            self._write_partitions(loaded.facts, "facts", "source")
-            self._write_partitions(loaded.quarantine, "quarantine", "source")
+            self._write_partitions(fact_rows, "facts", "source")
+            self._write_partitions(bad_rows, "quarantine", "source")
 
     def facts(self) -> DataFrame:
         """Current tagged facts: ``measure, date, country_origin_id, country_destination_id, value``."""
         df = self._read("facts")
         if df is None:
             return self.spark.createDataFrame([], facts.TAGGED_SCHEMA)
-        return df.select("measure", "date", "country_origin_id", "country_destination_id", "value")
+        return df.where(~F.col("_marker")).select(
+            "measure", "date", "country_origin_id", "country_destination_id", "value"
+        )
 
     def quarantine(self) -> DataFrame | None:
-        return self._read("quarantine")
+        df = self._read("quarantine")
+        return None if df is None else df.where(~F.col("_marker")).drop("_marker")

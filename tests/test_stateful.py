@@ -99,3 +99,22 @@ def test_upsert_keeps_latest_revision(spark, scratch_dir):
     values = sorted((r.country_origin_id, r.country_destination_id, int(r.value)) for r in first)
     assert values == [(1, 1, 1), (1, 2, 7), (2, 1, 4), (2, 2, 5)]
     assert as_multiset(second) == as_multiset(first)
+
+
+def test_late_sentinel_replaces_a_sheets_earlier_facts_and_labels(spark, scratch_dir):
+    store = landing.LandingStore(spark, f"{scratch_dir}/store")
+    ddl = "source string, row_no int, cells array<string>"
+    # Made-up sheet whose sentinel arrives last and closes the origin list before any origin.
+    first = [("s/remittance2010.csv", 0, ["t", "", ""]), ("s/remittance2010.csv", 1, ["", "Aland", "World"]),
+             ("s/remittance2010.csv", 3, ["Aland", "1", "1"])]
+    other = [("o/remittance2011.csv", 0, ["t", "", ""]), ("o/remittance2011.csv", 1, ["", "Borvia", "World"]),
+             ("o/remittance2011.csv", 2, ["Borvia", "2", "2"])]
+    store.land(spark.createDataFrame(first + other, ddl), 0)
+    store.refresh()
+    assert store.facts().count() == 2
+    store.land(spark.createDataFrame([("s/remittance2010.csv", 2, ["World", "", ""])], ddl), 1)
+    store.refresh(["s/remittance2010.csv"])
+    rows = [tuple(r) for r in store.facts().select("country_origin_id", "country_destination_id").collect()]
+    # Only the other sheet is left: Borvia to Borvia, renumbered after Aland dropped out.
+    assert rows == [(1, 1)]
+    assert [r.label for r in store.stored_dimension().collect()] == ["Borvia"]
