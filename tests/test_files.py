@@ -7,7 +7,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowlake.sources import catalog, deliveries, grid_csv, staging_csv, workbooks
 from tests.helpers import as_multiset
