@@ -43,17 +43,18 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file, replacing a file already at ``dst`` (never a folder)."""
-    fs, s = _fs(spark, src)
+    """Move one file onto ``dst``, replacing a file already there in one rename (never a folder)."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs, s = _fs(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(d.getParent())
-    if fs.exists(d):
-        if fs.getFileStatus(d).isDirectory():
-            raise IsADirectoryError(f"{dst} is a folder; refusing to replace it with a file")
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+    if fs.exists(d) and fs.getFileStatus(d).isDirectory():
+        raise IsADirectoryError(f"{dst} is a folder; refusing to replace it with a file")
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    context.rename(s, d, options)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
