@@ -71,16 +71,19 @@ def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbound and inbound totals of both measures per area over the corridor, unrounded."""
     m, r = tables.staged_facts(spark, folder)
     return corr.country_flow_totals(m, r)
 
 
 def country_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Net migration and net remittance (outbound minus inbound) of every area, unrounded."""
     m, r = tables.staged_facts(spark, folder)
     return corr.country_balances(m, r)
 
 
 def corridor_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Corridor rows per date from migration only, from both facts, and from remittance only."""
     m, r = tables.staged_facts(spark, folder)
     return corr.corridor_coverage(m, r)
 
@@ -95,10 +98,12 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every body cell of every sheet with its origin and destination labels, before any lookup."""
     return matrix_ops.matrix_cells(tables.matrix_rows(spark, folder))
 
 
 def parse_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every body cell cleaned and parsed into an exact decimal, flagged when it is not a number."""
     return matrix_ops.parse_matrix_cells(tables.matrix_rows(spark, folder))
 
 
@@ -110,6 +115,7 @@ def quarantine_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet: measure, year, shape, where the origin list stops and which columns are totals."""
     return matrix_ops.source_catalog(tables.matrix_rows(spark, folder))
 
 
@@ -163,6 +169,7 @@ def encode_with_supplied_dimension(spark: SparkSession, folder: str) -> DataFram
 
 
 def end_to_end_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets to staging, warehouse and the ten ranking answers in one run."""
     return report_plan.end_to_end_report(spark, tables.matrix_rows(spark, folder), mode=REPLACE)
 
 
@@ -192,12 +199,14 @@ def export_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_country_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplied dimension ids that are NULL or held by several rows, with their row counts."""
     return checks.primary_key_violations(tables.country_ref(spark, folder)).select(
         F.col("id").cast("bigint").alias("id"), "n_rows"
     )
 
 
 def check_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact ids (per fact and id column) that match no id of the supplied dimension."""
     m, r = tables.staged_facts(spark, folder)
     return checks.foreign_key_violations(
         [("migration_staged", m), ("remittance_staged", r)], tables.country_ref(spark, folder)
@@ -205,6 +214,7 @@ def check_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys held by several rows, with their distinct values and NULL counts."""
     m, r = tables.staged_facts(spark, folder)
     return checks.duplicate_keys([("migration_staged", "migration", m), ("remittance_staged", "remittance", r)])
 
@@ -213,22 +223,27 @@ def fact_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULL and zero cells, total and active corridors per measure and year."""
     return profiles.fact_year_profile(*tables.staged_facts(spark, folder))
 
 
 def approx_distinct_corridors(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate count of active corridors per measure and year (HyperLogLog++)."""
     return profiles.approx_distinct_corridors(*tables.staged_facts(spark, folder))
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of values per measure and year."""
     return profiles.approx_value_quantiles(*tables.staged_facts(spark, folder))
 
 
 def top_corridors_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest distinct corridor values per measure and year."""
     return profiles.top_corridors_by_year(*tables.staged_facts(spark, folder))
 
 
 def distinct_corridor_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (origin, destination, value) triples per measure, years ignored."""
     return profiles.distinct_corridor_values(*tables.staged_facts(spark, folder))
 
 
@@ -236,26 +251,32 @@ def distinct_corridor_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that differ only by outer white space or letter case."""
     return labels.label_variants(tables.matrix_rows(spark, folder))
 
 
 def dimension_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels found only in the sheets or only in the supplied dimension."""
     return labels.dimension_reconciliation(tables.matrix_rows(spark, folder), tables.country_ref(spark, folder))
 
 
 def unknown_destination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets whose header names a destination missing from the dimension, and what is lost."""
     return labels.unknown_destination_report(tables.matrix_rows(spark, folder))
 
 
 def file_inventory_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed files without sheet records, and sheet records without a listed file."""
     return inventory.file_inventory_check(tables.matrix_files(spark, folder), tables.matrix_rows(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that arrived after a file of a later year from the same folder and measure."""
     return inventory.late_arrivals(tables.matrix_files(spark, folder))
 
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of each revision sheet whose value differs from its original's."""
     return inventory.revision_changes(tables.matrix_rows(spark, folder))
 
 
@@ -269,6 +290,7 @@ def state_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def upsert_revised_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging facts reloaded from the latest file of each folder, measure and year."""
     return revisions.upsert_revised_matrices(
         spark, tables.matrix_rows(spark, folder), tables.matrix_files(spark, folder), mode=REPLACE
     )
@@ -286,6 +308,7 @@ def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming load of the sheet records into staging facts, resumable from its checkpoint."""
     base = state_dir(spark, "stream_ingest", folder)
     return streams.stream_ingest_matrices(
         spark, folder, f"{base}/store", f"{base}/checkpoint", file_glob="matrix_rows.parquet"
@@ -293,6 +316,7 @@ def stream_ingest_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running remittance totals per sending area over a stream of staged rows."""
     base = state_dir(spark, "stream_sender_totals", folder)
     return streams.stream_sender_totals(
         spark, folder, f"{base}/totals", f"{base}/checkpoint", file_glob="remittance_staged.parquet"
@@ -300,6 +324,7 @@ def stream_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas grouped into connected networks of positive flows, with network sizes."""
     return graph.flow_components(*tables.staged_facts(spark, folder))
 
 
@@ -323,13 +348,16 @@ def write_staging_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corridor_year_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corridor's yearly total per measure and its change from the previous delivered year."""
     return trends.corridor_year_changes(*tables.staged_facts(spark, folder))
 
 
 def remittance_per_migrant(spark: SparkSession, folder: str) -> DataFrame:
+    """USD sent per migrant on corridor rows holding both measures."""
     return trends.remittance_per_migrant(*tables.staged_facts(spark, folder))
 
 
 def hub_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measure, year and origin: outbound total and the share sent to the hub members."""
     m, r = tables.staged_facts(spark, folder)
     return trends.hub_share(m, r, tables.country_ref(spark, folder))
