@@ -19,28 +19,65 @@ from pyspark.sql import types as T
 from flowlake.schemas import KEYS, MEASURE_TYPE, MEASURES, NET_TYPE, TOTAL_TYPE
 
 
-def corridor(migration: DataFrame, remittance: DataFrame) -> DataFrame:
+# Keys whose corridor product (migration rows x remittance rows) exceeds this are joined with salt.
+HOT_KEY_ROWS = 1_000_000
+# Hot keys are broadcast to split the facts; above this many the plain join is used instead.
+MAX_HOT_KEYS = 100_000
+
+
+def corridor(
+    migration: DataFrame,
+    remittance: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    salt_buckets: int = 64,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
     """Full outer join of the facts on the three keys; a NULL key part never matches.
 
-    Keys are coalesced from whichever side has them; repeated keys multiply.
-    The join is written as an inner join plus the unmatched rows of each side
-    (anti joins) rather than as one full outer join: adaptive execution can
-    split a hot key of an inner or anti join across tasks, but not of a full
-    outer join, and a key that holds a large share of both facts would
-    otherwise produce its whole product in one task. Both sides are shuffled
-    once on the keys; the anti joins reuse those exchanges.
+    Keys are coalesced from whichever side has them; repeated keys multiply,
+    so a key held by ``a`` migration and ``b`` remittance rows gives ``a*b``
+    rows. A key whose product exceeds ``hot_key_rows`` would put all of that
+    output in one task (adaptive execution cannot split full outer joins), so:
+
+    1. rows are counted per key on both facts (narrow, map-side combined);
+    2. the hot keys are collected into a small table, broadcast only after
+       checking that there are at most ``max_hot_keys`` of them (beyond that
+       the plain join runs, still correct);
+    3. all other rows go through one full outer join (two balanced shuffles);
+    4. hot keys, present on both sides by definition, go through an inner
+       join salted into ``salt_buckets``: migration rows take a salt from
+       their position, remittance rows are copied once per salt.
     """
     m = migration.select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
     r = remittance.select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
-    both = m.join(r, on=KEYS, how="inner")
-    m_only = m.join(r.select(*KEYS), on=KEYS, how="left_anti").withColumn(
-        "remittance", F.lit(None).cast(MEASURE_TYPE)
+    cols = [*KEYS, "migration", "remittance"]
+    counts = (
+        m.select(*KEYS, F.lit(1).alias("_m"), F.lit(0).alias("_r"))
+        .unionByName(r.select(*KEYS, F.lit(0).alias("_m"), F.lit(1).alias("_r")))
+        .where(F.col(KEYS[0]).isNotNull() & F.col(KEYS[1]).isNotNull() & F.col(KEYS[2]).isNotNull())
+        .groupBy(*KEYS)
+        .agg(F.sum("_m").alias("_a"), F.sum("_r").alias("_b"))
     )
-    r_only = r.join(m.select(*KEYS), on=KEYS, how="left_anti").withColumn(
-        "migration", F.lit(None).cast(MEASURE_TYPE)
+    hot = counts.where(F.col("_a") * F.col("_b") > hot_key_rows).select(*KEYS)
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return m.join(r, on=KEYS, how="full").select(*cols)
+    hot_keys = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    m_flag = m.join(hot_keys, KEYS, "left")
+    r_flag = r.join(hot_keys, KEYS, "left")
+    cold = (
+        m_flag.where(F.col("_hot").isNull()).drop("_hot")
+        .join(r_flag.where(F.col("_hot").isNull()).drop("_hot"), on=KEYS, how="full")
+        .select(*cols)
     )
-    cols = [*KEYS, "migration", "remittance"]
-    return both.select(*cols).unionByName(m_only.select(*cols)).unionByName(r_only.select(*cols))
+    m_hot = m_flag.where(F.col("_hot")).select(
+        *KEYS, "migration", (F.monotonically_increasing_id() % salt_buckets).alias("_salt")
+    )
+    r_hot = r_flag.where(F.col("_hot")).select(
+        *KEYS, "remittance", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt")
+    )
+    hot_rows = m_hot.join(r_hot, on=[*KEYS, "_salt"], how="inner").select(*cols)
+    return cold.unionByName(hot_rows)
 
 
 def _times(total: Column, factor: Column) -> Column:

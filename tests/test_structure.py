@@ -138,3 +138,16 @@ def test_late_arrivals_and_inventory(spark):
     assert ("c/unlisted.csv", "unlisted", None) in issues
     assert ("b/bilateral_remittance_matrix_2009.csv", "no_records", "xls") in issues
     assert len(issues) == 5
+
+
+def test_hot_keys_are_salted_and_give_the_same_corridor(spark, odd):
+    from flowlake.sources import tables
+
+    m, r = tables.staged_facts(spark, odd)
+    plain = corridor.corridor(m, r, hot_key_rows=10**12)
+    salted = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=5)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    fallback = corridor.corridor(m, r, hot_key_rows=1, max_hot_keys=3)
+    assert fallback.count() == plain.count()
