@@ -31,6 +31,7 @@ def corridor(
     hot_key_rows: int = HOT_KEY_ROWS,
     salt_buckets: int = 64,
     max_hot_keys: int = MAX_HOT_KEYS,
+    detect_fraction: float = 0.01,
 ) -> DataFrame:
     """Full outer join of the facts on the three keys; a NULL key part never matches.
 
@@ -39,7 +40,10 @@ def corridor(
     rows. A key whose product exceeds ``hot_key_rows`` would put all of that
     output in one task (adaptive execution cannot split full outer joins), so:
 
-    1. rows are counted per key on both facts (narrow, map-side combined);
+    1. rows are counted per key on a ``detect_fraction`` sample of both facts
+       (a seeded sample used only to find hot keys; every row still goes
+       through one of the joins below, and a hot key the sample misses only
+       takes the plain path);
     2. the hot keys are collected into a small table, broadcast only after
        checking that there are at most ``max_hot_keys`` of them (beyond that
        the plain join runs, still correct);
@@ -51,14 +55,19 @@ def corridor(
     m = migration.select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
     r = remittance.select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
     cols = [*KEYS, "migration", "remittance"]
+    def sampled(df: DataFrame) -> DataFrame:
+        return df if detect_fraction >= 1 else df.sample(fraction=detect_fraction, seed=17)
+
     counts = (
-        m.select(*KEYS, F.lit(1).alias("_m"), F.lit(0).alias("_r"))
-        .unionByName(r.select(*KEYS, F.lit(0).alias("_m"), F.lit(1).alias("_r")))
+        sampled(m).select(*KEYS, F.lit(1).alias("_m"), F.lit(0).alias("_r"))
+        .unionByName(sampled(r).select(*KEYS, F.lit(0).alias("_m"), F.lit(1).alias("_r")))
         .where(F.col(KEYS[0]).isNotNull() & F.col(KEYS[1]).isNotNull() & F.col(KEYS[2]).isNotNull())
         .groupBy(*KEYS)
         .agg(F.sum("_m").alias("_a"), F.sum("_r").alias("_b"))
     )
-    hot = counts.where(F.col("_a") * F.col("_b") > hot_key_rows).select(*KEYS)
+    scale = 1.0 / min(detect_fraction, 1.0)
+    estimated = (F.col("_a") * scale) * (F.col("_b") * scale)
+    hot = counts.where(estimated > hot_key_rows).select(*KEYS)
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return m.join(r, on=KEYS, how="full").select(*cols)

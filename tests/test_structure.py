@@ -145,9 +145,11 @@ def test_hot_keys_are_salted_and_give_the_same_corridor(spark, odd):
 
     m, r = tables.staged_facts(spark, odd)
     plain = corridor.corridor(m, r, hot_key_rows=10**12)
-    salted = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=5)
+    salted = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=5, detect_fraction=1.0)
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    fallback = corridor.corridor(m, r, hot_key_rows=1, max_hot_keys=3)
+    fallback = corridor.corridor(m, r, hot_key_rows=1, max_hot_keys=3, detect_fraction=1.0)
+    sampled = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=3, detect_fraction=0.2)
+    assert sorted(map(tuple, sampled.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert fallback.count() == plain.count()
