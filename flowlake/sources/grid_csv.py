@@ -71,7 +71,7 @@ def _strip_scheme(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
 
-def scan_matrix_csv(spark: SparkSession, folder: str, max_cols: int = 4096) -> DataFrame:
+def scan_matrix_csv(spark: SparkSession, folder: str, max_cols: int = 1024) -> DataFrame:
     """Read every ``*.csv`` under ``folder`` into ``source, row_no, cells``.
 
     ``source`` is the file's path relative to ``folder`` without ``.csv``. Each
