@@ -5,10 +5,14 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlake.functions import cleaning, paths
 
+SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+
 CASES = [
     ("1,234", Decimal("1234")),
     (" 56.5* ", Decimal("56.5")),
@@ -67,3 +71,33 @@ def test_measure_and_year_come_from_the_stem(spark):
         paths.folder("p").alias("f"),
     ).collect()
     assert [tuple(r) for r in rows] == [("remittance", 2012, "migration/"), ("migration", 2013, "a/b/"), (None, None, "")]
+
+
+def _reference_parse(raw: str):
+    """The cleaning rules stated in plain Python: strip, drop ',', '*', 'N/A', then read a number."""
+    import re
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    cleaned = raw.strip().replace(",", "").replace("*", "").replace("N/A", "")
+    if cleaned == "":
+        return cleaned, None, True
+    text = cleaned.strip(" \t\n\x0b\f\r")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return cleaned, None, False
+    try:
+        value = Decimal(text).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return cleaned, None, False
+    if abs(value) >= Decimal(10) ** 15:
+        return cleaned, None, False
+    return cleaned, value, True
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="0123456789.,*-+eE N/A\t\n\u00a0\u2003\x1c", max_size=12), min_size=1, max_size=30))
+def test_cleaning_matches_the_stated_rules(spark, texts):
+    rows = _parse(spark, texts)
+    for text, row in zip(texts, rows):
+        cleaned, value, ok = _reference_parse(text)
+        assert (row.cleaned, row.ok) == (cleaned, ok), text
+        assert row.value == value, text
