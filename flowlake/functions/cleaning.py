@@ -20,6 +20,9 @@ _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 _PAD = r"\A[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+\z"
 # Optional sign, digits with an optional point and decimals, optional exponent.
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number whose digits are all zeros: zero whatever its exponent (a decimal cast would
+# overflow on a large exponent such as 0E100).
+_ZERO = r"\A[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 # Text removed from a cell after stripping, in this order.
 _REMOVED = (",", "*", "N/A")
 
@@ -43,7 +46,9 @@ def clean_figure(c: Column | str) -> Column:
 def figure_value(cleaned: Column | str) -> Column:
     """Exact value of cleaned text: NULL when empty or not a number below 10^15, else rounded half up to 12 places."""
     text = F.regexp_replace(_as_col(cleaned), _PAD, "")
-    return F.when(text.rlike(_NUMBER), text.try_cast(MEASURE_TYPE))
+    return F.when(text.rlike(_ZERO), F.lit(0).cast(MEASURE_TYPE)).when(
+        text.rlike(_NUMBER), text.try_cast(MEASURE_TYPE)
+    )
 
 
 def figure_ok(cleaned: Column | str, value: Column | str) -> Column:

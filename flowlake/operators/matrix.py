@@ -248,6 +248,7 @@ cells AS (
 ),
 parsed AS (
   SELECT *, CASE WHEN cleaned = '' THEN NULL
+                 WHEN regexp_full_match(num, '[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?') THEN 0::DECIMAL(27,12)
                  WHEN regexp_full_match(num, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  THEN TRY_CAST(num AS DECIMAL(27,12)) END AS value
   FROM (

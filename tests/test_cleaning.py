@@ -21,6 +21,8 @@ CASES = [
     ("-3.5", Decimal("-3.5")),
     ("0.0", Decimal("0")),
     ("1e-05", Decimal("0.00001")),
+    ("0E100", Decimal("0")),
+    ("-0.00e-5", Decimal("0")),
     ("1,5", Decimal("15")),
     ("0.07012631524227958", Decimal("0.070126315242")),
     ("   8 　", Decimal("8")),
