@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from flowlake.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+NOTICE_CHARS = 200
 
 #: Lower-case phrases of notices that are not part of a page's own text.
 BOILERPLATE = (
@@ -31,10 +32,6 @@ def bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def _count(text: Column, part: str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
 
@@ -48,17 +45,41 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column, n: int = 3) -> Column:
     """Number of words inside ``n``-word windows that occur at least twice in ``words``.
 
-    Windows are compared by a 64-bit hash. Sorting them with their places puts
-    equal ones side by side, so the cost grows as n log n with the text.
+    Windows are compared by a 64-bit hash. Each hash gives its low bits to the
+    window's place, and sorting these numbers puts equal windows side by side,
+    so the cost grows as n log n with the text.
     """
 
-    def covered(sorted_windows: Column) -> Column:
-        equal = F.zip_with(
-            sorted_windows,
-            F.slice(sorted_windows, 2, F.greatest(F.size(sorted_windows), F.lit(1))),
-            lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])),
-        )
-        places = F.array_sort(F.array_distinct(F.flatten(F.array_compact(equal))))
+    def shifted(name: str, value: Column, bits: Column) -> Column:
+        return F.call_function(name, value, bits)
+
+    def hashes(w: Column) -> Column:
+        heads = F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0)))
+        return F.transform(heads, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, n))))
+
+    def pairs(s: Column) -> Column:
+        found, placed = s["hashes"], s["placed"]
+
+        def place(x: Column) -> Column:
+            return (x - shifted("shiftleft", shifted("shiftright", x, s["bits"]), s["bits"])).cast("int")
+
+        def same(a: Column, b: Column) -> Column:
+            close = shifted("shiftright", a.bitwiseXOR(b), s["bits"]) == 0
+            return F.when(close & (F.get(found, place(a)) == F.get(found, place(b))), F.array(place(a), place(b)))
+
+        return F.array_compact(F.zip_with(placed, F.slice(placed, 2, F.greatest(F.size(placed), F.lit(1))), same))
+
+    def with_places(h: Column) -> Column:
+        def sort(bits: Column) -> Column:
+            high = F.transform(
+                h, lambda x, i: shifted("shiftleft", shifted("shiftright", x, bits), bits).bitwiseOR(i.cast("long"))
+            )
+            return F.struct(h.alias("hashes"), bits.alias("bits"), F.sort_array(high).alias("placed"))
+
+        return bind(F.length(F.bin(F.size(h))), sort)
+
+    def covered(equal: Column) -> Column:
+        places = F.sort_array(F.array_distinct(F.flatten(equal)))
         start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("end"))
 
         def step(seen: Column, at: Column) -> Column:
@@ -66,22 +87,21 @@ def repeated_words(words: Column, n: int = 3) -> Column:
 
         return F.aggregate(places, start, step, lambda seen: seen["total"])
 
-    def windows(w: Column) -> Column:
-        heads = F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0)))
-        return F.transform(
-            heads, lambda x, i: F.struct(F.xxhash64(x, *(F.get(w, i + k) for k in range(1, n))).alias("h"), i.alias("i"))
-        )
+    def count(h: Column) -> Column:
+        # Most texts repeat no window, and need no sorting.
+        plain = F.size(F.array_distinct(h)) == F.size(h)
+        return F.when(plain, F.lit(0)).otherwise(covered(bind(with_places(h), pairs)))
 
-    return bind(words, lambda w: bind(F.array_sort(windows(w)), covered))
+    return bind(bind(words, hashes), count)
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is mostly symbols, shouting, navigation or boilerplate."""
     size = F.length(line)
-    symbols = size - F.length(_without(line, SYMBOLS + "{}[]\\^~=_"))
-    bars = _count(line, " | ") + _count(line, " » ") + _count(line, " > ")
-    notice = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 8 > size) | ((bars >= 2) & (bars * 30 > size)) | (_count(line, "!!") * 20 > size) | notice
+    symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>{}\[\]\\^~=_]"))
+    bars = F.regexp_count(line, F.lit(" [|»>] "))
+    notice = (size < NOTICE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return (symbols * 8 > size) | ((symbols >= 2) & (bars >= 2) & (bars * 30 > size)) | (_count(line, "!!") * 20 > size) | notice
 
 
 def quality_columns(
@@ -90,19 +110,21 @@ def quality_columns(
     """Measures and verdict of a text, by name; ``clean_text`` holds the lines that pass.
 
     A null text has no words and is rejected. Limits are shares of the words
-    (``max_repeated``) and of the characters in words (``max_lost``).
+    (``max_repeated``) and of the characters (``max_lost``).
     """
     whole = F.coalesce(text, F.lit(""))
     lines = F.split(whole, "\n", -1)
     clean = F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n")
     filled = F.filter(lines, lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    counted = bind(words_of(text), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated")))
+    counted = bind(words_of(text), lambda w: F.struct(
+        F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), repeated_words(w).alias("repeated")
+    ))
     return {
         "counted": counted,
-        "word_chars": F.length(_without(whole, SPACES)).cast("long"),
-        "n_symbols": (F.length(whole) - F.length(_without(whole, SYMBOLS))).cast("long"),
+        "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": bind(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "clean_text": clean,
+        "length": F.length(whole),
         "limits": F.struct(F.lit(min_words).alias("words"), F.lit(max_repeated).alias("repeated"), F.lit(max_lost).alias("lost")),
     }
 
@@ -114,11 +136,13 @@ def judge(documents: DataFrame, **limits: float) -> DataFrame:
     def verdict(q: Column) -> Column:
         n, repeated = q["counted"]["n"].cast("long"), q["counted"]["repeated"].cast("long")
         failed = (n < q["limits"]["words"]) | (repeated > q["limits"]["repeated"] * n)
-        left = F.length(_without(q["clean_text"], SPACES))
+        chars = q["counted"]["chars"].cast("long")
+        # Spaces are lost with their lines, so whole lengths are compared.
+        left = F.length(q["clean_text"])
         return F.struct(
-            n.alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
+            n.alias("n_words"), chars.alias("word_chars"), q["n_symbols"].alias("n_symbols"),
             q["n_dup_lines"].alias("n_dup_lines"), repeated.alias("n_repeat_words"), failed.alias("base_failed"),
-            (~failed & (left >= (1 - q["limits"]["lost"]) * q["word_chars"])).alias("kept"),
+            (~failed & (left >= (1 - q["limits"]["lost"]) * q["length"])).alias("kept"),
             q["clean_text"].alias("clean_text"),
         )
 

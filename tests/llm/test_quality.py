@@ -29,7 +29,7 @@ def test_measures(spark):
 
 
 def test_lines_are_cleaned_before_documents_are_judged(spark):
-    prose = "\n".join(f"Sentence number {i} tells of {i * i} small things in plain words." for i in range(12))
+    prose = "\n".join(" ".join(f"word{i * j}" for j in range(3, 11)) + "." for i in range(12))
     menu = "\n".join(f"Home{i} | News{i} | Sport{i} | About{i} | Contact{i}" for i in range(12))
     rows = [
         (1, prose), (2, f"{menu[:60]}\n{prose}\nAll rights reserved."), (3, menu),
