@@ -7,6 +7,7 @@ the batch and never by the size of a group or of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,15 +67,32 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(total, dtype=np.int64)
 
 
-def pack(columns: dict[str, pa.Array]) -> bytes:
-    """Columns as one compressed Arrow stream, to travel through a shuffle as a single value."""
-    table = pa.record_batch(list(columns.values()), names=list(columns))
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(table)
-    return sink.getvalue().to_pybytes()
+def pack(numbers: np.ndarray, texts: pa.Array) -> bytes:
+    """Rows of int64 ``numbers`` (one column a row) and their non-null texts as one compressed value for a shuffle."""
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype("<i4")
+    data = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer() if len(texts) else b""
+    head = np.array([len(texts), len(numbers)], dtype="<i8").tobytes()
+    return _compressor().compress(b"".join([head, numbers.astype("<i8").tobytes(), lengths.tobytes(), data]))
 
 
-def unpack(blocks: list[bytes]) -> pa.Table:
-    """The rows of several packed blocks of one schema."""
-    return pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks]).combine_chunks()
+@lru_cache(maxsize=1)
+def _compressor():
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=3)
+
+
+def unpack(blocks: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The numbers and texts of several packed values, in order."""
+    import zstandard
+
+    numbers, texts = [], []
+    for block in blocks:
+        raw = zstandard.ZstdDecompressor().decompress(block.as_buffer())
+        n, k = np.frombuffer(raw, dtype="<i8", count=2)
+        numbers.append(np.frombuffer(raw, dtype="<i8", count=n * k, offset=16).reshape(k, n))
+        offsets = np.zeros(n + 1, dtype="<i4")
+        np.cumsum(np.frombuffer(raw, dtype="<i4", count=n, offset=16 + 8 * n * k), out=offsets[1:])
+        data = pa.py_buffer(raw)[16 + 8 * n * k + 4 * n :]
+        texts.append(pa.Array.from_buffers(pa.string(), int(n), [None, pa.py_buffer(offsets), data]))
+    return np.concatenate(numbers, axis=1), pa.concat_arrays(texts)
