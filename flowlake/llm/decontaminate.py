@@ -86,7 +86,7 @@ def match_phrases(documents: DataFrame, items: DataFrame, length: int = PHRASE_W
 
     ``slop=0`` finds exact phrases. With a larger ``slop`` every word may stand
     up to that many places from its own, in any order. Without items or words
-    there are no matches.
+    there are no matches. The two new columns replace any of the same names.
     """
     phrases = phrases_of(items, length)
     terms = phrases.select(F.explode("words").alias("word")).distinct().select("word", F.xxhash64("word").alias("term"))
@@ -113,9 +113,11 @@ def match_phrases(documents: DataFrame, items: DataFrame, length: int = PHRASE_W
         short = F.transform(kept, lambda at: F.struct(at["start"].alias("start"), F.size(at["words"]).alias("size"), at["item_ids"].alias("item_ids")))
         return F.struct(F.size(words).cast("long").alias("n_words"), short.alias("matches"))
 
-    joined = documents.withColumn("doc", _row_key()).join(by_doc, "doc", "left")
+    rows = documents.select("text", F.struct("*").alias("row"), _row_key().alias("doc"))
+    joined = rows.join(by_doc, "doc", "left")
     result = joined.withColumn("found", bind(plain_words(F.col("text")), checked))
-    return result.select(*(f"`{c}`" for c in documents.columns), "found.n_words", "found.matches")
+    own = [F.col(f"row.`{c}`") for c in documents.columns if c not in ("n_words", "matches")]
+    return result.select(*own, "found.n_words", "found.matches")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,4 +135,5 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no phrase of ``items``, unchanged."""
-    return match_phrases(documents, items).where(F.size("matches") == 0).select(*(f"`{c}`" for c in documents.columns))
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    return match_phrases(rows, items).where(F.size("matches") == 0).select("row.*")

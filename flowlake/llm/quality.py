@@ -158,6 +158,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines removed from their texts; same columns as ``documents``."""
-    judged = judge(documents).where("quality.kept")
+    # The row travels as one value, so that no column of it can clash with the verdict.
+    judged = judge(documents.select("text", F.struct("*").alias("row"))).where("quality.kept")
     changed = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast("long")}
-    return judged.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns))
+    return judged.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))

@@ -80,11 +80,13 @@ def assign_shards(documents: DataFrame, shards: int = 40, ranges: int = 640, sam
 def write_shards(documents: DataFrame, path: str, shards: int = 40) -> None:
     """Write the records as one folder ``shard=N`` per shard under ``path``, in several files where they are large.
 
-    ``documents`` must be a stored table, as its rows are numbered in reading order twice.
+    The columns ``shard`` and ``slot`` replace any of these names. ``documents``
+    must be a stored table, as its rows are numbered in reading order twice.
     """
     placed = assign_shards(documents, shards).select("_row", "shard", "slot")
-    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
-    numbered.join(placed, "_row").drop("_row").write.partitionBy("shard").parquet(path)
+    numbered = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row"))
+    own = [F.col(f"row.`{c}`") for c in documents.columns if c not in ("shard", "slot")]
+    numbered.join(placed, "_row").select(*own, "shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -261,8 +261,8 @@ def keep_representatives(documents: DataFrame, shingle_words: int = 3, distance:
 
     ``documents`` must be a stored table, as its rows are numbered in reading order twice.
     """
-    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    numbered = documents.select("doc_id", "text", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row"))
     found = near_duplicates(numbered, shingle_words, distance, keys=("doc_id", "_row"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = found.groupBy("component_fp").agg(F.min_by("_row", order).alias("_row")).select("_row")
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    return numbered.join(kept, "_row", "left_semi").select("row.*")
