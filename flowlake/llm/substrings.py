@@ -25,7 +25,8 @@ from flowlake.llm.batches import pack, ranges, slices, split_words, starts_of, u
 from flowlake.sources.tables import read_table
 
 WINDOW = 13
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+SEND_BYTES = 4 << 20
 SHORT_WORD = 5
 NO_ID = 2**63 - 1
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -100,7 +101,7 @@ def repeated_spans(doc: np.ndarray, runs: pa.Array, window: int) -> tuple[np.nda
 def _send(batches, buckets: int, window: int):
     """Map side: packed runs by bucket, and the spans of runs that the batch itself shows to be copies."""
     for batch in batches:
-        for part in slices(batch, max_bytes=16 << 20):
+        for part in slices(batch, max_bytes=SEND_BYTES):
             words, counts = split_words(part.column("text"))
             owner, first, windows, value = packed_runs(words, counts, window)
             if not len(owner):
