@@ -55,7 +55,7 @@ def _fingerprints(texts: list[bytes], shingle_words: int, seed: int = 42) -> np.
         starts = starts_of(counts[full])
         flat = np.concatenate(hashes)
         ones = np.zeros((len(full), BITS), dtype=np.int64)
-        step = 1 << 20
+        step = 1 << 18
         for at in range(0, len(flat), step):  # a text of any length is counted in blocks
             piece = np.unpackbits(flat[at : at + step].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             first = np.searchsorted(starts, at, side="right") - 1

@@ -27,6 +27,7 @@ from flowlake.sources.tables import read_table
 CHUNK_CHARS = 32768
 OVERLAP_CHARS = 512
 BATCH_BYTES = 32 << 20
+ENCODE_ROWS = 4096
 # A space beside other white space, where the scan may join the two.
 JOINED_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
 
@@ -70,7 +71,9 @@ def count_batch(tokenizer, texts: pa.Array) -> np.ndarray:
     """Tokens of each text, equal to encoding it whole; every distinct word is encoded once."""
 
     def encode(rows: list[str]) -> list[int]:
-        return [len(e) for e in tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+        # Encodings take far more memory than their words, so a few are held at a time.
+        parts = (rows[i : i + ENCODE_ROWS] for i in range(0, len(rows), ENCODE_ROWS))
+        return [len(e) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     whole = pc.match_substring_regex(texts, JOINED_SPACE).to_numpy(zero_copy_only=False)
     out = np.zeros(len(texts), dtype=np.int64)
