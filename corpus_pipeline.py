@@ -38,8 +38,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they decode to."""
-    path = tokenizer_path("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(docs, path), path)
+    return pieces.round_trip(docs, tokenizer_path("piece_bpe_32k.model")).select("doc_id", "ids", "text")
 
 
 STAGES = [

@@ -25,7 +25,8 @@ from flowlake.llm.tokenizer_files import load_pieces, tokenizer_path
 from flowlake.sources.tables import read_table
 
 MARK = "▁"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
+DECODE_ROWS = 1000
 
 
 @lru_cache(maxsize=4)
@@ -67,24 +68,40 @@ def encode_batch(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, counts
 
 
+def _encode_part(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts with begin and end ids, and where each text's ids start and end; null counts as empty."""
+    ids, counts = encode_batch(path, pc.fill_null(texts, ""))
+    bounds = starts_of(counts + 2)
+    flat = np.full(bounds[-1], load_pieces(path).bos_id(), dtype="<i4")
+    flat[ranges(bounds[:-1] + 1, counts)] = ids
+    flat[bounds[1:] - 1] = load_pieces(path).eos_id()
+    return flat, bounds
+
+
+def _decode_part(path: str, flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    decode = load_pieces(path).decode
+    return pa.array([decode(flat[a:b].tolist()) if b > a else "" for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+
+
+def _lists(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+
+
+def _typed(documents: DataFrame, keys: list[str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keys).schema)
+
+
 def encode_pieces(documents: DataFrame, path: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keys`` and ``ids`` (array of int, with begin and end ids) of every row's whole text; null counts as empty."""
     names = list(keys)
 
     def run(batches):
-        begin, end = load_pieces(path).bos_id(), load_pieces(path).eos_id()
         for batch in batches:
             for part in slices(batch, max_bytes=BATCH_BYTES):
-                ids, counts = encode_batch(path, pc.fill_null(part.column("text"), ""))
-                bounds = starts_of(counts + 2)
-                flat = np.full(bounds[-1], begin, dtype="i4")
-                flat[ranges(bounds[:-1] + 1, counts)] = ids
-                flat[bounds[1:] - 1] = end
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
-                yield pa.record_batch([*(part.column(k) for k in names), lists], names=[*names, "ids"])
+                ids = _lists(*_encode_part(path, part.column("text")))
+                yield pa.record_batch([*(part.column(k) for k in names), ids], names=[*names, "ids"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*names).schema)
-    return documents.select(*names, "text").mapInArrow(run, f"{schema}, ids array<int>")
+    return documents.select(*names, "text").mapInArrow(run, f"{_typed(documents, names)}, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, path: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -92,37 +109,39 @@ def decode_pieces(encoded: DataFrame, path: str, keys: tuple[str, ...] = ("doc_i
     names = [*keys, "ids"]
 
     def run(batches):
-        processor = load_pieces(path)
         for batch in batches:
-            column = batch.column("ids")
-            flat, sizes = column.flatten().to_numpy(), pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-            bounds, texts = starts_of(sizes), []
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                texts.append(processor.decode(flat[start:end].tolist()) if end > start else "")
-            yield pa.record_batch([*(batch.column(k) for k in names), pa.array(texts, pa.string())], names=[*names, "text"])
+            for at in range(0, batch.num_rows, DECODE_ROWS):
+                part = batch.slice(at, DECODE_ROWS)
+                column = part.column("ids")
+                bounds = starts_of(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+                texts = _decode_part(path, column.flatten().to_numpy(), bounds)
+                yield pa.record_batch([*(part.column(k) for k in names), texts], names=[*names, "text"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*names).schema)
-    return encoded.select(*names).mapInArrow(run, f"{schema}, text string")
+    return encoded.select(*names).mapInArrow(run, f"{_typed(encoded, names)}, text string")
 
 
-def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's ids and of the text decoded from them, with the 32k piece vocabulary.
+def round_trip(documents: DataFrame, path: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys``, ``ids``, ``ids_sha256`` and the decoded ``text`` of every row, in one pass over the texts.
 
-    ``n_tokens`` counts all ids; the ids are hashed as unsigned 32-bit little-endian integers.
+    The digest is over the ids as unsigned 32-bit little-endian integers.
     """
-    path = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), path), path)
+    names = list(keys)
 
-    def digest(batches):
+    def run(batches):
         for batch in batches:
-            ids = batch.column("ids")
-            flat, bounds = ids.flatten().to_numpy().astype("<u4"), starts_of(pc.list_value_length(ids).to_numpy())
-            hashes = [sha256(flat[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])]
-            sizes = pc.list_value_length(ids).cast(pa.int64())
-            yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(hashes), batch.column("decoded_sha256")], names=columns)
-
-    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-    kind = decoded.schema["doc_id"].dataType.simpleString()
-    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")).mapInArrow(
-        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+            for part in slices(batch, max_bytes=BATCH_BYTES):
+                flat, bounds = _encode_part(path, part.column("text"))
+                hashes = pa.array([sha256(flat[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+                columns = [*(part.column(k) for k in names), _lists(flat, bounds), hashes, _decode_part(path, flat, bounds)]
+                yield pa.record_batch(columns, names=[*names, "ids", "ids_sha256", "text"])
+
+    ddl = f"{_typed(documents, names)}, ids array<int>, ids_sha256 string, text string"
+    return documents.select(*names, "text").mapInArrow(run, ddl)
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids and of the text decoded from them, with the 32k piece vocabulary."""
+    found = round_trip(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )

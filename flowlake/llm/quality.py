@@ -159,6 +159,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines removed from their texts; same columns as ``documents``."""
     # The row travels as one value, so that no column of it can clash with the verdict.
-    judged = judge(documents.select("text", F.struct("*").alias("row"))).where("quality.kept")
+    judged = judge(documents.select("text", F.struct("*").alias("row")))
+    # Unlike a filter, explode does not make Spark compute the verdict again for the columns taken from it.
+    judged = judged.select("row", F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("quality"))
     changed = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast("long")}
     return judged.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
