@@ -307,11 +307,16 @@ def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stream_path(folder: str, name: str) -> str:
+    """A pattern for one table that a stream can follow whether it is a single file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_ingest_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming load of the sheet records into staging facts, resumable from its checkpoint."""
     base = state_dir(spark, "stream_ingest", folder)
     return streams.stream_ingest_matrices(
-        spark, folder, f"{base}/store", f"{base}/checkpoint", file_glob="matrix_rows.parquet"
+        spark, _stream_path(folder, "matrix_rows"), f"{base}/store", f"{base}/checkpoint"
     )
 
 
@@ -319,7 +324,7 @@ def stream_sender_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running remittance totals per sending area over a stream of staged rows."""
     base = state_dir(spark, "stream_sender_totals", folder)
     return streams.stream_sender_totals(
-        spark, folder, f"{base}/totals", f"{base}/checkpoint", file_glob="remittance_staged.parquet"
+        spark, _stream_path(folder, "remittance_staged"), f"{base}/totals", f"{base}/checkpoint"
     )
 
 

@@ -90,9 +90,14 @@ def corridor(
 
 
 def _times(total: Column, factor: Column) -> Column:
-    """``total * factor`` keeping 12 decimals (decimal(38,12)); exact, and only multiplied when needed."""
-    scaled = total.cast(T.DecimalType(28, 12)) * factor.cast(T.DecimalType(9, 0))
-    return F.when(factor == 1, total.cast(NET_TYPE)).otherwise(scaled.cast(NET_TYPE))
+    """``total * factor`` with all 12 decimals, exact wherever the product fits ``decimal(37,12)``.
+
+    Whole and fractional parts are multiplied apart, as one product of both would lose decimals or overflow.
+    """
+    whole, count = total.cast(T.DecimalType(25, 0)), factor.cast(T.DecimalType(12, 0))
+    rest = (total - whole).cast(T.DecimalType(13, 12))
+    product = (whole * count).cast(TOTAL_TYPE) + (rest * count).cast(TOTAL_TYPE)
+    return F.when(factor == 1, total.cast(NET_TYPE)).otherwise(product.cast(NET_TYPE))
 
 
 def key_stats(

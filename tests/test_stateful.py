@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from flowlake import jobs
 from flowlake.plans import incremental, landing, revisions, staging
 from flowlake.sources import tables
 from flowlake.streaming import ingest as streams
@@ -118,3 +119,10 @@ def test_late_sentinel_replaces_a_sheets_earlier_facts_and_labels(spark, scratch
     # Only the other sheet is left: Borvia to Borvia, renumbered after Aland dropped out.
     assert rows == [(1, 1)]
     assert [r.label for r in store.stored_dimension().collect()] == ["Borvia"]
+
+
+def test_sender_totals_stream_a_table_stored_as_a_folder(spark, sf0001, scratch_dir):
+    facts = spark.read.parquet(f"{sf0001}/remittance_staged.parquet")
+    facts.repartition(2).write.parquet(f"{scratch_dir}/remittance_staged.parquet")
+    got, want = jobs.stream_sender_totals(spark, scratch_dir), jobs.stream_sender_totals(spark, sf0001)
+    assert got.count() > 0 and as_multiset(got.collect()) == as_multiset(want.collect())

@@ -153,3 +153,11 @@ def test_hot_keys_are_salted_and_give_the_same_corridor(spark, odd):
     sampled = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=3, detect_fraction=0.2)
     assert sorted(map(tuple, sampled.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert fallback.count() == plain.count()
+
+
+def test_totals_beyond_sixteen_digits_multiply_exactly(spark):
+    keys = "date '2010-01-01' date, 1L country_origin_id, 2L country_destination_id"
+    m = spark.range(12).selectExpr(*keys.split(", "), "cast('900000000000000.123456789012' as decimal(27,12)) migration").select("date", "country_origin_id", "country_destination_id", "migration")
+    r = spark.range(2).selectExpr(*keys.split(", "), "cast(1 as decimal(27,12)) remittance").select("date", "country_origin_id", "country_destination_id", "remittance")
+    totals = {row.id: row for row in corridor.country_flow_totals(m, r).collect()}
+    assert str(totals[1].out_migration) == "21600000000000002.962962936288"
