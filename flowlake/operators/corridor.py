@@ -17,76 +17,79 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlake.schemas import KEYS, MEASURE_TYPE, MEASURES, NET_TYPE, TOTAL_TYPE
+from flowlake.session import checkpoint_dir, run_id
 
-
-# Keys whose corridor product (migration rows x remittance rows) exceeds this are joined with salt.
+# Keys whose corridor product (migration rows x remittance rows) exceeds this are spread over several tasks.
 HOT_KEY_ROWS = 1_000_000
-# Hot keys are broadcast to split the facts; above this many the plain join is used instead.
-MAX_HOT_KEYS = 100_000
 
 
-def corridor(
-    migration: DataFrame,
-    remittance: DataFrame,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = 64,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    detect_fraction: float = 0.01,
-) -> DataFrame:
+def _any_null_key() -> Column:
+    return F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull() | F.col(KEYS[2]).isNull()
+
+
+def hot_keys(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` corridor rows, and into how many parts each fact's rows are to be cut.
+
+    ``m_parts`` and ``r_parts`` come from the exact row counts, so that one part of each
+    fact gives about ``hot_key_rows`` rows; a fact without the key has no parts. The
+    result is written under the checkpoint folder: later plans know its size.
+    """
+    spark = migration.sparkSession
+    counts = (
+        migration.select(*KEYS, F.lit(1).alias("m"), F.lit(0).alias("r"))
+        .unionByName(remittance.select(*KEYS, F.lit(0).alias("m"), F.lit(1).alias("r")))
+        .where(~_any_null_key())
+        .groupBy(*KEYS)
+        .agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
+    )
+    product = F.greatest("m", F.lit(1)).cast("double") * F.greatest("r", F.lit(1))
+    rows_in_part = max(1, int(hot_key_rows**0.5))
+    path = f"{checkpoint_dir(spark)}/hot-keys-{run_id()}"
+    counts.where(product > hot_key_rows).select(
+        *KEYS, *(F.ceil(F.col(side) / rows_in_part).cast("int").alias(f"{side}_parts") for side in ("m", "r"))
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def corridor(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Full outer join of the facts on the three keys; a NULL key part never matches.
 
     Keys are coalesced from whichever side has them; repeated keys multiply,
     so a key held by ``a`` migration and ``b`` remittance rows gives ``a*b``
-    rows. A key whose product exceeds ``hot_key_rows`` would put all of that
-    output in one task (adaptive execution cannot split full outer joins), so:
-
-    1. rows are counted per key on a ``detect_fraction`` sample of both facts
-       (a seeded sample used only to find hot keys; every row still goes
-       through one of the joins below, and a hot key the sample misses only
-       takes the plain path);
-    2. the hot keys are collected into a small table, broadcast only after
-       checking that there are at most ``max_hot_keys`` of them (beyond that
-       the plain join runs, still correct);
-    3. all other rows go through one full outer join (two balanced shuffles);
-    4. hot keys, present on both sides by definition, go through an inner
-       join salted into ``salt_buckets``: migration rows take a salt from
-       their position, remittance rows are copied once per salt.
+    rows. Adaptive execution cannot split a full outer join, so only keys of
+    modest size go through one. The rows of a hot key (see :func:`hot_keys`)
+    are cut into parts on both sides, and every pair of parts is joined on its
+    own. Rows that cannot match are passed on without a join.
+
+    The facts are read more than once and should be stored tables or checkpoints.
     """
     m = migration.select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
     r = remittance.select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
-    cols = [*KEYS, "migration", "remittance"]
-    def sampled(df: DataFrame) -> DataFrame:
-        return df if detect_fraction >= 1 else df.sample(fraction=detect_fraction, seed=17)
-
-    counts = (
-        sampled(m).select(*KEYS, F.lit(1).alias("_m"), F.lit(0).alias("_r"))
-        .unionByName(sampled(r).select(*KEYS, F.lit(0).alias("_m"), F.lit(1).alias("_r")))
-        .where(F.col(KEYS[0]).isNotNull() & F.col(KEYS[1]).isNotNull() & F.col(KEYS[2]).isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.sum("_m").alias("_a"), F.sum("_r").alias("_b"))
-    )
-    scale = 1.0 / min(detect_fraction, 1.0)
-    estimated = (F.col("_a") * scale) * (F.col("_b") * scale)
-    hot = counts.where(estimated > hot_key_rows).select(*KEYS)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return m.join(r, on=KEYS, how="full").select(*cols)
-    hot_keys = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    m_flag = m.join(hot_keys, KEYS, "left")
-    r_flag = r.join(hot_keys, KEYS, "left")
-    cold = (
-        m_flag.where(F.col("_hot").isNull()).drop("_hot")
-        .join(r_flag.where(F.col("_hot").isNull()).drop("_hot"), on=KEYS, how="full")
-        .select(*cols)
-    )
-    m_hot = m_flag.where(F.col("_hot")).select(
-        *KEYS, "migration", (F.monotonically_increasing_id() % salt_buckets).alias("_salt")
-    )
-    r_hot = r_flag.where(F.col("_hot")).select(
-        *KEYS, "remittance", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt")
-    )
-    hot_rows = m_hot.join(r_hot, on=[*KEYS, "_salt"], how="inner").select(*cols)
-    return cold.unionByName(hot_rows)
+    hot = hot_keys(m, r, hot_key_rows)
+    some_hot = not hot.isEmpty()
+
+    def modest(fact: DataFrame) -> DataFrame:
+        rows = fact.where(~_any_null_key())
+        return rows.join(hot, KEYS, "left_anti") if some_hot else rows
+
+    out = modest(m).join(modest(r), KEYS, "full").select(*KEYS, "migration", "remittance")
+    alone = [m.where(_any_null_key()), r.where(_any_null_key())]
+    if some_hot:
+        m_hot, r_hot = m.join(hot, KEYS), r.join(hot, KEYS)
+        alone += [m_hot.where("r_parts = 0").drop("m_parts", "r_parts"), r_hot.where("m_parts = 0").drop("m_parts", "r_parts")]
+        both = F.expr("m_parts > 0 AND r_parts > 0")
+
+        def cut(rows: DataFrame, side: str, other: str) -> DataFrame:
+            # A row takes its own part first, and is then copied once for each part of the other fact.
+            placed = rows.where(both).withColumn(f"{side}_part", F.monotonically_increasing_id() % F.col(f"{side}_parts"))
+            copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+            return placed.withColumn(f"{other}_part", copies).drop("m_parts", "r_parts")
+
+        pairs = cut(m_hot, "m", "r").join(cut(r_hot, "r", "m"), [*KEYS, "m_part", "r_part"])
+        out = out.unionByName(pairs.select(*out.columns))
+    for rows in alone:
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def _times(total: Column, factor: Column) -> Column:

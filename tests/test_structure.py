@@ -46,6 +46,26 @@ def test_unknown_first_destination_drops_the_file_but_keeps_labels(spark):
     ]
 
 
+def test_a_bad_cell_right_of_an_unknown_destination_is_found(spark):
+    # Made-up sheet: the column after "Nowhere" is not loaded, but its text is still no number.
+    sheets = {"a/remittance2010.csv": [["t", "", "", "", ""], ["", "Aland", "Nowhere", "Aland", "World"], ["Aland", "5", "6", "#N/A", "5"]]}
+    grid = _grid(spark, sheets)
+    build = staging.plan_staging(grid)
+    assert [tuple(r) for r in build.quarantine.collect()] == [("a/remittance2010.csv", 2, 3, "#N/A")]
+    assert [int(r.remittance) for r in build.remittance.collect()] == [5]
+    assert "'#N/A'" in staging.staging_checks(build, strict=True)["cells"]()
+    with pytest.raises(Exception, match="cell is not a number: a/remittance2010.csv row 2: '#N/A'"):
+        facts.build_fact(grid, build.dim, "remittance").collect()
+
+
+def test_the_quarantine_holds_every_bad_cell(spark, sf0001):
+    from flowlake.sources import tables
+
+    grid = tables.matrix_rows(spark, sf0001)
+    want = matrix.bad_cells(grid).select("source", "row_no", "col_no", "raw").collect()
+    assert want and sorted(staging.plan_staging(grid).quarantine.collect()) == sorted(want)
+
+
 def test_origin_missing_from_a_supplied_dimension_fails(spark):
     sheets = {"r/remittance2010.csv": [["t", "", ""], ["", "Aland", "World"], ["Borvia", "1", "1"]]}
     supplied = spark.createDataFrame([(1, "Aland")], "id long, country string")
@@ -140,19 +160,23 @@ def test_late_arrivals_and_inventory(spark):
     assert len(issues) == 5
 
 
-def test_hot_keys_are_salted_and_give_the_same_corridor(spark, odd):
+@pytest.mark.parametrize("hot_key_rows", [0, 1, 4])
+def test_hot_keys_are_cut_into_parts_and_give_the_same_corridor(spark, odd, hot_key_rows):
     from flowlake.sources import tables
 
     m, r = tables.staged_facts(spark, odd)
     plain = corridor.corridor(m, r, hot_key_rows=10**12)
-    salted = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=5, detect_fraction=1.0)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    fallback = corridor.corridor(m, r, hot_key_rows=1, max_hot_keys=3, detect_fraction=1.0)
-    sampled = corridor.corridor(m, r, hot_key_rows=1, salt_buckets=3, detect_fraction=0.2)
-    assert sorted(map(tuple, sampled.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    assert fallback.count() == plain.count()
+    cut = corridor.corridor(m, r, hot_key_rows=hot_key_rows)
+    assert "m_part" in cut._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_hot_keys_are_found_by_exact_counts(spark):
+    ddl = "date string, country_origin_id long, country_destination_id long"
+    m = spark.createDataFrame([("a", 1, 2)] * 5 + [("a", 3, 4)] * 30 + [("a", None, 2)] * 40, ddl)
+    r = spark.createDataFrame([("a", 1, 2)] * 6 + [("a", 5, 6)] * 3, ddl)
+    hot = corridor.hot_keys(m, r, hot_key_rows=25).collect()
+    assert sorted(map(tuple, hot)) == [("a", 1, 2, 1, 2), ("a", 3, 4, 6, 0)]
 
 
 def test_totals_beyond_sixteen_digits_multiply_exactly(spark):
