@@ -19,7 +19,7 @@ from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
 from flowlake.operators import graph
-from flowlake.operators import inventory, labels, profiles, trends
+from flowlake.operators import inventory, labels, partners, profiles, trends
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
 from flowlake.plans import incremental
@@ -67,6 +67,29 @@ def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.read_published(spark, report_plan.REPORTS, "ranking_report")
 
 
+def known_net_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest net senders and receivers of migrants, ranked with and without areas whose net is unknown."""
+    return rk.known_net_rankings(*tables.staged_facts(spark, folder), tables.country_ref(spark, folder))
+
+
+# ---------------------------------------------------------------- areas and their partners
+
+
+def corridor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each destination's yearly inflow that its five largest origins hold."""
+    return partners.corridor_concentration(*tables.staged_facts(spark, folder))
+
+
+def remittances_with_latest_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly remittances per corridor beside the latest migrant stock known by then."""
+    return partners.remittances_with_latest_stock(*tables.staged_facts(spark, folder))
+
+
+def area_factsheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly totals of every area and its main partners in migration."""
+    return partners.area_factsheet(*tables.staged_facts(spark, folder), tables.country_ref(spark, folder))
+
+
 # ---------------------------------------------------------------- corridor statistics
 
 

@@ -95,9 +95,10 @@ def _rank_ids(flows: DataFrame, value: Column, present: Column, value_name: str,
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_country_ids(flows: DataFrame, ranking: Ranking, k: int = 10) -> DataFrame:
+def top_country_ids(flows: DataFrame, ranking: Ranking, k: int = 10, drop_null_nets: bool = False) -> DataFrame:
     """The k best area ids of a country-level ranking, from :func:`country_flows` output.
 
+    With ``drop_null_nets``, areas whose net is NULL are left out before the cut instead of heading the list.
     Output: ``pos``, ``id``, ``<value_col>``.
     """
     m = ranking.measure
@@ -111,7 +112,7 @@ def top_country_ids(flows: DataFrame, ranking: Ranking, k: int = 10) -> DataFram
     return _rank_ids(
         flows,
         value,
-        F.col("id").isNotNull() & out_present & in_present,
+        F.col("id").isNotNull() & out_present & in_present & (value.isNotNull() if drop_null_nets else F.lit(True)),
         ranking.value_col,
         k,
         nulls_first=True,
@@ -144,6 +145,7 @@ def ranked_answer(
     countries: DataFrame,
     k: int = 10,
     flows: DataFrame | None = None,
+    drop_null_nets: bool = False,
 ) -> DataFrame:
     """One ranking answer with a ``pos`` column (its rank before names) for ordering."""
     if ranking.shape == "corridors":
@@ -151,7 +153,7 @@ def ranked_answer(
         return name_corridors(top_corridor_ids(fact, ranking.measure, k), countries, ranking.measure)
     if flows is None:
         flows = country_flows(migration, remittance, measures=(ranking.measure,))
-    top = top_country_ids(flows, ranking, k)
+    top = top_country_ids(flows, ranking, k, drop_null_nets)
     return name_countries(top, countries, ranking.name_col, ranking.value_col)
 
 
@@ -175,10 +177,11 @@ def ranking(
     remittance: DataFrame,
     countries: DataFrame,
     k: int = 10,
+    drop_null_nets: bool = False,
 ) -> DataFrame:
     """A ranking answer with its published columns, ordered as ranked."""
     r = RANKINGS[name]
-    answer = ranked_answer(r, migration, remittance, countries, k)
+    answer = ranked_answer(r, migration, remittance, countries, k, drop_null_nets=drop_null_nets)
     cols = ["country_origin", "country_destination", r.measure] if r.shape == "corridors" else [r.name_col, r.value_col]
     return answer.orderBy(*_final_order(r)).select(*cols)
 
@@ -241,12 +244,14 @@ def ranking_report(
     if flows is None:
         flows = country_flows(migration, remittance)
     ids = materialize(ranked_ids(migration, remittance, k, materialize(flows)))
-    origin = countries.select(F.col("id").cast("bigint").alias("origin_id"), F.col("country").alias("country_origin"), F.lit(True).alias("_o"))
-    dest = countries.select(
+    # The ranked ids are at most 20 x k, so the dimension is cut to their labels before the outer joins.
+    used = ids.select(F.explode(F.array("origin_id", "destination_id")).alias("id")).dropna().distinct()
+    labels = materialize(countries.join(F.broadcast(used), "id", "left_semi"))
+    origin = labels.select(F.col("id").cast("bigint").alias("origin_id"), F.col("country").alias("country_origin"), F.lit(True).alias("_o"))
+    dest = labels.select(
         F.col("id").cast("bigint").alias("destination_id"), F.col("country").alias("country_destination"), F.lit(True).alias("_d")
     )
-    # The ranked side is bounded by 10 x k rows, so the dimension is joined to it by broadcast.
-    named = origin.join(F.broadcast(ids), "origin_id", "right").join(dest, "destination_id", "left")
+    named = ids.join(origin, "origin_id", "left").join(dest, "destination_id", "left")
     named = named.where(
         (F.col("origin_id").isNull() | F.col("_o").isNotNull()) & (F.col("destination_id").isNull() | F.col("_d").isNotNull())
     )
@@ -262,6 +267,36 @@ def ranking_report(
     )
 
 
+def known_net_rankings(migration: DataFrame, remittance: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest net senders and receivers of migrants, ranked with and without areas whose net is unknown.
+
+    One row per direction and area in either list. ``reference_rank`` is its
+    place among all areas, where unknown nets come first; ``known_rank`` its
+    place among areas with a known net. ``countries`` holds the area's labels.
+    """
+    flows = materialize(country_flows(migration, remittance, measures=("migration",)))
+    lists = []
+    for direction in ("senders", "receivers"):
+        for rank, known in (("reference_rank", False), ("known_rank", True)):
+            top = top_country_ids(flows, RANKINGS[f"top_net_{direction}_migration"], k, drop_null_nets=known)
+            lists.append(top.select(
+                F.lit(direction).alias("direction"), F.col("id").cast("bigint").alias("id"),
+                F.col("net_migration").cast(REPORT_VALUE).alias("net_migration"), F.col("pos").cast("int").alias(rank),
+            ))
+    ranked = lists[0]
+    for part in lists[1:]:
+        ranked = ranked.unionByName(part, allowMissingColumns=True)
+    ranked = materialize(ranked.groupBy("direction", "id").agg(
+        *(F.max(c).alias(c) for c in ("net_migration", "reference_rank", "known_rank"))
+    ))
+    labels = countries.select(F.col("id").cast("bigint").alias("id"), "country").join(F.broadcast(ranked.select("id").distinct()), "id", "left_semi")
+    labels = labels.groupBy("id").agg(F.sort_array(F.collect_set("country")).alias("countries"))
+    return ranked.join(labels, "id", "left").select(
+        "direction", "id", F.coalesce("countries", F.array().cast("array<string>")).alias("countries"),
+        "net_migration", "reference_rank", "known_rank",
+    )
+
+
 # Reference SQL for the rankings (DuckDB dialect, over tables named migration_staged,
 # remittance_staged and country_ref), used to test the DataFrame plans above.
 CORRIDOR_SQL = """
@@ -315,6 +350,26 @@ ORDER BY t.net_{m} DESC NULLS FIRST, t.id, c.country
 """
 
 
+KNOWN_NET_RANKINGS_SQL = """
+WITH {corridor},
+outbound AS (SELECT country_origin_id AS id, sum(migration) AS total FROM corridor GROUP BY 1),
+inbound AS (SELECT country_destination_id AS id, sum(migration) AS total FROM corridor WHERE migration IS NOT NULL GROUP BY 1),
+nets AS (
+  SELECT s.direction, o.id, round(s.sign * (o.total - i.total), 2) AS net
+  FROM outbound o JOIN inbound i ON o.id = i.id, (VALUES ('senders', 1), ('receivers', -1)) s(direction, sign)
+),
+ranks AS (
+  SELECT *, row_number() OVER (PARTITION BY direction ORDER BY net DESC NULLS FIRST, id) AS a,
+         CASE WHEN net IS NOT NULL THEN row_number() OVER (PARTITION BY direction ORDER BY net DESC NULLS LAST, id) END AS b
+  FROM nets
+)
+SELECT direction, id,
+       coalesce((SELECT list(DISTINCT country ORDER BY country) FROM country_ref c WHERE c.id = r.id AND country IS NOT NULL), []) AS countries,
+       net, CASE WHEN a <= 10 THEN a END, CASE WHEN b <= 10 THEN b END
+FROM ranks r WHERE a <= 10 OR b <= 10
+""".format(corridor=CORRIDOR_SQL.format(migration="migration_staged", remittance="remittance_staged").strip())
+
+
 def ranking_sql(
     name: str,
     k: int = 10,
