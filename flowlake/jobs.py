@@ -146,19 +146,19 @@ def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_country_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension of sheet labels, published as ``staging.country``."""
+    """The dimension of sheet labels, published as ``dimension.country``."""
     country = dim_ops.build_country_dimension(tables.matrix_rows(spark, folder))
-    catalog.publish(spark, staging_plan.STAGING, {"country": country}, mode=REPLACE)
-    return catalog.read_published(spark, staging_plan.STAGING, "country")
+    catalog.publish(spark, "dimension", {"country": country}, mode=REPLACE)
+    return catalog.read_published(spark, "dimension", "country")
 
 
 def _build_fact(measure: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return staging_plan.build_fact_table(spark, tables.matrix_rows(spark, folder), measure, mode=REPLACE)
+        return staging_plan.build_fact_table(spark, tables.matrix_rows(spark, folder), measure, mode=REPLACE, layer="facts")
 
     job.__name__ = f"build_{measure}_fact"
     job.__doc__ = (
-        f"The {measure} fact of every {measure} sheet, published as ``staging.{measure}``; "
+        f"The {measure} fact of every {measure} sheet, published as ``facts.{measure}``; "
         "a cell that is not a number fails the job before anything is written."
     )
     return job
@@ -178,6 +178,11 @@ def ingest_to_staging_strict(spark: SparkSession, folder: str) -> DataFrame:
     return staging_plan.ingest_to_staging(spark, tables.matrix_rows(spark, folder), mode=REPLACE, strict=True)
 
 
+def recover_area_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """What each area loses when a fixed number of total columns is dropped; publishes the full load as ``full_staging``."""
+    return staging_plan.recover_area_columns(spark, tables.matrix_rows(spark, folder), mode=REPLACE)
+
+
 def encode_with_supplied_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Remittance facts encoded with the supplied dimension; a label it lacks fails the job."""
     grid = tables.matrix_rows(spark, folder)

@@ -61,13 +61,20 @@ def record_index(grid: DataFrame) -> DataFrame:
     )
 
 
-def layout(grid: DataFrame, index: DataFrame | None = None) -> DataFrame:
+def labelled_totals(header: Column) -> Column:
+    """Number of cells in the unbroken run of total labels at the right end of a header."""
+    areas = F.transform(header, lambda label, i: F.when(F.coalesce(label, F.lit("")).isin(*SENTINELS), 0).otherwise(i + 1))
+    return F.size(header) - F.array_max(areas)
+
+
+def layout(grid: DataFrame, index: DataFrame | None = None, own_totals: bool = False) -> DataFrame:
     """One row per source: routing, record count, width, where the origin list stops, and the header.
 
     Columns: ``source, stem, measure, year, date, trailing, n_records, width,
     stop`` (first row_no >= 2 with a sentinel label, NULL when none), ``header``
     (record 1's cells, NULL when the sheet has no record 1). Computed from
-    ``index`` (see :func:`record_index`) when given.
+    ``index`` (see :func:`record_index`) when given. ``trailing``, the number of total
+    columns, is fixed per measure, or read from each sheet's header with ``own_totals``.
     """
     idx = record_index(grid) if index is None else index
     stats = idx.groupBy("source").agg(
@@ -76,7 +83,8 @@ def layout(grid: DataFrame, index: DataFrame | None = None) -> DataFrame:
         F.min(F.when((F.col("row_no") >= 2) & F.col("label").isin(*SENTINELS), F.col("row_no"))).alias("stop"),
     )
     headers = idx.where(F.col("row_no") == 1).select("source", "header")
-    return route(stats.join(headers, "source", "left"))
+    routed = route(stats.join(headers, "source", "left"))
+    return routed.withColumn("trailing", labelled_totals(F.col("header"))) if own_totals else routed
 
 
 def _in_origin_list(row_no: Column, stop: Column) -> Column:

@@ -1,21 +1,28 @@
 """Publishing DataFrames as named catalog tables in layers (``staging``, ``dwh``, ...).
 
-Tables are external Parquet tables under ``<output root>/<layer>/<table>``, so
-they survive the session and can be re-registered by a later one. A set of
-tables is published together: every check runs before the first write, and
-with ``mode="errorifexists"`` (the default) nothing is written if any target
-table already exists.
+A set of tables is published together or not at all. Every check runs before
+the first write. All tables are then written to a new folder
+``<output root>/<layer>/<run>``, and only when the last one is complete do
+their names point to it. Until then, readers see the earlier tables. Earlier
+folders stay until someone removes them, so running readers are not disturbed.
+
+The tables are external, so they survive the session; a later session finds
+the newest complete folder by its ``published`` file. With
+``mode="errorifexists"`` (the default) nothing is written if any target table
+already exists.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.session import output_root
+from flowlake.session import output_root, run_id
 
 MODES = ("errorifexists", "overwrite")
+COMPLETE = "published"
 
 
 class TableExistsError(RuntimeError):
@@ -26,15 +33,22 @@ class ValidationError(RuntimeError):
     pass
 
 
-def table_path(spark: SparkSession, layer: str, name: str) -> str:
-    return f"{output_root(spark)}/{layer}/{name}"
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and a function that turns texts into its paths."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
 
-def _fs_has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+def stored_path(spark: SparkSession, layer: str, name: str) -> str | None:
+    """Folder of the table's newest complete version, or None."""
+    root = f"{output_root(spark)}/{layer}"
+    fs, to_path = _file_system(spark, root)
+    if not fs.exists(to_path(root)):
+        return None
+    for run in sorted((f.getPath().getName() for f in fs.listStatus(to_path(root))), reverse=True):
+        if fs.exists(to_path(f"{root}/{run}/{COMPLETE}")) and fs.exists(to_path(f"{root}/{run}/{name}")):
+            return f"{root}/{run}/{name}"
+    return None
 
 
 def ensure_layer(spark: SparkSession, layer: str) -> None:
@@ -42,7 +56,7 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 
 
 def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{layer}.{name}") or _fs_has_data(spark, table_path(spark, layer, name))
+    return spark.catalog.tableExists(f"{layer}.{name}") or stored_path(spark, layer, name) is not None
 
 
 def publish(
@@ -78,21 +92,27 @@ def publish(
         if problem:
             raise ValidationError(f"{label}: {problem}")
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = {}
-    for name, df in frames.items():
-        qualified = f"{layer}.{name}"
-        cols = list((buckets or {}).get(name, ()))
-        source = df.repartition(n, *cols) if cols else df
-        writer = (
-            source.write.mode("overwrite" if mode == "overwrite" else "errorifexists")
-            .option("path", table_path(spark, layer, name))
-            .format("parquet")
-        )
-        if cols:
-            writer = writer.bucketBy(n, *cols).sortBy(*cols)
-        writer.saveAsTable(qualified)
-        written[name] = qualified
-    return written
+    run = f"{time.time_ns():020d}-{run_id()}"
+    folder = f"{output_root(spark)}/{layer}/{run}"
+    fs, to_path = _file_system(spark, folder)
+    drafts = {name: f"`{layer}`.`{name}_{run[-12:]}`" for name in frames}
+    try:
+        for name, df in frames.items():
+            cols = list((buckets or {}).get(name, ()))
+            writer = (df.repartition(n, *cols) if cols else df).write.option("path", f"{folder}/{name}").format("parquet")
+            if cols:
+                writer = writer.bucketBy(n, *cols).sortBy(*cols)
+            writer.saveAsTable(drafts[name])
+        fs.create(to_path(f"{folder}/{COMPLETE}")).close()
+    except Exception:
+        for draft in drafts.values():
+            spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        fs.delete(to_path(folder), True)  # made by this call
+        raise
+    for name, draft in drafts.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO `{layer}`.`{name}`")
+    return {name: f"{layer}.{name}" for name in frames}
 
 
 def read_published(spark: SparkSession, layer: str, name: str) -> DataFrame:
@@ -100,7 +120,10 @@ def read_published(spark: SparkSession, layer: str, name: str) -> DataFrame:
     qualified = f"{layer}.{name}"
     if spark.catalog.tableExists(qualified):
         return spark.table(qualified)
-    return spark.read.parquet(table_path(spark, layer, name))
+    path = stored_path(spark, layer, name)
+    if path is None:
+        raise LookupError(f"no published table {qualified}")
+    return spark.read.parquet(path)
 
 
 def clone_table(

@@ -145,3 +145,20 @@ def test_clone_table_copies_rows_and_types(spark, scratch_dir):
             catalog.clone_table(spark, "clone_src.country", "clone_dst")
     finally:
         spark.conf.unset("spark.flowlake.output.dir")
+
+
+def test_a_failed_write_leaves_the_earlier_tables(spark, scratch_dir):
+    spark.conf.set("spark.flowlake.output.dir", scratch_dir)
+    try:
+        catalog.publish(spark, "together", {"a": spark.range(3), "b": spark.range(4)})
+        bad = spark.range(5).selectExpr("if(id = 4, raise_error('made up for the test'), id) AS id")
+        with pytest.raises(Exception, match="made up for the test"):
+            catalog.publish(spark, "together", {"a": spark.range(9), "b": bad}, mode="overwrite")
+        assert [catalog.read_published(spark, "together", n).count() for n in "ab"] == [3, 4]
+        assert len(os.listdir(f"{scratch_dir}/together")) == 1
+        catalog.publish(spark, "together", {"a": catalog.read_published(spark, "together", "b")}, mode="overwrite")
+        for name in "ab":
+            spark.sql(f"DROP TABLE together.{name}")  # as a later session finds them
+        assert [catalog.read_published(spark, "together", n).count() for n in "ab"] == [4, 4]
+    finally:
+        spark.conf.unset("spark.flowlake.output.dir")

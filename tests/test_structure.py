@@ -185,3 +185,12 @@ def test_totals_beyond_sixteen_digits_multiply_exactly(spark):
     r = spark.range(2).selectExpr(*keys.split(", "), "cast(1 as decimal(27,12)) remittance").select("date", "country_origin_id", "country_destination_id", "remittance")
     totals = {row.id: row for row in corridor.country_flow_totals(m, r).collect()}
     assert str(totals[1].out_migration) == "21600000000000002.962962936288"
+
+
+def test_sheets_with_one_total_column_lose_an_area_unless_totals_are_read_from_the_header(spark):
+    sheets = {"a/migration2010.csv": [
+        ["t", "", "", ""], ["", "Aland", "Borvia", "World"], ["Aland", "1", "2", "3"], ["Borvia", "4", "5", "9"], ["World", "5", "7", "12"],
+    ]}
+    rows = staging.recover_area_columns(spark, _grid(spark, sheets), mode="overwrite").orderBy("id").collect()
+    got = [(r.country, *(v if v is None else int(v) for v in r[4:])) for r in rows]
+    assert got == [("Aland", 1, 3, 5, 5, 1), ("Borvia", 4, 9, None, 7, 1)]
