@@ -54,10 +54,10 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
 
 def test_end_to_end_report_matches_sql_over_its_own_tables(spark, sf001):
     report = jobs.end_to_end_report(spark, sf001).collect()
-    root = spark.conf.get("spark.flowlake.output.dir")
-    con = duck(root, [])
-    for name, table in (("migration", "staging/migration"), ("remittance", "staging/remittance"), ("country", "staging/country")):
-        con.execute(f"CREATE VIEW {name}_t AS SELECT * FROM read_parquet('{os.path.join(root, table)}/*.parquet')")
+    con = duck("", [])
+    for name in ("migration", "remittance", "country"):
+        stored = catalog.stored_path(spark, "staging", name)
+        con.execute(f"CREATE VIEW {name}_t AS SELECT * FROM read_parquet('{stored}/*.parquet')")
     con.execute("CREATE VIEW m AS SELECT date, country_origin_id::BIGINT country_origin_id, country_destination_id::BIGINT country_destination_id, migration FROM migration_t")
     con.execute("CREATE VIEW r AS SELECT date, country_origin_id::BIGINT country_origin_id, country_destination_id::BIGINT country_destination_id, remittance FROM remittance_t")
     con.execute("CREATE VIEW c AS SELECT id::BIGINT id, country FROM country_t")
