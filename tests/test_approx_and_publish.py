@@ -106,7 +106,7 @@ def test_single_fact_build_checks_before_writing(spark, scratch_dir):
         grid = spark.createDataFrame(grid_rows(bad), GRID_DDL)
         with pytest.raises(catalog.ValidationError, match="'n/a'"):
             staging.build_fact_table(spark, grid, "remittance", layer="fact_case")
-        assert not os.path.exists(os.path.join(scratch_dir, "fact_case", "remittance"))
+        assert catalog.stored_path(spark, "fact_case", "remittance") is None
         migration = staging.build_fact_table(spark, grid, "migration", layer="fact_case")
         assert migration.count() == 20
     finally:
