@@ -87,7 +87,7 @@ def layout(grid: DataFrame, index: DataFrame | None = None, own_totals: bool = F
     return routed.withColumn("trailing", labelled_totals(F.col("header"))) if own_totals else routed
 
 
-def _in_origin_list(row_no: Column, stop: Column) -> Column:
+def in_origin_list(row_no: Column, stop: Column) -> Column:
     return (row_no >= 2) & (stop.isNull() | (row_no < stop))
 
 
@@ -101,7 +101,7 @@ def origin_records(grid: DataFrame, lay: DataFrame | None = None, routed_only: b
         lay = lay.where(F.col("measure").isNotNull())
     body = grid.where(F.col("row_no") >= 2).select("source", "row_no", "cells")
     joined = body.join(lay.drop("n_records", "width"), "source")
-    return joined.where(_in_origin_list(F.col("row_no"), F.col("stop"))).withColumn(
+    return joined.where(in_origin_list(F.col("row_no"), F.col("stop"))).withColumn(
         "label", F.get(F.col("cells"), 0)
     )
 
@@ -167,13 +167,18 @@ def bad_cells(grid: DataFrame) -> DataFrame:
     )
 
 
-def origin_rows(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
-    """``source, row_no, label`` of every origin record of the routed sheets, read from the narrow index."""
+def origin_rows(
+    grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None, routed_only: bool = True
+) -> DataFrame:
+    """``source, row_no, label`` of every origin record, read from the narrow index.
+
+    Only sheets routed to a measure are kept unless ``routed_only`` is false.
+    """
     idx = record_index(grid) if index is None else index
     lay = layout(grid, idx) if lay is None else lay
-    routed = lay.where(F.col("measure").isNotNull()).select("source", "stop")
+    routed = (lay.where(F.col("measure").isNotNull()) if routed_only else lay).select("source", "stop")
     body = idx.where(F.col("row_no") >= 2).select("source", "row_no", "label").join(routed, "source")
-    return body.where(_in_origin_list(F.col("row_no"), F.col("stop"))).select("source", "row_no", "label")
+    return body.where(in_origin_list(F.col("row_no"), F.col("stop"))).select("source", "row_no", "label")
 
 
 def origin_labels(grid: DataFrame, index: DataFrame | None = None, lay: DataFrame | None = None) -> DataFrame:
@@ -187,7 +192,7 @@ def source_catalog(grid: DataFrame) -> DataFrame:
     body = grid.where(F.col("row_no") >= 2).select("source", "row_no").join(
         lay.select("source", "stop"), "source"
     )
-    n_origin = body.where(_in_origin_list(F.col("row_no"), F.col("stop"))).groupBy("source").agg(
+    n_origin = body.where(in_origin_list(F.col("row_no"), F.col("stop"))).groupBy("source").agg(
         F.count(F.lit(1)).cast("int").alias("n_origin_rows")
     )
     dropped = F.when(
@@ -208,7 +213,7 @@ def source_catalog(grid: DataFrame) -> DataFrame:
         F.coalesce("n_origin_rows", F.lit(0)).alias("n_origin_rows"),
         dropped.alias("dropped_labels"),
     )
-    labels = origin_labels(grid).withColumnRenamed("label", "_dropped")
+    labels = origin_rows(grid, lay=lay, routed_only=False).select(F.col("label").alias("_dropped")).distinct()
     exploded = cat.select("source", F.explode("dropped_labels").alias("_dropped")).join(
         labels, "_dropped", "left_semi"
     )

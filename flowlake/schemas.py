@@ -36,14 +36,3 @@ def fact_schema(measure: str, id_type: T.DataType = T.LongType()) -> T.StructTyp
             T.StructField(measure, MEASURE_TYPE),
         ]
     )
-
-
-TAGGED_FACT = T.StructType(
-    [
-        T.StructField("measure", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("country_origin_id", T.IntegerType()),
-        T.StructField("country_destination_id", T.IntegerType()),
-        T.StructField("value", MEASURE_TYPE),
-    ]
-)

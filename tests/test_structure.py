@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from flowlake.operators import checks, corridor, dimension, facts, inventory, labels, matrix
 from flowlake.plans import staging
+from flowlake.session import materialize, session_conf
 from tests.sheets import GRID_DDL, grid_rows
 
 
@@ -74,6 +77,46 @@ def test_origin_missing_from_a_supplied_dimension_fails(spark):
         facts.build_fact(_grid(spark, sheets), mapping, "remittance").collect()
 
 
+def test_clean_sheets_load_strictly_and_with_a_supplied_dimension(spark, scratch_dir):
+    sheets = {"r/remittance2010.csv": [["t", "", "", ""], ["", "Borvia", "Aland", "World"], ["Aland", "1", "N/A", "1"], ["Borvia", "3", "4", "7"]]}
+    grid = _grid(spark, sheets)
+    spark.conf.set("spark.flowlake.output.dir", scratch_dir)
+    try:
+        stored = staging.ingest_to_staging(spark, grid, strict=True, layer="clean_case").collect()
+    finally:
+        spark.conf.unset("spark.flowlake.output.dir")
+
+    def key(r):
+        return r.country_origin_id, r.country_destination_id
+
+    assert sorted((*key(r), r.value and int(r.value)) for r in stored if r.value) == [(1, 2, 1), (2, 1, 4), (2, 2, 3)]
+    assert [key(r) for r in stored if r.value is None] == [(1, 1)]
+    supplied = spark.createDataFrame([(70, "Aland"), (80, "Borvia")], "id long, country string")
+    fact = facts.build_fact(grid, dimension.supplied_mapping(supplied), "remittance").collect()
+    assert sorted((*key(r), r.remittance and int(r.remittance)) for r in fact if r.remittance) == [(70, 80, 1), (80, 70, 4), (80, 80, 3)]
+
+
+def test_full_records_are_shuffled_once(spark):
+    rows = {"r/remittance2010.csv": [["t", "", ""], ["", "Aland", "World"], ["Aland", "1", "1"]]}
+    grid = _grid(spark, rows)
+    index, lay = materialize(matrix.record_index(grid)), materialize(matrix.layout(grid))
+    dim = spark.createDataFrame([(1, "Aland")], "id int, label string")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), session_conf(spark, "spark.sql.adaptive.enabled", "false"):
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        text = facts.encoded_cells(grid, dim, lay=lay, index=index)._jdf.queryExecution().explainString(mode)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert len(shuffled) > 1 and sum("cells#" in columns for columns in shuffled) == 1
+
+
+def test_dropped_columns_are_compared_with_the_origins_of_every_sheet(spark):
+    sheets = {
+        "a/remittance2010.csv": [["t", "", ""], ["", "Aland", "Borvia"], ["Aland", "5", "5"]],
+        "a/other.csv": [["t", ""], ["", "x"], ["Borvia", "3"]],  # routed to no measure
+    }
+    flags = {r.source: r.drops_area_column for r in matrix.source_catalog(_grid(spark, sheets)).collect()}
+    assert flags == {"a/remittance2010.csv": True, "a/other.csv": None}
+
+
 def test_repeated_keys_multiply_in_the_corridor(spark):
     m = spark.createDataFrame(
         [("2010-01-01", 1, 2, "1.0"), ("2010-01-01", 1, 2, "2.0"), ("2010-01-01", None, 2, "4.0")],
