@@ -325,13 +325,12 @@ def upsert_revised_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest listed files in arrival order, four per batch, resuming from the recorded state."""
+    """Ingest listed files in arrival order, resuming from the recorded state; publishes the tables of ``arrivals``."""
     return incremental.ingest_new_files(
         spark,
         tables.matrix_rows(spark, folder),
         tables.matrix_files(spark, folder),
         state_dir(spark, "incremental_ingest", folder),
-        batch_size=4,
     )
 
 
@@ -341,7 +340,7 @@ def _stream_path(folder: str, name: str) -> str:
 
 
 def stream_ingest_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming load of the sheet records into staging facts, resumable from its checkpoint."""
+    """Streaming load of the sheet records into the tables of ``streamed``, resumable from its checkpoint."""
     base = state_dir(spark, "stream_ingest", folder)
     return streams.stream_ingest_matrices(
         spark, _stream_path(folder, "matrix_rows"), f"{base}/store", f"{base}/checkpoint"

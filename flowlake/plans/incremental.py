@@ -2,7 +2,8 @@
 
 Each run takes the listed files not yet recorded in the ledger, oldest
 arrival first (files without an arrival time last, then by path), lands
-their records, refreshes the derived facts and finally records the files.
+their records and records the files; the staging tables are published once,
+after the last batch.
 Legacy binary workbooks are recorded as rejected and give no rows. Only the
 names of one batch of files reach the driver.
 """
@@ -32,7 +33,6 @@ def ingest_next_batch(spark: SparkSession, grid: DataFrame, files_listing: DataF
     loadable = [r.path for r in batch_files if r.format != "xls"]
     if loadable:
         store.land(grid.where(F.col("source").isin(loadable)), batch)
-        store.refresh(loadable)
     entries = spark.createDataFrame(
         [
             (r.path, "rejected" if r.format == "xls" else "loaded", REJECTED_REASON if r.format == "xls" else None)
@@ -49,10 +49,13 @@ def ingest_new_files(
     grid: DataFrame,
     files_listing: DataFrame,
     state_dir: str,
-    batch_size: int = 4,
+    layer: str = "arrivals",
+    batch_size: int = 1000,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Run batches until no listed file is pending (or ``max_batches`` ran); returns the current facts.
+    """Run batches until no listed file is pending (or ``max_batches`` ran), then publish the staging tables of ``layer``.
+
+    Returns the published facts.
 
     A batch that was landed but not recorded (a stop in between) is simply
     processed again with the same files and batch number.
@@ -63,4 +66,4 @@ def ingest_new_files(
         if not ingest_next_batch(spark, grid, files_listing, store, batch_size):
             break
         ran += 1
-    return store.facts()
+    return store.publish(layer)

@@ -1,35 +1,26 @@
-"""A durable landing store for sheet records that arrive over time, and the staging facts derived from them.
+"""A durable landing store for sheet records that arrive over time, published as staging tables.
 
 Layout under ``state_dir`` (all Parquet):
 
 * ``landed/batch=<n>/``  records exactly as they arrived in batch ``n``;
 * ``ledger/batch=<n>/``  one row per delivered file handled in batch ``n`` (status, reason);
-* ``facts/source=<s>/``  tagged fact rows of sheet ``s``;
-* ``quarantine/source=<s>/``  cells of sheet ``s`` that are not numbers;
-* ``labels/source=<s>/``  the origin labels of sheet ``s``;
-* ``dimension/``  the label dimension the facts were encoded with.
-
-Every write replaces exactly the partitions it covers (dynamic partition
-overwrite), so replaying a batch after a crash rewrites the same folders and
-never duplicates rows. Ids number the labels in order, so a new label
-renumbers ids after it: when the label set grows, all facts are rebuilt
-before the new dimension is recorded; a crash in between leaves the old
-dimension in place and the next refresh rebuilds again.
-
-A refresh reads the full records only of the sheets it touches: their origin
-labels are kept per sheet, so the label set of everything landed so far is a
-scan of that small table rather than of all records.
+* ``published/``  the last batch in the staging tables, and the folder of those tables.
+
+Landing a batch writes that batch and reads nothing else, so its cost does not
+grow with the store. A replay after a crash replaces the batch's folder and
+never duplicates rows. Ids number all labels in order, so a new label may
+renumber every fact: the staging tables are therefore built once after a run
+of batches, by the same plan as a load of all sheets at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.operators import dimension, facts, matrix
-from flowlake.sources import files
+from flowlake.plans import staging
+from flowlake.schemas import GRID
+from flowlake.sources import catalog, files
 
 
 class LandingStore:
@@ -37,126 +28,52 @@ class LandingStore:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    # ------------------------------------------------------------ paths and reads
-
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
-        if not files.exists(self.spark, self.path(name)):
-            return None
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)) if files.exists(self.spark, self.path(name)) else None
 
-    def landed(self) -> DataFrame | None:
+    def landed(self) -> DataFrame:
+        """All records landed so far."""
         df = self._read("landed")
-        return None if df is None else df.select("source", "row_no", "cells")
+        return self.spark.createDataFrame([], GRID) if df is None else df.select(GRID.names)
 
     def ledger(self) -> DataFrame | None:
         return self._read("ledger")
 
-    def stored_dimension(self) -> DataFrame | None:
-        return self._read("dimension")
+    def last_batch(self, name: str) -> int:
+        """Highest batch number stored under ``name``, or -1; read from folder names only."""
+        if not files.exists(self.spark, self.path(name)):
+            return -1
+        folders = (d.rstrip("/").rsplit("/", 1)[-1] for d in files.list_dirs(self.spark, self.path(name)))
+        return max((int(f.removeprefix("batch=")) for f in folders if f.startswith("batch=")), default=-1)
 
     def next_batch(self) -> int:
-        """One past the last committed batch: a batch landed but never recorded is redone under its own number."""
-        committed = self.committed_batches()
-        return max(committed) + 1 if committed else 0
-
-    def committed_batches(self) -> set[int]:
-        ledger = self.ledger()
-        if ledger is None:
-            return set()
-        return {r[0] for r in ledger.select("batch").distinct().collect()}
-
-    # ------------------------------------------------------------ writes
-
-    def _write_partitions(self, df: DataFrame, name: str, by: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
-            .parquet(self.path(name))
-        )
+        """One past the last recorded batch: a batch landed but never recorded is redone under its own number."""
+        return self.last_batch("ledger") + 1
+
+    def _write_batch(self, df: DataFrame, name: str, batch: int) -> None:
+        writer = df.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(self.path(name))
 
     def land(self, records: DataFrame, batch: int) -> None:
         """Store one batch of records (replaces that batch if it was landed before)."""
-        self._write_partitions(records.select("source", "row_no", "cells", F.lit(batch).alias("batch")), "landed", "batch")
+        self._write_batch(records.select(GRID.names), "landed", batch)
 
     def record(self, entries: DataFrame, batch: int) -> None:
         """Commit the ledger entries (``path, status, reason``) of a batch; this is the batch's commit point."""
-        self._write_partitions(entries.select("path", "status", "reason", F.lit(batch).alias("batch")), "ledger", "batch")
+        self._write_batch(entries.select("path", "status", "reason"), "ledger", batch)
 
-    # ------------------------------------------------------------ derived facts
+    def publish(self, layer: str) -> DataFrame:
+        """Bring the staging tables of ``layer`` up to date with the landed records; returns their facts.
 
-    def refresh(self, touched_sources: Iterable[str] | DataFrame | None = None) -> bool:
-        """Bring facts and quarantine up to date with the landed records; returns True on a full rebuild.
-
-        With an unchanged label set only ``touched_sources`` are recomputed
-        (from all of their landed records); otherwise everything is.
-        """
-        landed = self.landed()
-        if landed is None:
-            return False
-        if touched_sources is None:
-            scope = landed
-        elif isinstance(touched_sources, DataFrame):
-            scope = landed.join(touched_sources.select("source").distinct(), "source", "left_semi")
-        else:
-            names = list(touched_sources)
-            if not names:
-                return False
-            scope = landed.where(F.col("source").isin(names))
-        sheet_labels = self._with_markers(matrix.origin_rows(scope).select("source", "label").distinct(), scope)
-        if touched_sources is None:
-            sheet_labels.write.mode("overwrite").partitionBy("source").parquet(self.path("labels"))
-        else:
-            self._write_partitions(sheet_labels, "labels", "source")
-        all_labels = self.spark.read.parquet(self.path("labels")).where(~F.col("_marker")).select("label")
-        new_dim = dimension.label_dimension(all_labels)
-        old_dim = self.stored_dimension()
-        grew = old_dim is None or (
-            new_dim.select("label").exceptAll(old_dim.select("label")).limit(1).count() > 0
-            or old_dim.select("label").exceptAll(new_dim.select("label")).limit(1).count() > 0
-        )
-        if grew:
-            self._write_derived(landed, new_dim, full=True)
-            new_dim.write.mode("overwrite").parquet(self.path("dimension"))
-            return True
-        self._write_derived(scope, old_dim, full=False)
-        return False
-
-    @staticmethod
-    def _with_markers(rows: DataFrame, records: DataFrame) -> DataFrame:
-        """Adds one marker row per sheet of ``records``, so every such sheet's partition is rewritten.
-
-        Without it a sheet whose new records leave it no rows would keep its
-        old partition under dynamic overwrite. Readers drop the markers.
+        Nothing is written when the tables already hold every landed batch.
         """
-        markers = records.select("source").distinct().withColumn("_marker", F.lit(True))
-        return rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-
-    def _write_derived(self, records: DataFrame, dim: DataFrame, full: bool) -> None:
-        lay = matrix.layout(records)
-        cells = facts.encoded_cells(records, dim, lay=lay)
-        loaded = facts.load_cells(cells, strict=False, keep_source=True)
-        fact_rows = self._with_markers(loaded.facts, records)
-        bad_rows = self._with_markers(loaded.quarantine, records)
-        if full:
-            fact_rows.write.mode("overwrite").partitionBy("source").parquet(self.path("facts"))
-            bad_rows.write.mode("overwrite").partitionBy("source").parquet(self.path("quarantine"))
-        else:
-            self._write_partitions(fact_rows, "facts", "source")
-            self._write_partitions(bad_rows, "quarantine", "source")
-
-    def facts(self) -> DataFrame:
-        """Current tagged facts: ``measure, date, country_origin_id, country_destination_id, value``."""
-        df = self._read("facts")
-        if df is None:
-            return self.spark.createDataFrame([], facts.TAGGED_SCHEMA)
-        return df.where(~F.col("_marker")).select(
-            "measure", "date", "country_origin_id", "country_destination_id", "value"
-        )
-
-    def quarantine(self) -> DataFrame | None:
-        df = self._read("quarantine")
-        return None if df is None else df.where(~F.col("_marker")).drop("_marker")
+        batch, done = self.last_batch("landed"), self._read("published")
+        current = (batch, catalog.stored_path(self.spark, layer, "migration"))
+        if done is None or current not in [tuple(row) for row in done.select("batch", "tables").limit(1).collect()]:
+            staging.ingest_to_staging(self.spark, self.landed(), mode="overwrite", layer=layer)
+            marker = [(batch, catalog.stored_path(self.spark, layer, "migration"))]
+            self.spark.createDataFrame(marker, "batch int, tables string").write.mode("overwrite").parquet(self.path("published"))
+        return staging.stored_facts(self.spark, layer)

@@ -29,20 +29,19 @@ def stream_ingest_matrices(
     state_dir: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
+    layer: str = "streamed",
 ) -> DataFrame:
-    """Land sheet records as they stream in and keep the staging facts current; returns the facts.
+    """Land all sheet records that have arrived, then publish the staging tables of ``layer``; returns their facts.
 
-    A sheet's records may arrive in any order and across micro-batches: each
-    batch is landed, then the facts of the sheets it touched are recomputed
-    from all of their landed records (everything, when new labels appear).
+    A sheet's records may arrive in any order and across micro-batches, so
+    the tables are built once the available records have landed.
     """
     store = LandingStore(spark, state_dir)
     records = _stream(spark, folder, file_glob, GRID, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         store.land(batch, batch_id)
-        store.refresh(batch.select("source").distinct())
 
     query = (
         records.writeStream.foreachBatch(each_batch)
@@ -51,7 +50,7 @@ def stream_ingest_matrices(
         .start()
     )
     query.awaitTermination()
-    return store.facts()
+    return store.publish(layer)
 
 
 def stream_sender_totals(
@@ -60,7 +59,7 @@ def stream_sender_totals(
     out_path: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Running remittance total and row count per sending area, kept in the state store.
 

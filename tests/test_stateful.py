@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlake import jobs
 from flowlake.plans import incremental, landing, revisions, staging
-from flowlake.sources import tables
+from flowlake.sources import catalog, tables
 from flowlake.streaming import ingest as streams
 from tests.helpers import as_multiset, duck
 
@@ -24,7 +24,7 @@ def test_incremental_batches_and_restart_equal_one_shot(spark, sf0001, scratch_d
     # First run stops after one batch of two files.
     incremental.ingest_new_files(spark, grid, listing, state, batch_size=2, max_batches=1)
     store = landing.LandingStore(spark, state)
-    assert store.committed_batches() == {0}
+    assert store.next_batch() == 1
     # A stop between landing and recording: the next batch is landed but not recorded.
     pending = incremental.pending_files(listing, store).limit(2).collect()
     store.land(grid.where(F.col("source").isin([r.path for r in pending])), store.next_batch())
@@ -111,14 +111,15 @@ def test_late_sentinel_replaces_a_sheets_earlier_facts_and_labels(spark, scratch
     other = [("o/remittance2011.csv", 0, ["t", "", ""]), ("o/remittance2011.csv", 1, ["", "Borvia", "World"]),
              ("o/remittance2011.csv", 2, ["Borvia", "2", "2"])]
     store.land(spark.createDataFrame(first + other, ddl), 0)
-    store.refresh()
-    assert store.facts().count() == 2
+    assert store.publish("late_case").count() == 2
+    tables_before = catalog.stored_path(spark, "late_case", "migration")
+    store.publish("late_case")
+    assert catalog.stored_path(spark, "late_case", "migration") == tables_before  # nothing new, nothing written
     store.land(spark.createDataFrame([("s/remittance2010.csv", 2, ["World", "", ""])], ddl), 1)
-    store.refresh(["s/remittance2010.csv"])
-    rows = [tuple(r) for r in store.facts().select("country_origin_id", "country_destination_id").collect()]
+    rows = [tuple(r) for r in store.publish("late_case").select("country_origin_id", "country_destination_id").collect()]
     # Only the other sheet is left: Borvia to Borvia, renumbered after Aland dropped out.
     assert rows == [(1, 1)]
-    assert [r.label for r in store.stored_dimension().collect()] == ["Borvia"]
+    assert [r.country for r in catalog.read_published(spark, "late_case", "country").collect()] == ["Borvia"]
 
 
 def test_sender_totals_stream_a_table_stored_as_a_folder(spark, sf0001, scratch_dir):
