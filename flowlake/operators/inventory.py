@@ -34,9 +34,10 @@ def _micros(ts: F.Column) -> F.Column:
 def late_arrivals(files: DataFrame) -> DataFrame:
     """Files overtaken by a file of a later year from the same folder and measure.
 
-    Per (folder, measure), files are ordered by arrival; each file looks at
-    the years of the files that arrived strictly before it (a window over one
-    folder's files, never a pairwise join).
+    Each file asks, for every later year delivered to its folder, how many of
+    that year's files arrived before it: a running count over the arrivals of
+    one folder, measure and year. The work grows with files times years, not
+    with pairs of files.
     """
     stem = paths.file_stem("path")
     routed = files.where(F.col("received_at").isNotNull()).select(
@@ -46,15 +47,19 @@ def late_arrivals(files: DataFrame) -> DataFrame:
         paths.year_of(stem).alias("year"),
         _micros(F.col("received_at")).alias("_t"),
     ).where(F.col("measure").isNotNull() & F.col("year").isNotNull())
-    earlier = Window.partitionBy("folder", "measure").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    with_earlier = routed.withColumn("_years", F.collect_list("year").over(earlier))
-    later = F.filter("_years", lambda y: y > F.col("year"))
-    return with_earlier.select(
-        "path",
-        "year",
-        F.array_max(later).alias("later_year"),
-        F.size(later).cast("int").alias("n_overtaken"),
-    ).where(F.col("n_overtaken") > 0)
+    group = ["folder", "measure"]
+    years = routed.groupBy(*group).agg(F.collect_set("year").alias("_years"))
+    questions = routed.join(years, group).select(
+        *group, "path", "year", "_t", F.explode(F.filter("_years", lambda y: y > F.col("year"))).alias("later_year")
+    )
+    arrivals = routed.select(*group, "_t", F.col("year").alias("later_year"))
+    before = Window.partitionBy(*group, "later_year").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    counted = questions.unionByName(arrivals, allowMissingColumns=True).withColumn(
+        "_n", F.count(F.when(F.col("path").isNull(), 1)).over(before)
+    )
+    return counted.where(F.col("path").isNotNull() & (F.col("_n") > 0)).groupBy("path", "year").agg(
+        F.max("later_year").alias("later_year"), F.sum("_n").cast("int").alias("n_overtaken")
+    )
 
 
 def original_key(source: F.Column) -> F.Column:
@@ -63,10 +68,16 @@ def original_key(source: F.Column) -> F.Column:
 
 
 def revision_changes(grid: DataFrame) -> DataFrame:
-    """Cells of each revision sheet whose value differs from its original's (NULL-safe, numbers only)."""
-    cells = matrix.parse_cells(matrix.matrix_cells(grid)).where(F.col("ok"))
+    """Cells of each revision sheet whose value differs from its original's (NULL-safe, numbers only).
+
+    Only revisions and their originals are unpivoted; they are found by sheet names first.
+    """
     stem = paths.file_stem("source")
     is_revision = stem.contains("_rev")
+    sheets = grid.select("source").distinct()
+    revised_keys = sheets.where(is_revision).select(original_key(F.col("source")).alias("_key")).distinct()
+    compared = sheets.withColumn("_key", original_key(F.col("source"))).join(revised_keys, "_key", "left_semi")
+    cells = matrix.parse_cells(matrix.matrix_cells(grid.join(compared, "source", "left_semi"))).where(F.col("ok"))
     revised = cells.where(is_revision).select(
         F.col("source").alias("revision"),
         original_key(F.col("source")).alias("_key"),
