@@ -9,6 +9,7 @@ into sheet records, keeping record order.
 from __future__ import annotations
 
 import urllib.parse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from flowlake.session import checkpoint_dir, run_id
 from flowlake.sources import files
 
 CRLF = "\r\n"
+RENAMES_AT_ONCE = 32
 
 
 def quoted_line(cells) -> F.Column:
@@ -39,10 +41,16 @@ def export_grid_csv(spark: SparkSession, grid: DataFrame, out_dir: str) -> DataF
     """Write one CSV file per sheet under ``out_dir``, replacing files of the same name.
 
     Records are shuffled by file and sorted by row number, so each file is
-    written by one task in order; the part files are then moved into place.
+    written by one task in order; the part files are then renamed into place,
+    many at a time. Two sheets that differ only in their extension would share
+    a file, so they fail the export before anything is written.
     Returns the written lines (``file, row_no, line``).
     """
     lines = grid_lines(grid)
+    sheets = grid.select("source", F.concat(paths.without_extension("source"), F.lit(".csv")).alias("file"))
+    clash = sheets.groupBy("file").agg(F.min("source").alias("a"), F.max("source").alias("b")).where("a <> b").head()
+    if clash:
+        raise ValueError(f"{clash.a} and {clash.b} would both be written to {clash.file}")
     scratch = f"{checkpoint_dir(spark).rstrip('/')}/grid-export-{run_id()}"
     (
         lines.repartition("file")
@@ -52,16 +60,18 @@ def export_grid_csv(spark: SparkSession, grid: DataFrame, out_dir: str) -> DataF
         .option("lineSep", CRLF)
         .text(scratch)
     )
+
+    def put_in_place(part_dir: str) -> None:
+        relative = urllib.parse.unquote(part_dir.rstrip("/").rsplit("/", 1)[-1].removeprefix("file="))
+        parts = [p for p in files.list_files(spark, part_dir) if p.rsplit("/", 1)[-1].startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file for {relative}, found {len(parts)}")
+        files.move_file(spark, parts[0], f"{out_dir.rstrip('/')}/{relative}")
+
     try:
-        for part_dir in files.list_dirs(spark, scratch):
-            name = part_dir.rstrip("/").rsplit("/", 1)[-1]
-            if not name.startswith("file="):
-                continue
-            relative = urllib.parse.unquote(name[len("file="):])
-            parts = [p for p in files.list_files(spark, part_dir) if p.rsplit("/", 1)[-1].startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one part file for {relative}, found {len(parts)}")
-            files.move_file(spark, parts[0], f"{out_dir.rstrip('/')}/{relative}")
+        folders = [d for d in files.list_dirs(spark, scratch) if "/file=" in d]
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(put_in_place, folders))
     finally:
         files.remove_own_folder(spark, scratch)
     return lines

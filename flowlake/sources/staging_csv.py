@@ -4,20 +4,21 @@ Dialect: separator ``;``, one header line per file, NULL as an empty field,
 and text fields quoted with ``"`` (inner quotes doubled) when they hold ``;``,
 a quote, a line break or outer white space, which is kept; an empty string is
 written as ``""`` so that it stays apart from NULL. Spark's CSV writer trims
-or leaves such values unquoted, so lines are formatted as column expressions
-and written as text; only the per-file header is added in an Arrow batch step.
+or leaves such values unquoted, so lines, the header of each file included,
+are formatted as column expressions and written as text.
 Columns bind by position when loading (the fact header says ``Date``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlake.schemas import MEASURE_TYPE
+from flowlake.session import session_conf
 from flowlake.sources import catalog
 
 SEP = ";"
@@ -39,28 +40,14 @@ def delimited_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(SEP, *fields).alias("value"))
 
 
-def _with_header(header: str):
-    def add(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        first = True
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if first:
-                yield pa.RecordBatch.from_pydict({"value": [header]}, schema=batch.schema)
-                first = False
-            yield batch
-
-    return add
-
-
 def write_delimited(df: DataFrame, path: str, header: Sequence[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as semicolon text files with a header line each."""
     names = list(header) if header is not None else df.columns
-    lines = delimited_lines(df)
-    with_header = lines.mapInArrow(_with_header(SEP.join(names)), lines.schema)
-    with_header.write.mode(mode).text(path)
+    # The low 33 bits of the id number the rows of a partition, and each partition is written as one file.
+    first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    header_line = F.when(first, F.lit(SEP.join(names) + "\n")).otherwise("")
+    with session_conf(df.sparkSession, "spark.sql.files.maxRecordsPerFile", "0"):
+        delimited_lines(df).select(F.concat(header_line, "value").alias("value")).write.mode(mode).text(path)
 
 
 def fact_header(measure: str) -> list[str]:
@@ -92,7 +79,11 @@ def export_staging_csv(
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True, header: bool = True
 ) -> DataFrame:
-    """Read semicolon text (skipping a header line when ``header``), binding columns to ``schema`` by position."""
+    """Read semicolon text (skipping a header line when ``header``), binding columns to ``schema`` by position.
+
+    Only text columns can hold line breaks; files without any are split among tasks.
+    """
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     return (
         spark.read.schema(schema)
         .option("sep", SEP)
@@ -100,7 +91,7 @@ def read_delimited(
         .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", has_text)
         .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -36,6 +36,22 @@ def test_grid_csv_round_trip_with_awkward_cells(spark, scratch_dir):
     )
 
 
+def test_sheets_that_would_share_a_file_fail_the_export(spark, scratch_dir):
+    grid = spark.createDataFrame([("d/a.csv", 0, ["x"]), ("d/a.xlsx", 0, ["y"])], GRID_DDL)
+    with pytest.raises(ValueError, match="d/a.csv and d/a.xlsx would both be written to d/a.csv"):
+        grid_csv.export_grid_csv(spark, grid, scratch_dir)
+    assert os.listdir(scratch_dir) == []
+
+
+def test_every_semicolon_file_starts_with_the_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "numbers")
+    staging_csv.write_delimited(spark.range(100, numPartitions=3), path, header=["n"])
+    texts = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-")]
+    assert len(texts) == 3 and all(t.startswith("n\n") and t.count("n") == 1 for t in texts)
+    back = staging_csv.read_delimited(spark, path, spark.range(1).schema)
+    assert sorted(r.id for r in back.collect()) == list(range(100))
+
+
 def test_scan_rejects_records_wider_than_the_limit(spark, scratch_dir):
     grid = spark.createDataFrame([("w/remittance2010.csv", 0, ["a", "b", "c", "d"])], GRID_DDL)
     grid_csv.export_grid_csv(spark, grid, scratch_dir)
