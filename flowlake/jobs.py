@@ -19,7 +19,7 @@ from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
 from flowlake.operators import graph
-from flowlake.operators import inventory, labels, partners, profiles, trends
+from flowlake.operators import inventory, labels, partners, profiles, totals, trends
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
 from flowlake.plans import incremental
@@ -308,6 +308,18 @@ def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.revision_changes(tables.matrix_rows(spark, folder))
 
 
+def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each revision changes in the totals of every area; its cell differences go to ``revisions.cell_changes``."""
+    every = inventory.with_delivery(tables.matrix_rows(spark, folder), tables.revision_rows(spark, folder))
+    catalog.publish(spark, "revisions", {"cell_changes": inventory.revision_changes(every)}, mode=REPLACE)
+    return inventory.revision_impact(every)
+
+
+def check_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals printed in the sheets beside the sums of their cells, per record and per column."""
+    return totals.check_sheet_totals(tables.matrix_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- arrivals, revisions and streams
 
 
@@ -324,6 +336,14 @@ def upsert_revised_matrices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the first delivery into tables of its own, then take in the revised sheets; returns the new corridor."""
+    grid = tables.matrix_rows(spark, folder)
+    layers = {"staging_layer": "refresh_staging", "warehouse_layer": "refresh_dwh", "report_layer": "refresh_reports"}
+    report_plan.end_to_end_report(spark, grid, mode=REPLACE, **layers)
+    return revisions.refresh_warehouse(spark, grid, tables.revision_rows(spark, folder), **layers)
+
+
 def incremental_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest listed files in arrival order, resuming from the recorded state; publishes the tables of ``arrivals``."""
     return incremental.ingest_new_files(

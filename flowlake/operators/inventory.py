@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions import paths
 from flowlake.operators import matrix
+from flowlake.schemas import NET_TYPE, TOTAL_TYPE
 
 
 def file_inventory_check(files: DataFrame, grid: DataFrame) -> DataFrame:
@@ -67,17 +68,62 @@ def original_key(source: F.Column) -> F.Column:
     return F.concat(paths.folder(source), F.regexp_replace(paths.file_stem(source), r"_rev[0-9]*", ""))
 
 
+def revision_pairs(grid: DataFrame) -> DataFrame:
+    """``revision, original``: each revision sheet beside the sheets of the same folder and stem without ``_rev``."""
+    sheets = grid.select("source").distinct().withColumn("_key", original_key(F.col("source")))
+    is_revision = paths.file_stem("source").contains("_rev")
+    revised = sheets.where(is_revision).withColumnRenamed("source", "revision")
+    return revised.join(sheets.where(~is_revision).withColumnRenamed("source", "original"), "_key").drop("_key")
+
+
+def with_delivery(grid: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Records of both tables; a sheet found in both is taken from ``delivery``."""
+    return grid.join(delivery.select("source").distinct(), "source", "left_anti").unionByName(delivery)
+
+
+def revision_impact(grid: DataFrame) -> DataFrame:
+    """Per revision, original and area: outbound and inbound totals in both sheets, and their changes.
+
+    Cells are summed per sheet and area before revisions meet their originals.
+    """
+    pairs = revision_pairs(grid)
+    sides = F.array(F.struct(F.lit("old").alias("side"), F.col("original").alias("source")),
+                    F.struct(F.lit("new").alias("side"), F.col("revision").alias("source")))
+    roles = pairs.select("revision", "original", F.inline(sides))
+    cells = matrix.parse_cells(matrix.matrix_cells(grid.join(roles.select("source").distinct(), "source", "left_semi")))
+    ends = F.array(F.struct(F.lit(True).alias("out"), F.col("origin").alias("area")),
+                   F.struct(F.lit(False).alias("out"), F.col("destination").alias("area")))
+    sums = cells.select("source", "value", F.inline(ends)).where(F.col("area").isNotNull()).groupBy("source", "area").agg(
+        F.sum(F.when(F.col("out"), F.col("value"))).cast(TOTAL_TYPE).alias("out"),
+        F.sum(F.when(~F.col("out"), F.col("value"))).cast(TOTAL_TYPE).alias("in"),
+    )
+
+    def total(side: str, direction: str) -> F.Column:
+        return F.coalesce(F.max(F.when(F.col("side") == side, F.col(direction))), F.lit(0)).cast(TOTAL_TYPE)
+
+    totals = roles.join(sums, "source").groupBy("revision", "original", "area").agg(
+        *[total(side, direction).alias(f"{side}_{direction}") for direction in ("out", "in") for side in ("old", "new")]
+    )
+    stem = paths.file_stem("revision")
+
+    def change(direction: str) -> F.Column:
+        return (F.col(f"new_{direction}") - F.col(f"old_{direction}")).cast(NET_TYPE).alias(f"{direction}_change")
+
+    return totals.select(
+        "revision", "original", "area", paths.measure_of(stem).alias("measure"), paths.year_of(stem).alias("year"),
+        "old_out", "new_out", change("out"), "old_in", "new_in", change("in"),
+    )
+
+
 def revision_changes(grid: DataFrame) -> DataFrame:
     """Cells of each revision sheet whose value differs from its original's (NULL-safe, numbers only).
 
     Only revisions and their originals are unpivoted; they are found by sheet names first.
     """
+    compared = revision_pairs(grid).select(F.explode(F.array("revision", "original")).alias("source")).distinct()
+    cells = matrix.parse_cells(matrix.matrix_cells(grid.join(compared, "source", "left_semi"))).where(F.col("ok"))
     stem = paths.file_stem("source")
     is_revision = stem.contains("_rev")
-    sheets = grid.select("source").distinct()
-    revised_keys = sheets.where(is_revision).select(original_key(F.col("source")).alias("_key")).distinct()
-    compared = sheets.withColumn("_key", original_key(F.col("source"))).join(revised_keys, "_key", "left_semi")
-    cells = matrix.parse_cells(matrix.matrix_cells(grid.join(compared, "source", "left_semi"))).where(F.col("ok"))
     revised = cells.where(is_revision).select(
         F.col("source").alias("revision"),
         original_key(F.col("source")).alias("_key"),
@@ -111,6 +157,17 @@ def latest_files(files: DataFrame, grid: DataFrame) -> DataFrame:
     return grouped.select(F.col("_best.source").alias("source"))
 
 
+def highest_revisions(grid: DataFrame) -> DataFrame:
+    """Per (folder, measure, year) of the routed sheets, the one with the highest revision number, then the greatest path.
+
+    The number follows ``_rev`` in the file stem; a sheet without one has 0. Output: ``source``.
+    """
+    sources = matrix.route(grid.select("source").distinct()).where(F.col("measure").isNotNull())
+    number = F.coalesce(F.regexp_extract("stem", "_rev([0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0)).alias("number")
+    best = F.max(F.struct(number, F.col("source"))).alias("_best")
+    return sources.groupBy(paths.folder("source").alias("_folder"), "measure", "date").agg(best).select("_best.source")
+
+
 # Reference SQL (DuckDB dialect) over matrix_files and matrix_rows.
 FILE_INVENTORY_SQL = """
 WITH sources AS (SELECT DISTINCT source AS path FROM matrix_rows)

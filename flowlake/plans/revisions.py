@@ -1,14 +1,50 @@
-"""Merging revision files: a later file of the same folder, measure and year replaces the earlier one."""
+"""Taking in revised sheets: a later file of the same folder, measure and year replaces the earlier one.
+
+The staging tables are published with a ``sheets`` table, which lists every
+sheet's size and checksum and whether it was loaded. A merge that finds its own
+sheets there writes nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.operators import dimension, inventory
-from flowlake.plans import staging
+from flowlake.plans import report, staging, warehouse
 from flowlake.session import materialize
 from flowlake.sources import catalog
 
+SHEETS = "sheets"
+
+
+def sheet_versions(grid: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``source, n_records, checksum, loaded`` of every sheet; the checksum does not depend on the order of records."""
+    content = F.sum(F.xxhash64("row_no", "cells").cast("decimal(38,0)")).alias("checksum")
+    versions = grid.groupBy("source").agg(F.count(F.lit(1)).alias("n_records"), content)
+    return versions.join(chosen.select("source", F.lit(True).alias("loaded")), "source", "left").fillna(False, ["loaded"])
+
+
+def _is_loaded(spark: SparkSession, versions: DataFrame, layer: str) -> bool:
+    """Whether the layer's current tables were built from exactly these sheets."""
+    facts, sheets = (catalog.stored_path(spark, layer, name) for name in ("migration", SHEETS))
+    if not facts or not sheets or facts.rsplit("/", 1)[0] != sheets.rsplit("/", 1)[0]:
+        return False
+    stored = spark.read.parquet(sheets)
+    return stored.count() == versions.count() and versions.exceptAll(stored).isEmpty()
+
+
+def load_chosen(spark: SparkSession, grid: DataFrame, chosen: DataFrame, mode: str, layer: str) -> DataFrame:
+    """Staging tables with the facts of the ``chosen`` sheets; the dimension takes the labels of all, so ids do not
+    depend on the choice. Returns the stored facts, tagged by measure."""
+    versions = materialize(sheet_versions(grid, chosen))
+    if mode != "overwrite" or not _is_loaded(spark, versions, layer):
+        loaded = versions.where("loaded").select("source")
+        dim = materialize(dimension.derived_dimension(grid))
+        build = staging.plan_staging(grid.join(loaded, "source", "left_semi"), dim=dim)
+        build.publish(layer, mode, more={SHEETS: versions})
+    return staging.stored_facts(spark, layer)
+
 
 def upsert_revised_matrices(
     spark: SparkSession,
@@ -17,26 +53,25 @@ def upsert_revised_matrices(
     mode: str = "overwrite",
     layer: str = staging.STAGING,
 ) -> DataFrame:
-    """Reload the staging facts from the latest file of each (folder, measure, year).
+    """Staging facts from the latest arrival of each (folder, measure, year); other files contribute no rows."""
+    return load_chosen(spark, grid, inventory.latest_files(files_listing, grid), mode, layer)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    grid: DataFrame,
+    delivery: DataFrame,
+    staging_layer: str = staging.STAGING,
+    warehouse_layer: str = warehouse.WAREHOUSE,
+    report_layer: str = report.REPORTS,
+) -> DataFrame:
+    """Take a delivery of revised sheets into existing staging, warehouse and report tables; returns the corridor.
 
-    The dimension is still built from the labels of every file, so ids do not
-    depend on which revision won. Superseded files contribute no rows; the
-    staging tables are replaced as a whole, so applying the merge again gives
-    the same tables. Returns the stored facts, tagged by measure.
+    ``grid`` holds the sheets delivered before. Of the sheets of one folder,
+    measure and year, the one with the highest revision number counts. A
+    new label may renumber the areas, so the tables are replaced as a whole.
     """
-    winners = inventory.latest_files(files_listing, grid)
-    dim = dimension.derived_dimension(grid)
-    chosen = grid.join(winners, "source", "left_semi")
-    build = staging.plan_staging(chosen, dim=materialize(dim))
-    frames = {
-        "country": build.country,
-        "migration": build.migration,
-        "remittance": build.remittance,
-        "quarantine": build.quarantine,
-    }
-    catalog.publish(
-        spark, layer, frames, mode=mode, checks=staging.staging_checks(build, strict=False), buckets=staging.FACT_BUCKETS
-    )
-    return staging.tag_facts(
-        catalog.read_published(spark, layer, "migration"), catalog.read_published(spark, layer, "remittance")
-    )
+    every = inventory.with_delivery(grid, delivery)
+    load_chosen(spark, every, inventory.highest_revisions(every), "overwrite", staging_layer)
+    report.warehouse_report(spark, "overwrite", staging_layer, warehouse_layer, report_layer)
+    return catalog.read_published(spark, warehouse_layer, "corridor")

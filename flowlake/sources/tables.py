@@ -14,6 +14,10 @@ def matrix_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "matrix_rows")
 
 
+def revision_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "revision_rows")
+
+
 def matrix_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "matrix_files")
 

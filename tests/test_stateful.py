@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from flowlake import jobs
-from flowlake.plans import incremental, landing, revisions, staging
+from flowlake.plans import incremental, landing, report, revisions, staging
 from flowlake.sources import catalog, tables
 from flowlake.streaming import ingest as streams
 from tests.helpers import as_multiset, duck
@@ -95,6 +95,7 @@ def test_upsert_keeps_latest_revision(spark, scratch_dir):
     try:
         first = revisions.upsert_revised_matrices(spark, grid, listing, layer="upsert_case").collect()
         second = revisions.upsert_revised_matrices(spark, grid, listing, layer="upsert_case").collect()
+        assert len(os.listdir(f"{scratch_dir}/upsert_case")) == 1  # a merge without news writes nothing
     finally:
         spark.conf.unset("spark.flowlake.output.dir")
     values = sorted((r.country_origin_id, r.country_destination_id, int(r.value)) for r in first)
@@ -102,6 +103,30 @@ def test_upsert_keeps_latest_revision(spark, scratch_dir):
     assert as_multiset(second) == as_multiset(first)
 
 
+def test_a_delivery_of_revisions_refreshes_the_warehouse(spark, scratch_dir):
+    # Made-up sheets: the revision adds an area that renumbers the others, and an older revision is ignored.
+    def sheet(source, areas, figure):
+        body = [[a, *[str(figure)] * len(areas), "0"] for a in areas]
+        return [(source, i, cells) for i, cells in enumerate([["t"], ["", *areas, "World"], *body, ["World"]])]
+
+    ddl = "source string, row_no int, cells array<string>"
+    first = sheet("f/remittance_2014.csv", ["Borvia"], 1) + sheet("g/remittance_2014.csv", ["Borvia"], 2)
+    delivery = sheet("f/remittance_rev10_2014.xlsx", ["Aland", "Borvia"], 5) + sheet("f/remittance_rev9_2014.csv", ["Borvia"], 7)
+    grid, revised = spark.createDataFrame(first, ddl), spark.createDataFrame(delivery, ddl)
+    layers = {"staging_layer": "rs", "warehouse_layer": "rw", "report_layer": "rr"}
+    spark.conf.set("spark.flowlake.output.dir", scratch_dir)
+    try:
+        report.end_to_end_report(spark, grid, **layers)
+        want = sorted([(1, 1, 5), (1, 2, 5), (2, 1, 5), (2, 2, 5), (2, 2, 2)])
+        for _ in range(2):
+            got = revisions.refresh_warehouse(spark, grid, revised, **layers).collect()
+            assert sorted((r.country_origin_id, r.country_destination_id, int(r.remittance)) for r in got) == want
+            assert len(os.listdir(f"{scratch_dir}/rs")) == 2  # the first load and one refresh
+        assert catalog.read_published(spark, "rr", "ranking_report").where("country_origin = 'Aland'").count() > 0
+    finally:
+        spark.conf.unset("spark.flowlake.output.dir")
+
+
 def test_late_sentinel_replaces_a_sheets_earlier_facts_and_labels(spark, scratch_dir):
     store = landing.LandingStore(spark, f"{scratch_dir}/store")
     ddl = "source string, row_no int, cells array<string>"

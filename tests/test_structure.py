@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from flowlake.operators import checks, corridor, dimension, facts, inventory, labels, matrix
+from flowlake.operators import checks, corridor, dimension, facts, inventory, labels, matrix, totals
 from flowlake.plans import staging
 from flowlake.session import materialize, session_conf
 from tests.sheets import GRID_DDL, grid_rows
@@ -181,6 +181,42 @@ def test_revision_changes_pair_cells_by_labels(spark):
     ]
 
 
+def test_revision_impact_sums_both_sheets_per_area(spark):
+    sheets = {
+        "a/remittance_2010.csv": [["t"], ["", "Aland", "Borvia", "World"], ["Aland", "1", "2", "3"], ["Borvia", "", "x", "0"]],
+        "a/remittance_rev2_2010.xlsx": [["t"], ["", "Aland", "Cedia", "World"], ["Aland", "1", "9", "10"], ["Aland", "1", "0", "1"]],
+        "a/remittance_rev2_2011.csv": [["t"], ["", "Aland", "World"], ["Aland", "1", "1"]],  # no original
+    }
+    rows = inventory.revision_impact(_grid(spark, sheets)).collect()
+    assert {(r.revision, r.original, r.measure, r.year) for r in rows} == {
+        ("a/remittance_rev2_2010.xlsx", "a/remittance_2010.csv", "remittance", 2010)
+    }
+    assert sorted((r.area, *map(int, (r.old_out, r.new_out, r.out_change, r.old_in, r.new_in, r.in_change))) for r in rows) == [
+        ("Aland", 3, 11, 8, 1, 2, 1), ("Borvia", 0, 0, 0, 2, 0, -2), ("Cedia", 0, 0, 0, 0, 9, 9)
+    ]
+
+
+def test_stated_totals_beside_the_sums_of_cells(spark):
+    sheet = [["t"], ["", "Aland", "Borvia", "World"], ["Aland", "1", "2", "3"], ["Borvia", "4", "#", "9"],
+             ["Unidentified*", "1", "", "1"], ["TOTAL", "6", "N/A", "13"], ["note", "5"]]
+    grid = _grid(spark, {"a/remittance2010.csv": sheet, "a/remittance2011.csv": sheet[:3] + [["Cedia"]], "a/other.csv": sheet})
+    rows = totals.check_sheet_totals(grid).collect()
+
+    def of(source):
+        def number(v):
+            return None if v is None else int(v)
+
+        return sorted((r.axis, r.position, r.label, number(r.stated), int(r.computed), number(r.difference), r.n_unreadable)
+                      for r in rows if r.source == source)
+
+    assert of("a/remittance2010.csv") == [
+        ("column", 1, "Aland", 6, 6, 0, 0), ("column", 2, "Borvia", None, 2, None, 1), ("column", 3, "World", 13, 13, 0, 0),
+        ("record", 2, "Aland", 3, 3, 0, 0), ("record", 3, "Borvia", 9, 4, 5, 1),
+    ]
+    assert of("a/remittance2011.csv") == [("record", 2, "Aland", 3, 3, 0, 0), ("record", 3, "Cedia", None, 0, None, 0)]
+    assert of("a/other.csv") == []
+
+
 def test_late_arrivals_and_inventory(spark):
     listing = spark.createDataFrame(
         [
