@@ -10,8 +10,10 @@ value that stays expensive under the best cut is reported; ordinary words after
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from hashlib import sha256
-from math import log10
+from heapq import heappop, heappush
+from math import inf, log10
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a shorter run cannot hold a longer one
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|auth(?:orization)?|bearer|login)"""
-    r"""["']?(?:\s{0,3}[:=]\s{0,3}|\s+is\s+|\s+)["']?([^\s"'<>]{6,128})""",
+    r"""["']?(?:\s{0,3}[:=]\s{0,3}|\s+is\s+|\s+)["']?([^\s"'<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -39,8 +41,8 @@ COMMON = (
     "autumn", "test", "guest", "root", "user", "default", "changeme", "example", "love", "hunter", "pass", "access",
 )
 RANK = {word: i + 1 for i, word in enumerate(COMMON)}
+LONGEST = max(map(len, COMMON))
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
-REPEAT = re.compile(r"(.+?)\1+")
 WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT = {a + b for row in ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
@@ -56,28 +58,47 @@ def _alphabet(value: str) -> float:
     return log10(size + 33 * any(not c.isalnum() for c in value))
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses needed for ``value`` under its cheapest segmentation."""
-    n, lower, single = len(value), value.lower(), _alphabet(value) if value else 0.0
-    best = [0.0] + [float("inf")] * n
-    for i in range(n):
-        moves = [(i + 1, single)]
-        for word, rank in RANK.items():
-            if lower.startswith(word, i):
-                moves.append((i + len(word), log10(rank) + 0.3 * (value[i : i + len(word)] != word) + 0.3))
-        if m := WORD.match(value, i):
-            moves += [(j, ANY_WORD) for j in range(i + 4, m.end() + 1)]
-        if m := DATE.match(value, i):
-            moves.append((m.end(), DATES))
-        if m := REPEAT.match(value, i):
-            moves.append((m.end(), len(m[1]) * single + log10((m.end() - i) / len(m[1]))))
-        end = i + 1
-        while end < n and lower[end - 1] + lower[end] in NEXT:
-            end += 1
-        moves += [(j, START + 0.3 * (j - i)) for j in range(i + 3, end + 1)]
-        for j, cost in moves:
-            best[j] = min(best[j], best[i] + cost)
-    return best[n]
+def _cuts(value: str, i: int, single: float, limit: float) -> Iterator[tuple[int, float]]:
+    """(end, cost) of the parts that can start at ``i``, as far as they cost less than ``limit``."""
+    yield i + 1, single
+    ahead = value[i : i + LONGEST].lower()
+    for word, rank in RANK.items():
+        if ahead.startswith(word):
+            yield i + len(word), log10(rank) + 0.3 * (value[i : i + len(word)] != word) + 0.3
+    if m := WORD.match(value, i):
+        yield from ((j, ANY_WORD) for j in range(i + 4, m.end() + 1))
+    if m := DATE.match(value, i):
+        yield m.end(), DATES
+    # A longer part would reach the limit before it is repeated.
+    if m := re.compile(rf"(?s)(.{{1,{int(min(limit / single, len(value)))}}}?)\1+").match(value, i):
+        yield m.end(), len(m[1]) * single + log10((m.end() - i) / len(m[1]))
+    end = i + 1
+    while end < len(value) and START + 0.3 * (end - i) < limit and (value[end - 1] + value[end]).lower() in NEXT:
+        end += 1
+        if end >= i + 3:
+            yield end, START + 0.3 * (end - i)
+
+
+def guess_cost(value: str, limit: float = inf) -> float:
+    """log10 of the guesses needed for ``value`` under its cheapest segmentation, or ``limit`` if that is less.
+
+    Places in the value are visited cheapest first and only below ``limit``, so
+    the work depends on the limit and hardly on the length of the value.
+    """
+    if not value:
+        return 0.0
+    single, best, queue = _alphabet(value), {0: 0.0}, [(0.0, 0)]
+    while queue:
+        cost, i = heappop(queue)
+        if i == len(value):
+            return cost
+        if cost > best[i]:
+            continue
+        for j, more in _cuts(value, i, single, limit):
+            if cost + more < best.get(j, limit):
+                best[j] = cost + more
+                heappush(queue, (best[j], j))
+    return limit
 
 
 def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, int]]:
@@ -90,7 +111,7 @@ def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, int]]:
         value = m[1].rstrip(".,;:!?)]}")
         start, end = m.start(1), m.start(1) + len(value)
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value) >= hard:
+        if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value, hard) >= hard:
             spans.append((start, 3, end))
     return sorted(spans)
 
