@@ -30,9 +30,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a shorter run cannot hold a longer one
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|auth(?:orization)?|bearer|login)"""
-    r"""["']?(?:\s{0,3}[:=]\s{0,3}|\s+is\s+|\s+)["']?([^\s"'<>]{6,})""",
+    r"""["']?(?:\s{0,3}[:=]\s{0,3}|\s+is\s+|\s+)["']?(?=[^\s"'<>]{6})""",
     re.IGNORECASE | re.ASCII,
 )
+VALUE = re.compile(r"""[^\s"'<>]+""")
 
 #: Passwords and words that guessers try first, most common first.
 COMMON = (
@@ -101,18 +102,34 @@ def guess_cost(value: str, limit: float = inf) -> float:
     return limit
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the value after every credential word; of several such words in a row, the last has the value."""
+    end = 0
+    for m in CONTEXT.finditer(text):
+        start = m.end()
+        if CONTEXT.match(text, start):
+            continue
+        if start >= end:
+            end = VALUE.match(text, start).end()
+        yield start, end
+
+
 def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, int]]:
     """(start, kind index, end) of every secret, in order; see KINDS. Ends are exclusive."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(spans)
-    for m in CONTEXT.finditer(text):
-        value = m[1].rstrip(".,;:!?)]}")
-        start, end = m.start(1), m.start(1) + len(value)
+    done = 0
+    for start, end in credential_values(text):
+        if start < done:  # inside a value that was reported
+            continue
+        value = text[start:end].rstrip(".,;:!?)]}")
+        end = start + len(value)
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
         if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value, hard) >= hard:
             spans.append((start, 3, end))
+            done = end
     return sorted(spans)
 
 
