@@ -4,7 +4,8 @@ Values that follow a credential word are scored by the guesses an attacker would
 need: a dynamic programme cuts the value into words, dates, repeats, keyboard
 walks and single characters so that the product of their guesses is smallest. A
 value that stays expensive under the best cut is reported; ordinary words after
-"password" or "secret" are cheap and are left alone.
+"password" or "secret" are cheap and are left alone. Words are ranked by how often
+the corpus itself uses them; letters that form no such word cost as much as random ones.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from math import inf, log10
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlake.llm.batches import slices
+from flowlake.llm.batches import slices, split_words
+from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -34,6 +37,7 @@ CONTEXT = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 VALUE = re.compile(r"""[^\s"'<>]+""")
+EDGES = ".,;:!?()[]{}\"'*_«»¿¡“”„…"
 
 #: Passwords and words that guessers try first, most common first.
 COMMON = (
@@ -42,13 +46,12 @@ COMMON = (
     "autumn", "test", "guest", "root", "user", "default", "changeme", "example", "love", "hunter", "pass", "access",
 )
 RANK = {word: i + 1 for i, word in enumerate(COMMON)}
-LONGEST = max(map(len, COMMON))
+MOST_WORDS = 100_000  # ranked words that every task holds
+LONGEST = 32  # letters of a ranked word
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
-WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT = {a + b for row in ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 
-ANY_WORD = 5.0  # a large dictionary holds about 10^5 words
 DATES = 4.6  # days in a century
 START = 1.7  # keys to start a walk from
 HARD = 12.0
@@ -59,15 +62,15 @@ def _alphabet(value: str) -> float:
     return log10(size + 33 * any(not c.isalnum() for c in value))
 
 
-def _cuts(value: str, i: int, single: float, limit: float) -> Iterator[tuple[int, float]]:
+def _cuts(value: str, i: int, single: float, limit: float, ranks: dict[str, int]) -> Iterator[tuple[int, float]]:
     """(end, cost) of the parts that can start at ``i``, as far as they cost less than ``limit``."""
     yield i + 1, single
-    ahead = value[i : i + LONGEST].lower()
-    for word, rank in RANK.items():
-        if ahead.startswith(word):
-            yield i + len(word), log10(rank) + 0.3 * (value[i : i + len(word)] != word) + 0.3
-    if m := WORD.match(value, i):
-        yield from ((j, ANY_WORD) for j in range(i + 4, m.end() + 1))
+    for j in range(i + 2, min(i + LONGEST, len(value)) + 1):
+        if not value[j - 1].isalpha():
+            break
+        word = value[i:j].lower()
+        if rank := ranks.get(word):
+            yield j, log10(rank) + 0.3 * (value[i:j] != word) + 0.3
     if m := DATE.match(value, i):
         yield m.end(), DATES
     # A longer part would reach the limit before it is repeated.
@@ -80,7 +83,7 @@ def _cuts(value: str, i: int, single: float, limit: float) -> Iterator[tuple[int
             yield end, START + 0.3 * (end - i)
 
 
-def guess_cost(value: str, limit: float = inf) -> float:
+def guess_cost(value: str, limit: float = inf, ranks: dict[str, int] = RANK) -> float:
     """log10 of the guesses needed for ``value`` under its cheapest segmentation, or ``limit`` if that is less.
 
     Places in the value are visited cheapest first and only below ``limit``, so
@@ -95,7 +98,7 @@ def guess_cost(value: str, limit: float = inf) -> float:
             return cost
         if cost > best[i]:
             continue
-        for j, more in _cuts(value, i, single, limit):
+        for j, more in _cuts(value, i, single, limit, ranks):
             if cost + more < best.get(j, limit):
                 best[j] = cost + more
                 heappush(queue, (best[j], j))
@@ -114,8 +117,48 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, int]]:
-    """(start, kind index, end) of every secret, in order; see KINDS. Ends are exclusive."""
+def rank_words(documents: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
+    """Ranks of at most ``most`` frequent words of the texts, and of the common passwords.
+
+    Values after credential words are not counted, so that a secret which stands
+    in many copies of a text does not become a word.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = pc.value_counts(split_words(pa.array(map(_without_values, part.column("text").to_pylist()), pa.string()))[0])
+                words = pc.utf8_lower(pc.utf8_trim(found.field("values"), characters=EDGES))
+                size = pc.utf8_length(words)
+                kept = pc.and_(pc.utf8_is_alpha(words), pc.and_(pc.greater(size, 1), pc.less_equal(size, LONGEST)))
+                yield pa.record_batch([words, found.field("counts")], names=["word", "n"]).filter(kept)
+
+    counts = materialize(documents.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # Counts in steps of a fifth: a few hundred rows, which tell from which count on the words fit.
+    step = F.floor(F.log2("n") * 4)
+    least, total = None, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
+        total += row.words
+        if total > most:
+            break
+        least = row.least
+    frequent = counts.where(F.col("n") >= least).collect() if least else []
+    return {r.word: i + 1 for i, r in enumerate(sorted(frequent, key=lambda r: (-r.n, r.word)))} | RANK
+
+
+def _without_values(text: str | None) -> str:
+    out, at = [], 0
+    for start, end in credential_values(text or ""):
+        out.append((text or "")[at:start])
+        at = max(at, end)
+    return "".join([*out, (text or "")[at:]])
+
+
+def find_secrets(text: str, hard: float = HARD, ranks: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
+    """(start, kind index, end) of every secret, in order; see KINDS. Ends are exclusive.
+
+    ``ranks`` are the words that are easy to guess, from ``rank_words``.
+    """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -127,7 +170,7 @@ def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, int]]:
         value = text[start:end].rstrip(".,;:!?)]}")
         end = start + len(value)
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value, hard) >= hard:
+        if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value, hard, ranks) >= hard:
             spans.append((start, 3, end))
             done = end
     return sorted(spans)
@@ -143,11 +186,12 @@ def scan_secrets(documents: DataFrame, hard: float = HARD) -> DataFrame:
     ``spans`` lists kind:start:end in code points, by start. ``base_sha256``
     digests that list without the values found by their guess cost.
     """
+    ranks = rank_words(documents)
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                found = [find_secrets(t or "", hard) for t in part.column("text").to_pylist()]
+                found = [find_secrets(t or "", hard, ranks) for t in part.column("text").to_pylist()]
                 counts = [pa.array([sum(s[1] == k for s in row) for row in found], pa.int64()) for k in range(3)]
                 base = [sha256(_told(s for s in row if s[1] < 3).encode()).hexdigest() for row in found]
                 columns = [part.column("doc_id"), *counts, pa.array(base, pa.string()), pa.array(map(_told, found), pa.string())]
@@ -158,10 +202,10 @@ def scan_secrets(documents: DataFrame, hard: float = HARD) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def redact(text: str, mark: str = "[SECRET]", hard: float = HARD) -> str:
+def redact(text: str, mark: str = "[SECRET]", hard: float = HARD, ranks: dict[str, int] = RANK) -> str:
     """``text`` with every secret replaced; overlapping ones give one mark."""
     out, at = [], 0
-    for start, _, end in find_secrets(text, hard):
+    for start, _, end in find_secrets(text, hard, ranks):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
@@ -170,12 +214,12 @@ def redact(text: str, mark: str = "[SECRET]", hard: float = HARD) -> str:
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with secrets replaced in ``text``, and ``n_chars`` to match; every row stays."""
-    names = documents.columns
+    names, ranks = documents.columns, rank_words(documents)
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                texts = pa.array([None if t is None else redact(t) for t in part.column("text").to_pylist()], pa.string())
+                texts = pa.array([None if t is None else redact(t, ranks=ranks) for t in part.column("text").to_pylist()], pa.string())
                 changed = {"text": texts, "n_chars": pc.utf8_length(texts).cast(pa.int64())}
                 yield pa.record_batch([changed.get(n, part.column(i)) for i, n in enumerate(names)], names=names)
 
