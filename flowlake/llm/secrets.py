@@ -11,9 +11,11 @@ the corpus itself uses them; letters that form no such word cost as much as rand
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
+from itertools import accumulate
 from math import inf, log10
 
 import pyarrow as pa
@@ -59,7 +61,7 @@ HARD = 12.0
 
 def _alphabet(value: str) -> float:
     size = 26 * any(c.islower() for c in value) + 26 * any(c.isupper() for c in value) + 10 * any(c.isdigit() for c in value)
-    return log10(size + 33 * any(not c.isalnum() for c in value))
+    return log10(max(size + 33 * any(not c.isalnum() for c in value), 10))  # letters without case alone count as ten
 
 
 def _cuts(value: str, i: int, single: float, limit: float, ranks: dict[str, int]) -> Iterator[tuple[int, float]]:
@@ -157,20 +159,21 @@ def _without_values(text: str | None) -> str:
 def find_secrets(text: str, hard: float = HARD, ranks: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
     """(start, kind index, end) of every secret, in order; see KINDS. Ends are exclusive.
 
-    ``ranks`` are the words that are easy to guess, from ``rank_words``.
+    ``ranks`` are the words that are easy to guess, from ``rank_words``. A hard
+    value that reaches beyond a known token shape is listed beside it.
     """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
-    done = 0
+    known = sorted(spans)
+    starts, reach, done = [s[0] for s in known], [0, *accumulate((s[2] for s in known), max)], 0
     for start, end in credential_values(text):
         if start < done:  # inside a value that was reported
             continue
         value = text[start:end].rstrip(".,;:!?)]}")
         end = start + len(value)
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if len(value) >= 6 and mixed and not any(a < end and start < b for a, _, b in known) and guess_cost(value, hard, ranks) >= hard:
+        inside = reach[bisect_right(starts, start)] >= end
+        if len(value) >= 6 and not inside and guess_cost(value, hard, ranks) >= hard:
             spans.append((start, 3, end))
             done = end
     return sorted(spans)
