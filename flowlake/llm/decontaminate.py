@@ -66,8 +66,12 @@ def write_index(documents: DataFrame, terms: DataFrame, path: str) -> None:
     places.join(_if_small(terms), "word").select("term", "doc", "place").write.parquet(path)
 
 
-def find_starts(index: DataFrame, phrases: DataFrame, lists: int = 2) -> DataFrame:
-    """Possible starts (``doc``, ``phrase``, ``start``): where the ``lists`` rarest words of a phrase are in place."""
+def find_starts(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    """Possible starts (``doc``, ``phrase``, ``start``): where the two rarest words of a phrase are in place.
+
+    With ``slop``, where the rarest word is at most that many places from its own.
+    """
+    lists = 1 if slop else 2
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
     spots = phrases.select("phrase", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word"))
     spots = spots.select("phrase", "size", "offset", F.xxhash64("word").alias("term")).join(counts, "term", "left")
@@ -75,7 +79,11 @@ def find_starts(index: DataFrame, phrases: DataFrame, lists: int = 2) -> DataFra
     # A phrase with a word that no document holds occurs nowhere.
     rare = ranked.where(F.col("by")[0]["n"] > 0).select("phrase", F.explode(F.slice("by", 1, lists)).alias("s"), F.least("size", F.lit(lists)).alias("need"))
     rare = materialize(rare.select("phrase", "need", "s.term", "s.offset"))
-    moved = index.join(_if_small(rare), "term").select("doc", "phrase", "need", (F.col("place") - F.col("offset")).alias("start"))
+    start, spots = F.col("place") - F.col("offset"), index.join(_if_small(rare), "term")
+    if slop:
+        spots = spots.where(start + slop >= 0)
+        start = F.explode(F.sequence(F.greatest(start - slop, F.lit(0)), start + slop))
+    moved = spots.select("doc", "phrase", "need", start.alias("start"))
     # Repeated rows give the same posting more than once, so at least ``need`` are asked for; starts are checked later.
     met = moved.where("start >= 0").groupBy("doc", "phrase", "start").agg(F.count("*").alias("n"), F.first("need").alias("need"))
     return met.where("n >= need").select("doc", "phrase", "start")
@@ -85,15 +93,15 @@ def match_phrases(documents: DataFrame, items: DataFrame, length: int = PHRASE_W
     """``documents`` with ``n_words`` and ``matches``: (``start``, ``size``, ``item_ids``) of every phrase of ``items``.
 
     ``slop=0`` finds exact phrases. With a larger ``slop`` every word may stand
-    up to that many places from its own, in any order. Without items or words
-    there are no matches. The two new columns replace any of the same names.
+    up to that many places from its own, in any order; every start for which that
+    holds is a match. Without items or words there are no matches. The two new columns replace any of the same names.
     """
     phrases = phrases_of(items, length)
     terms = phrases.select(F.explode("words").alias("word")).distinct().select("word", F.xxhash64("word").alias("term"))
     path = f"{checkpoint_dir(documents.sparkSession)}/postings-{run_id()}"
     write_index(documents, materialize(terms), path)
     index = documents.sparkSession.read.schema("term long, doc long, place int").parquet(path)
-    starts = find_starts(index, phrases, lists=1 if slop else 2)
+    starts = find_starts(index, phrases, slop)
     found = starts.join(_if_small(phrases, BROADCAST_ROWS // 10), "phrase")
     by_doc = found.groupBy("doc").agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("possible"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from flowlake.llm import decontaminate
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -52,6 +54,15 @@ def test_proximity_allows_moved_words(spark):
         assert {r.doc_id for r in got if r.matches} == want
 
 
+@pytest.mark.parametrize("rarest", ["alpha", "beta", "gamma", "delta"])
+def test_proximity_holds_whichever_word_is_rarest(spark, rarest):
+    bench = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id long, text string")
+    others = " ".join(w for w in ("alpha", "beta", "gamma", "delta") if w != rarest)
+    docs = documents(spark, [(1, "so alpha gamma beta delta"), (2, "beta alpha gamma delta"), (3, f"{others} " * 5), (4, "gamma alpha beta delta")])
+    got = decontaminate.match_phrases(docs, bench, slop=1).collect()
+    assert {r.doc_id for r in got if r.matches} == {1, 2}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.drop_leaks(documents(spark, [(1, "a b")]), none).count() == 1
