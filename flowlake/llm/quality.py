@@ -99,9 +99,10 @@ def line_fails(line: Column) -> Column:
     """Whether a line is mostly symbols, shouting, navigation or boilerplate."""
     size = F.length(line)
     symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>{}\[\]\\^~=_]"))
-    bars = F.regexp_count(line, F.lit(" [|»>] "))
+    # After an opening quotation mark, the arrow closes a quotation.
+    bars = F.regexp_count(line, F.lit(" [|>] ")) + F.when(line.contains("«"), 0).otherwise(_count(line, " » "))
     notice = (size < NOTICE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 8 > size) | ((symbols >= 2) & (bars >= 2) & (bars * 30 > size)) | (_count(line, "!!") * 20 > size) | notice
+    return (symbols * 8 > size) | ((bars >= 2) & (bars * 30 > size)) | (_count(line, "!!") * 20 > size) | notice
 
 
 def quality_columns(

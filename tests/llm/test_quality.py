@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from flowlake.llm import quality
 from tests.llm.rows import ODD_TEXTS, by_key, documents
 
@@ -41,5 +43,11 @@ def test_lines_are_cleaned_before_documents_are_judged(spark):
     assert kept[2].n_chars == len(prose)
 
 
+def test_menus_fail_with_each_separator(spark):
+    lines = [*(f" {mark} ".join(["Home", "News", "Sport", "About"]) for mark in "|»>"), "Home | News » Sport", "« Oui » ou « non » ?", "It is true that 2 > 1."]
+    got = documents(spark, list(enumerate(lines))).select("doc_id", quality.line_fails(F.col("text"))).collect()
+    assert by_key(got) == [(0, True), (1, True), (2, True), (3, True), (4, False), (5, False)]
+
+
 def test_empty_table(spark):
     assert quality.keep_good(documents(spark, [])).count() == 0
