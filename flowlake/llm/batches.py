@@ -27,6 +27,24 @@ def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_B
         yield batch.slice(int(start), int(end - start))
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Start offsets of the texts (and the end of the last) in their joined UTF-8 bytes, and those bytes. Null is empty."""
+    filled = pc.fill_null(texts, "").cast(pa.string())
+    _, ends, data = filled.buffers()
+    bounds = np.frombuffer(ends, dtype="<i4")[filled.offset : filled.offset + len(filled) + 1] if len(filled) else np.zeros(1, "<i4")
+    data = np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
+    return (bounds - bounds[0]).astype(np.int64), data
+
+
+def count_in_texts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of the ``marks`` (one a byte) are set in each text."""
+    out = np.zeros(len(bounds) - 1, dtype=np.int64)
+    full = np.flatnonzero(np.diff(bounds))
+    if len(full):
+        out[full] = np.add.reduceat(marks, bounds[full], dtype=np.int64)
+    return out
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of some texts in one array, and the word count of each text.
 
