@@ -37,12 +37,8 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_in_texts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many of the ``marks`` (one a byte) are set in each text."""
-    out = np.zeros(len(bounds) - 1, dtype=np.int64)
-    full = np.flatnonzero(np.diff(bounds))
-    if len(full):
-        out[full] = np.add.reduceat(marks, bounds[full], dtype=np.int64)
-    return out
+    """How many of the ``marks`` (one a byte, few of them set) are set in each text."""
+    return np.diff(np.searchsorted(np.flatnonzero(marks), bounds))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -30,10 +30,11 @@ from flowlake.llm.batches import count_in_texts, pack, raw_bytes, slices, split_
 from flowlake.session import checkpoint_dir, run_id
 from flowlake.sources.tables import read_table
 
-SHARD_BYTES = 16 << 20
-BUCKET_WORDS = 500_000
+SHARD_BYTES = 8 << 20
+BUCKET_WORDS = 250_000
 FILTERS = "ABCDE"
 MIN_WORDS, MIN_DISTINCT, MAX_CAPITALS, SYMBOLS = 50, 65, 5, b"#$%&*|"
+_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 NO_ID = 2**63 - 1
 ROWS = "array<struct<doc_id:bigint,part:string,failed:int,digest:binary>>"
 
@@ -55,9 +56,9 @@ def _expand(value: pa.Scalar) -> list[np.ndarray]:
 def _flags(texts: pa.Array) -> np.ndarray:
     """Bits of the filters that need no words: C (capitals) and D (symbols)."""
     bounds, data = raw_bytes(texts)
-    letters = count_in_texts((data & 0xC0) != 0x80, bounds)  # code points: bytes that don't continue one
+    letters = np.diff(bounds) - count_in_texts((data & 0xC0) == 0x80, bounds)  # bytes that don't continue a code point
     capitals = count_in_texts((data >= 65) & (data <= 90), bounds)
-    symbols = count_in_texts(np.isin(data, np.frombuffer(SYMBOLS, dtype=np.uint8)), bounds)
+    symbols = count_in_texts(_IS_SYMBOL[data], bounds)
     return (100 * capitals > MAX_CAPITALS * letters) * 4 + (symbols > 0) * 8
 
 
@@ -76,8 +77,11 @@ def term_shards(documents: DataFrame, path: str) -> DataFrame:
                 words, sizes = split_words(texts)
                 table = words.dictionary_encode()
                 distinct = len(table.dictionary)
-                cells = np.repeat(np.arange(len(texts)), sizes) * distinct + table.indices.to_numpy(zero_copy_only=False)
-                cells, counts = np.unique(cells, return_counts=True)
+                cells = np.repeat(np.arange(len(texts)) * distinct, sizes)
+                cells += table.indices.to_numpy(zero_copy_only=False)
+                cells.sort()
+                first = np.flatnonzero(np.diff(cells, prepend=-1))
+                cells, counts = cells[first], np.diff(first, append=len(cells))
                 row, term = np.divmod(cells, max(distinct, 1))
                 ends = np.cumsum(np.bincount(row, minlength=len(texts)))
                 digests = [sha256(x or b"").digest() for x in texts.cast(pa.binary()).to_pylist()]
@@ -140,11 +144,10 @@ def number_words(shards: DataFrame) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(number, "shard long, at binary, term binary")
 
 
-def document_terms(documents: DataFrame) -> DataFrame:
-    """The document-term matrix of ``documents`` (``doc_id``, ``part``, ``text``) in compressed-row shards.
+def _join_terms(documents: DataFrame, finish, ddl: str) -> DataFrame:
+    """Apply ``finish`` to the rows, row ends, terms and counts of each shard of the document-term matrix.
 
-    ``rows`` describes the documents of a shard; ``ends`` tells where the cells of each end; ``terms`` and ``counts``
-    are the cells' columns and values (binary, 64-bit little-endian integers each). A word has one column in all shards.
+    One Python worker does both, as a second one would double the memory of a task.
     """
     shards = term_shards(documents, f"{checkpoint_dir(documents.sparkSession)}/terms-{run_id()}")
 
@@ -153,32 +156,39 @@ def document_terms(documents: DataFrame) -> DataFrame:
         term = np.zeros(len(at), dtype="<i8")
         term[at] = numbers
         ends, columns, counts = _expand(left["matrix"][0])
-        cells = [x.astype("<i8").tobytes() for x in (ends, term[columns], counts)]
-        return pa.table([left["shard"], left["rows"], *(pa.array([x], pa.binary()) for x in cells)], names=["shard", "rows", "ends", "terms", "counts"])
+        return finish(left["rows"], ends.astype("<i8"), term[columns], counts.astype("<i8"))
 
     numbered = number_words(shards)
-    return shards.select("shard", "rows", "matrix").groupBy("shard").cogroup(numbered.groupBy("shard")).applyInArrow(
-        join, f"shard long, rows {ROWS}, ends binary, terms binary, counts binary"
-    )
+    return shards.select("shard", "rows", "matrix").groupBy("shard").cogroup(numbered.groupBy("shard")).applyInArrow(join, ddl)
 
 
-def failed_filters(matrix: DataFrame) -> DataFrame:
+def document_terms(documents: DataFrame) -> DataFrame:
+    """The document-term matrix of ``documents`` (``doc_id``, ``part``, ``text``) in compressed-row shards.
+
+    ``rows`` describes the documents of a shard; ``ends`` tells where the cells of each end; ``terms`` and ``counts``
+    are the cells' columns and values (binary, 64-bit little-endian integers each). A word has one column in all shards.
+    """
+
+    def shard(rows, *cells: np.ndarray) -> pa.Table:
+        return pa.table([rows, *(pa.array([x.tobytes()], pa.binary()) for x in cells)], names=["rows", "ends", "terms", "counts"])
+
+    return _join_terms(documents, shard, f"rows {ROWS}, ends binary, terms binary, counts binary")
+
+
+def failed_filters(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``part``, ``digest`` (of the text) and ``failed``, a bit for each of the filters A to D.
 
-    A row's sum is its number of words (A), its number of cells that of its distinct words (B).
+    The sum of a row of the document-term matrix is its number of words (A), its number of cells that of its distinct words (B).
     """
 
-    def run(batches):
-        for batch in batches:
-            for rows, *cells in zip(*(batch.column(c) for c in ("rows", "ends", "counts"))):
-                ends, counts = (np.frombuffer(x.as_buffer(), dtype="<i8") for x in cells)
-                distinct = np.diff(ends, prepend=0)
-                words = np.diff(np.append(0, np.cumsum(counts))[ends], prepend=0)
-                doc_id, part, failed, digest = rows.values.flatten()
-                failed = failed.to_numpy() + (words < MIN_WORDS) + 2 * (100 * distinct < MIN_DISTINCT * words)
-                yield pa.record_batch([doc_id, part, digest, pa.array(failed.astype(np.int32))], names=["doc_id", "part", "digest", "failed"])
+    def flags(rows, ends: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> pa.Table:
+        distinct = np.diff(ends, prepend=0)
+        words = np.diff(np.append(0, np.cumsum(counts))[ends], prepend=0)
+        doc_id, part, failed, digest = rows.combine_chunks().values.flatten()
+        failed = failed.to_numpy() + (words < MIN_WORDS) + 2 * (100 * distinct < MIN_DISTINCT * words)
+        return pa.table([doc_id, part, digest, pa.array(failed.astype(np.int32))], names=["doc_id", "part", "digest", "failed"])
 
-    return matrix.select("rows", "ends", "counts").mapInArrow(run, "doc_id long, part string, digest binary, failed int")
+    return _join_terms(documents, flags, "doc_id long, part string, digest binary, failed int")
 
 
 def count_failures(flags: DataFrame, labels: DataFrame) -> DataFrame:
@@ -228,7 +238,7 @@ def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("part", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = count_failures(failed_filters(document_terms(rows)), labels)
+    counts = count_failures(failed_filters(rows), labels)
     effects = spark.createDataFrame(
         _effects(), "failed int, filter_order string, step int, kept long, removed long, redundant long, unique_fails long, shapley long"
     )
