@@ -1,28 +1,36 @@
-"""Publishing DataFrames as named catalog tables in layers (``staging``, ``dwh``, ...).
-
-A set of tables is published together or not at all. Every check runs before
-the first write. All tables are then written to a new folder
-``<output root>/<layer>/<run>``, and only when the last one is complete do
-their names point to it. Until then, readers see the earlier tables. Earlier
-folders stay until someone removes them, so running readers are not disturbed.
-
-The tables are external, so they survive the session; a later session finds
-the newest complete folder by its ``published`` file. With
-``mode="errorifexists"`` (the default) nothing is written if any target table
-already exists.
+"""Publishing DataFrames as named tables in layers (``staging``, ``dwh``, ...), all of a set or none.
+
+Every check runs before the first write. All tables of a set are then written to a new
+folder ``<output root>/<layer>/<version>``. A layer's *manifest*, a small file that names
+the folder of every table, is replaced in a single step when the last table is complete.
+Readers go by the manifest, so after a stop at any point they find all old tables or all
+new ones. Versions that no manifest names any more stay until :func:`remove_old_versions`,
+so running readers are not disturbed.
+
+Tables also have names in the session's catalog, for SQL. These can't be changed together,
+so they are dropped before the manifest is replaced and set after it: a stop in between
+leaves names missing, never old and new ones side by side. The next publication of the
+layer sets them.
+
+With ``mode="errorifexists"`` (the default) nothing is written if any target table exists.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.session import output_root, run_id
+from flowlake.sources import files
 
 MODES = ("errorifexists", "overwrite")
-COMPLETE = "published"
+MANIFESTS = "_manifests"
+#: Folders of versions that this process wrote.
+_OWN_VERSIONS: set[str] = set()
 
 
 class TableExistsError(RuntimeError):
@@ -33,22 +41,29 @@ class ValidationError(RuntimeError):
     pass
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The file system that holds ``path``, and a function that turns texts into its paths."""
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
+def _manifest(spark: SparkSession, layer: str) -> tuple[int, dict[str, str]]:
+    """Number of the layer's newest manifest (0 if none), and the version that holds each table."""
+    folder = f"{output_root(spark)}/{MANIFESTS}/{layer}"
+    newest = max((int(f.rsplit("/", 1)[-1]) for f in files.list_files(spark, folder) if f.rsplit("/", 1)[-1].isdigit()), default=0)
+    return newest, json.loads(files.read_text(spark, f"{folder}/{newest:012d}")) if newest else {}
+
+
+def _replace_manifest(spark: SparkSession, layer: str, tables: Mapping[str, str], mode: str) -> None:
+    """Name the folders of ``tables`` in a new manifest; tables that others published stay in it."""
+    while True:
+        newest, current = _manifest(spark, layer)
+        taken = [name for name in tables if name in current]
+        if taken and mode == "errorifexists":
+            raise TableExistsError(f"tables were written to {layer} meanwhile: {', '.join(taken)}")
+        content = json.dumps({**current, **tables}, indent=1, sort_keys=True)
+        if files.create_text(spark, f"{output_root(spark)}/{MANIFESTS}/{layer}/{newest + 1:012d}", content):
+            return
 
 
 def stored_path(spark: SparkSession, layer: str, name: str) -> str | None:
-    """Folder of the table's newest complete version, or None."""
-    root = f"{output_root(spark)}/{layer}"
-    fs, to_path = _file_system(spark, root)
-    if not fs.exists(to_path(root)):
-        return None
-    for run in sorted((f.getPath().getName() for f in fs.listStatus(to_path(root))), reverse=True):
-        if fs.exists(to_path(f"{root}/{run}/{COMPLETE}")) and fs.exists(to_path(f"{root}/{run}/{name}")):
-            return f"{root}/{run}/{name}"
-    return None
+    """Folder of the table's current version, or None."""
+    version = _manifest(spark, layer)[1].get(name)
+    return version and f"{output_root(spark)}/{layer}/{version}/{name}"
 
 
 def ensure_layer(spark: SparkSession, layer: str) -> None:
@@ -59,6 +74,20 @@ def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{layer}.{name}") or stored_path(spark, layer, name) is not None
 
 
+def _draft(layer: str, name: str, version: str) -> str:
+    """Name in the catalog of one version of a table, until it gets the table's own."""
+    return f"`{layer}`.`{name}_{version[-12:]}`"
+
+
+def _set_names(spark: SparkSession, layer: str, tables: Mapping[str, str]) -> None:
+    """Let the catalog names of the ``tables`` point to the given versions, where this catalog knows them."""
+    for name, version in tables.items():
+        draft = _draft(layer, name, version)
+        if spark.catalog.tableExists(draft.replace("`", "")):
+            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+            spark.sql(f"ALTER TABLE {draft} RENAME TO `{layer}`.`{name}`")
+
+
 def publish(
     spark: SparkSession,
     layer: str,
@@ -92,40 +121,83 @@ def publish(
         if problem:
             raise ValidationError(f"{label}: {problem}")
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = f"{time.time_ns():020d}-{run_id()}"
-    folder = f"{output_root(spark)}/{layer}/{run}"
-    fs, to_path = _file_system(spark, folder)
-    drafts = {name: f"`{layer}`.`{name}_{run[-12:]}`" for name in frames}
+    version = f"{time.time_ns():020d}-{run_id()}"
+    folder = f"{output_root(spark)}/{layer}/{version}"
+    tables = dict.fromkeys(frames, version)
+    _set_names(spark, layer, _manifest(spark, layer)[1])  # in case an earlier run stopped before it did
+    _OWN_VERSIONS.add(folder)
     try:
         for name, df in frames.items():
             cols = list((buckets or {}).get(name, ()))
             writer = (df.repartition(n, *cols) if cols else df).write.option("path", f"{folder}/{name}").format("parquet")
             if cols:
                 writer = writer.bucketBy(n, *cols).sortBy(*cols)
-            writer.saveAsTable(drafts[name])
-        fs.create(to_path(f"{folder}/{COMPLETE}")).close()
+            writer.saveAsTable(_draft(layer, name, version))
+        for name in frames:
+            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        _replace_manifest(spark, layer, tables, mode)
     except Exception:
-        for draft in drafts.values():
-            spark.sql(f"DROP TABLE IF EXISTS {draft}")
-        fs.delete(to_path(folder), True)  # made by this call
+        for name in frames:
+            spark.sql(f"DROP TABLE IF EXISTS {_draft(layer, name, version)}")
+        files.remove_own_folder(spark, folder)
+        _OWN_VERSIONS.discard(folder)
         raise
-    for name, draft in drafts.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO `{layer}`.`{name}`")
+    _set_names(spark, layer, tables)
     return {name: f"{layer}.{name}" for name in frames}
 
 
+def _is_at(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether the catalog has ``table`` with its files in ``path``."""
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        return False
+    found = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location"]
+    return bool(found) and found[0].rstrip("/").endswith("/".join(path.split("/")[-3:]))
+
+
 def read_published(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """A published table, from the catalog or, for a new session, from its folder."""
-    qualified = f"{layer}.{name}"
-    if spark.catalog.tableExists(qualified):
-        return spark.table(qualified)
+    """A published table's current version; with its buckets where the session's catalog knows them."""
     path = stored_path(spark, layer, name)
     if path is None:
-        raise LookupError(f"no published table {qualified}")
+        if spark.catalog.tableExists(f"{layer}.{name}"):
+            return spark.table(f"{layer}.{name}")
+        raise LookupError(f"no published table {layer}.{name}")
+    for table in (f"`{layer}`.`{name}`", _draft(layer, name, path.split("/")[-2])):
+        if _is_at(spark, table, path):
+            return spark.table(table)
     return spark.read.parquet(path)
 
 
+def remove_old_versions(spark: SparkSession, layers: Sequence[str], older_than_seconds: float) -> DataFrame:
+    """Remove versions of the layers' tables that are no longer current and older than the given age.
+
+    Returns one row for every version: ``layer, version, published_at, tables`` (the current ones in it) and ``state``,
+    which is ``current``, ``young``, ``removed``, or ``foreign`` for an old version that another run wrote: such
+    folders are only listed, for whoever owns the storage to remove. Choose an age beyond the longest running reader.
+    """
+    rows, now = [], time.time()
+    for layer in layers:
+        current: dict[str, list[str]] = {}
+        for name, version in _manifest(spark, layer)[1].items():
+            current.setdefault(version, []).append(name)
+        root = f"{output_root(spark)}/{layer}"
+        for folder in files.list_dirs(spark, root) if files.exists(spark, root) else []:
+            version = folder.rstrip("/").rsplit("/", 1)[-1]
+            published = int(version.split("-")[0]) / 1e9
+            if version in current:
+                state = "current"
+            elif now - published < older_than_seconds:
+                state = "young"
+            elif f"{root}/{version}" in _OWN_VERSIONS:
+                files.remove_own_folder(spark, f"{root}/{version}")
+                _OWN_VERSIONS.discard(f"{root}/{version}")
+                state = "removed"
+            else:
+                state = "foreign"
+            rows.append((layer, version, published, sorted(current.get(version, [])), state))
+    ddl = "layer string, version string, published_at double, tables array<string>, state string"
+    return spark.createDataFrame(rows, ddl).withColumn("published_at", F.timestamp_micros((F.col("published_at") * 1_000_000).cast("long")))
+
+
 def clone_table(
     spark: SparkSession, source: str, layer: str, name: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:

@@ -6,8 +6,11 @@ folder this run created); file contents are always written by Spark tasks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from flowlake.session import run_id
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,6 +45,38 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small UTF-8 file in one step; False, and nothing changes, if ``path`` exists.
+
+    The text is written beside the path and then renamed, so nobody ever reads a part of it.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{run_id()}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(draft, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise
+    return True
+
+
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move one file onto ``dst``, replacing a file already there in one rename (never a folder)."""
     jvm = spark.sparkContext._jvm
