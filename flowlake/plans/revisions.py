@@ -1,6 +1,7 @@
 """Taking in revised sheets: a later file of the same folder, measure and year replaces the earlier one.
 
-The staging tables are published with a ``sheets`` table, which lists every
+A merge adds the facts of new sheets to a store and hides those they replace. The refresh of a
+warehouse builds staging tables for it, which are published with a ``sheets`` table, which lists every
 sheet's size and checksum and whether it was loaded. A merge that finds its own
 sheets there writes nothing.
 """
@@ -11,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.operators import dimension, inventory
-from flowlake.plans import report, staging, warehouse
-from flowlake.session import materialize
+from flowlake.plans import fact_store, report, staging, warehouse
+from flowlake.session import materialize, output_root
 from flowlake.sources import catalog
 
-SHEETS = "sheets"
+SHEETS, REVISED = "sheets", "revised"
 
 
 def sheet_versions(grid: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``source, n_records, checksum, loaded`` of every sheet; the checksum does not depend on the order of records."""
-    content = F.sum(F.xxhash64("row_no", "cells").cast("decimal(38,0)")).alias("checksum")
-    versions = grid.groupBy("source").agg(F.count(F.lit(1)).alias("n_records"), content)
+    """``source, n_records, checksum, loaded`` of every sheet."""
+    versions = fact_store.sheet_versions(grid)
     return versions.join(chosen.select("source", F.lit(True).alias("loaded")), "source", "left").fillna(False, ["loaded"])
 
 
@@ -51,10 +51,22 @@ def upsert_revised_matrices(
     grid: DataFrame,
     files_listing: DataFrame,
     mode: str = "overwrite",
-    layer: str = staging.STAGING,
+    layer: str = REVISED,
 ) -> DataFrame:
-    """Staging facts from the latest arrival of each (folder, measure, year); other files contribute no rows."""
-    return load_chosen(spark, grid, inventory.latest_files(files_listing, grid), mode, layer)
+    """Facts from the latest arrival of each (folder, measure, year); other files contribute no rows.
+
+    Only sheets that are new or changed since the last call are stored; the facts of sheets they replace are hidden,
+    and all others stay as they are. ``layer`` holds the area dimension, which has the labels of all sheets.
+    """
+    if mode == "errorifexists" and catalog.table_exists(spark, layer, "country"):
+        raise catalog.TableExistsError(f"facts already exist in {layer}; request overwrite to merge into them")
+    store = fact_store.FactStore(spark, f"{output_root(spark)}/facts/{layer}", layer)
+    versions = materialize(sheet_versions(grid, inventory.latest_files(files_listing, grid)))
+    news = versions.join(store.newest_sheets(), ["source", "n_records", "checksum"], "left_anti").select("source")
+    if not news.isEmpty():
+        store.add(grid.join(news, "source", "left_semi"))
+    store.publish(versions)
+    return store.facts()
 
 
 def refresh_warehouse(

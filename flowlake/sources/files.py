@@ -55,26 +55,35 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a file or folder that this run made, in one step; False, and nothing changes, if ``dst`` exists."""
+    jvm = spark.sparkContext._jvm
+    (fs, s), (_, d) = _fs(spark, src), _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    try:
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(s, d, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError:
+        if fs.exists(d):
+            return False
+        raise
+    return True
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small UTF-8 file in one step; False, and nothing changes, if ``path`` exists.
 
     The text is written beside the path and then renamed, so nobody ever reads a part of it.
     """
-    jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
-    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{run_id()}")
-    out = fs.create(draft, False)
+    draft = f"{path}.{run_id()}"
+    fs, hpath = _fs(spark, draft)
+    out = fs.create(hpath, False)
     out.write(bytearray(text.encode()))
     out.close()
-    try:
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-        context.rename(draft, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
-    except Py4JJavaError:
-        fs.delete(draft, False)
-        if fs.exists(target):
-            return False
-        raise
-    return True
+    if move_new(spark, draft, path):
+        return True
+    fs.delete(hpath, False)
+    return False
 
 
 def move_file(spark: SparkSession, src: str, dst: str) -> None:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from flowlake import jobs
-from flowlake.plans import incremental, landing, report, revisions, staging
+from flowlake.plans import fact_store, incremental, landing, report, revisions, staging
 from flowlake.sources import catalog, tables
 from flowlake.streaming import ingest as streams
 from tests.helpers import as_multiset, duck
@@ -23,15 +23,12 @@ def test_incremental_batches_and_restart_equal_one_shot(spark, sf0001, scratch_d
     state = os.path.join(scratch_dir, "state")
     # First run stops after one batch of two files.
     incremental.ingest_new_files(spark, grid, listing, state, batch_size=2, max_batches=1)
-    store = landing.LandingStore(spark, state)
-    assert store.next_batch() == 1
-    # A stop between landing and recording: the next batch is landed but not recorded.
-    pending = incremental.pending_files(listing, store).limit(2).collect()
-    store.land(grid.where(F.col("source").isin([r.path for r in pending])), store.next_batch())
+    store = fact_store.FactStore(spark, state, "arrivals")
+    assert len(store.batches()) == 1 and store.files().count() == 2
     # The resumed run finishes every file; nothing is loaded twice or missed.
     final = incremental.ingest_new_files(spark, grid, listing, state, batch_size=3)
     assert as_multiset(final.collect()) == _one_shot(spark, sf0001)
-    ledger = store.ledger()
+    ledger = store.files()
     assert ledger.count() == listing.count()
     rejected = {r.path for r in ledger.where(F.col("status") == "rejected").collect()}
     assert rejected == {r.path for r in listing.where(F.col("format") == "xls").collect()}
