@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlake.schemas import KEYS, MEASURE_TYPE, MEASURES, NET_TYPE, TOTAL_TYPE
-from flowlake.session import checkpoint_dir, run_id
+from flowlake.session import checkpoint_dir, materialize, run_id
 
 # Keys whose corridor product (migration rows x remittance rows) exceeds this are spread over several tasks.
 HOT_KEY_ROWS = 1_000_000
@@ -27,31 +27,54 @@ def _any_null_key() -> Column:
     return F.col(KEYS[0]).isNull() | F.col(KEYS[1]).isNull() | F.col(KEYS[2]).isNull()
 
 
-def hot_keys(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _crowded_cells(both: DataFrame, hot_key_rows: int, cells: int) -> DataFrame:
+    """Hash cells of keys that could hold a hot key: a cell has at least the rows of each of its keys."""
+    sums = both.groupBy(_cell(cells)).agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
+    return sums.where(_product() > hot_key_rows).select("cell")
+
+
+def _cell(cells: int) -> Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(cells)).alias("cell")
+
+
+def _product() -> Column:
+    return F.greatest("m", F.lit(1)).cast("double") * F.greatest("r", F.lit(1))
+
+
+def hot_keys(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, cells: int | None = None) -> DataFrame:
     """Keys with more than ``hot_key_rows`` corridor rows, and into how many parts each fact's rows are to be cut.
 
-    ``m_parts`` and ``r_parts`` come from the exact row counts, so that one part of each
-    fact gives about ``hot_key_rows`` rows; a fact without the key has no parts. The
-    result is written under the checkpoint folder: later plans know its size.
+    Rows are first counted in hash cells, which costs one pass and a shuffle of counts; only the keys of cells
+    that could hold a hot one are then counted exactly, so no hot key is missed. ``cells`` grows with the rows, from
+    a million to 64 million. ``m_parts`` and ``r_parts`` are such that one part of each fact gives about
+    ``hot_key_rows`` rows; a fact without the key has no parts. The result is written under the checkpoint folder:
+    later plans know its size.
     """
     spark = migration.sparkSession
-    counts = (
+    both = (
         migration.select(*KEYS, F.lit(1).alias("m"), F.lit(0).alias("r"))
         .unionByName(remittance.select(*KEYS, F.lit(0).alias("m"), F.lit(1).alias("r")))
         .where(~_any_null_key())
-        .groupBy(*KEYS)
-        .agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
     )
-    product = F.greatest("m", F.lit(1)).cast("double") * F.greatest("r", F.lit(1))
-    rows_in_part = max(1, int(hot_key_rows**0.5))
+    if cells is None:
+        cells = min(max(1 << 20, (migration.count() + remittance.count()) // 64), 1 << 26)
     path = f"{checkpoint_dir(spark)}/hot-keys-{run_id()}"
-    counts.where(product > hot_key_rows).select(
+    _crowded_cells(both, hot_key_rows, cells).write.parquet(f"{path}/cells")
+    crowded = spark.read.schema("cell long").parquet(f"{path}/cells")
+    parts = "date date, country_origin_id long, country_destination_id long, m_parts int, r_parts int"
+    if crowded.isEmpty():
+        return spark.createDataFrame([], parts)
+    counts = both.withColumn("cell", _cell(cells)).join(crowded, "cell", "left_semi").groupBy(*KEYS).agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
+    rows_in_part = max(1, int(hot_key_rows**0.5))
+    counts.where(_product() > hot_key_rows).select(
         *KEYS, *(F.ceil(F.col(side) / rows_in_part).cast("int").alias(f"{side}_parts") for side in ("m", "r"))
-    ).write.parquet(path)
-    return spark.read.parquet(path)
+    ).write.parquet(f"{path}/keys")
+    return spark.read.parquet(f"{path}/keys")
 
 
-def corridor(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def corridor(
+    migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, cells: int | None = None
+) -> DataFrame:
     """Full outer join of the facts on the three keys; a NULL key part never matches.
 
     Keys are coalesced from whichever side has them; repeated keys multiply,
@@ -65,7 +88,7 @@ def corridor(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HO
     """
     m = migration.select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
     r = remittance.select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
-    hot = hot_keys(m, r, hot_key_rows)
+    hot = hot_keys(m, r, hot_key_rows, cells)
     some_hot = not hot.isEmpty()
 
     def modest(fact: DataFrame) -> DataFrame:
@@ -80,8 +103,9 @@ def corridor(migration: DataFrame, remittance: DataFrame, hot_key_rows: int = HO
         both = F.expr("m_parts > 0 AND r_parts > 0")
 
         def cut(rows: DataFrame, side: str, other: str) -> DataFrame:
-            # A row takes its own part first, and is then copied once for each part of the other fact.
-            placed = rows.where(both).withColumn(f"{side}_part", F.monotonically_increasing_id() % F.col(f"{side}_parts"))
+            # A row takes its own part first, and is then copied once for each part of the other fact. The numbers
+            # depend on the order of rows, so they are stored: a repeated task must not deal the rows anew.
+            placed = materialize(rows.where(both).withColumn(f"{side}_part", F.monotonically_increasing_id() % F.col(f"{side}_parts")))
             copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
             return placed.withColumn(f"{other}_part", copies).drop("m_parts", "r_parts")
 

@@ -1,9 +1,9 @@
-"""A durable landing store for sheet records that arrive over time, published as staging tables.
+"""A durable landing store for streamed sheet records, published as staging tables.
 
-Layout under ``state_dir`` (all Parquet):
+The records of a sheet arrive in any order and over several batches. Layout under
+``state_dir`` (all Parquet):
 
 * ``landed/batch=<n>/``  records exactly as they arrived in batch ``n``;
-* ``ledger/batch=<n>/``  one row per delivered file handled in batch ``n`` (status, reason);
 * ``published/``  the last batch in the staging tables, and the folder of those tables.
 
 Landing a batch writes that batch and reads nothing else, so its cost does not
@@ -39,9 +39,6 @@ class LandingStore:
         df = self._read("landed")
         return self.spark.createDataFrame([], GRID) if df is None else df.select(GRID.names)
 
-    def ledger(self) -> DataFrame | None:
-        return self._read("ledger")
-
     def last_batch(self, name: str) -> int:
         """Highest batch number stored under ``name``, or -1; read from folder names only."""
         if not files.exists(self.spark, self.path(name)):
@@ -49,21 +46,10 @@ class LandingStore:
         folders = (d.rstrip("/").rsplit("/", 1)[-1] for d in files.list_dirs(self.spark, self.path(name)))
         return max((int(f.removeprefix("batch=")) for f in folders if f.startswith("batch=")), default=-1)
 
-    def next_batch(self) -> int:
-        """One past the last recorded batch: a batch landed but never recorded is redone under its own number."""
-        return self.last_batch("ledger") + 1
-
-    def _write_batch(self, df: DataFrame, name: str, batch: int) -> None:
-        writer = df.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch").parquet(self.path(name))
-
     def land(self, records: DataFrame, batch: int) -> None:
         """Store one batch of records (replaces that batch if it was landed before)."""
-        self._write_batch(records.select(GRID.names), "landed", batch)
-
-    def record(self, entries: DataFrame, batch: int) -> None:
-        """Commit the ledger entries (``path, status, reason``) of a batch; this is the batch's commit point."""
-        self._write_batch(entries.select("path", "status", "reason"), "ledger", batch)
+        writer = records.select(*GRID.names, F.lit(batch).alias("batch")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path("landed"))
 
     def publish(self, layer: str) -> DataFrame:
         """Bring the staging tables of ``layer`` up to date with the landed records; returns their facts.

@@ -239,13 +239,13 @@ def test_late_arrivals_and_inventory(spark):
     assert len(issues) == 5
 
 
-@pytest.mark.parametrize("hot_key_rows", [0, 1, 4])
-def test_hot_keys_are_cut_into_parts_and_give_the_same_corridor(spark, odd, hot_key_rows):
+@pytest.mark.parametrize("hot_key_rows, cells", [(0, None), (1, 3), (4, None)])
+def test_hot_keys_are_cut_into_parts_and_give_the_same_corridor(spark, odd, hot_key_rows, cells):
     from flowlake.sources import tables
 
     m, r = tables.staged_facts(spark, odd)
     plain = corridor.corridor(m, r, hot_key_rows=10**12)
-    cut = corridor.corridor(m, r, hot_key_rows=hot_key_rows)
+    cut = corridor.corridor(m, r, hot_key_rows=hot_key_rows, cells=cells)
     assert "m_part" in cut._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, cut.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
@@ -255,6 +255,8 @@ def test_hot_keys_are_found_by_exact_counts(spark):
     m = spark.createDataFrame([("a", 1, 2)] * 5 + [("a", 3, 4)] * 30 + [("a", None, 2)] * 40, ddl)
     r = spark.createDataFrame([("a", 1, 2)] * 6 + [("a", 5, 6)] * 3, ddl)
     hot = corridor.hot_keys(m, r, hot_key_rows=25).collect()
+    # However many keys share a hash cell, the same ones are found.
+    assert {tuple(x) for x in corridor.hot_keys(m, r, hot_key_rows=25, cells=1).collect()} == {tuple(x) for x in hot}
     assert sorted(map(tuple, hot)) == [("a", 1, 2, 1, 2), ("a", 3, 4, 6, 0)]
 
 
