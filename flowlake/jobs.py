@@ -18,7 +18,7 @@ from flowlake.operators import checks
 from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
-from flowlake.operators import graph
+from flowlake.operators import estimates, graph
 from flowlake.operators import inventory, labels, partners, profiles, totals, trends
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
@@ -413,3 +413,21 @@ def hub_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure, year and origin: outbound total and the share sent to the hub members."""
     m, r = tables.staged_facts(spark, folder)
     return trends.hub_share(m, r, tables.country_ref(spark, folder))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def complete_remittance_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly remittances of every corridor, with gaps between reported years filled."""
+    return estimates.complete_remittance_series(tables.remittance_staged(spark, folder))
+
+
+def expected_remittances(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts spread over the places where an area's emigrants live, beside the reported corridors."""
+    return estimates.expected_remittances(*tables.staged_facts(spark, folder))
+
+
+def ranking_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders and receivers ranked by their corridor totals and by the facts themselves."""
+    return estimates.ranking_inflation(*tables.staged_facts(spark, folder))
