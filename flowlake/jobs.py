@@ -18,11 +18,11 @@ from flowlake.operators import checks
 from flowlake.operators import corridor as corr
 from flowlake.operators import dimension as dim_ops
 from flowlake.operators import facts as fact_ops
-from flowlake.operators import estimates, graph
+from flowlake.operators import estimates, graph, history
 from flowlake.operators import inventory, labels, partners, profiles, totals, trends
 from flowlake.operators import matrix as matrix_ops
 from flowlake.operators import rankings as rk
-from flowlake.plans import incremental
+from flowlake.plans import extension, incremental
 from flowlake.plans import report as report_plan
 from flowlake.plans import revisions
 from flowlake.plans import staging as staging_plan
@@ -30,6 +30,7 @@ from flowlake.plans import warehouse as warehouse_plan
 from flowlake.session import output_root
 from flowlake.sources import catalog, grid_csv, jdbc, staging_csv, tables
 from flowlake.streaming import ingest as streams
+from flowlake.streaming import live
 
 REPLACE = "overwrite"
 
@@ -431,3 +432,41 @@ def expected_remittances(spark: SparkSession, folder: str) -> DataFrame:
 def ranking_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Senders and receivers ranked by their corridor totals and by the facts themselves."""
     return estimates.ranking_inflation(*tables.staged_facts(spark, folder))
+
+
+# ---------------------------------------------------------------- a warehouse over time
+
+
+def extend_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplied dimension and facts with the delivered sheets added; existing ids stay."""
+    return extension.extend_warehouse(
+        spark, tables.matrix_rows(spark, folder), tables.country_ref(spark, folder), *tables.staged_facts(spark, folder), mode=REPLACE
+    )
+
+
+def sheet_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "sheet_arrivals")
+
+
+def figure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered figure with the time in which it was current; also the table ``history.figures``."""
+    every = inventory.with_delivery(tables.matrix_rows(spark, folder), tables.revision_rows(spark, folder))
+    catalog.publish(spark, "history", {"figures": history.figure_history(every, sheet_arrivals(spark, folder))}, mode=REPLACE)
+    return catalog.read_published(spark, "history", "figures")
+
+
+def live_area_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly area totals from both deliveries as streams; sheets that still wait go to ``live.incomplete``."""
+    base = state_dir(spark, "live_area_totals", folder)
+    paths = [_stream_path(folder, name) for name in ("matrix_rows", "revision_rows")]
+    totals = live.stream_area_totals(spark, *paths, sheet_arrivals(spark, folder), f"{base}/store", f"{base}/checkpoint")
+    catalog.publish(spark, "live", {"incomplete": totals.incomplete()}, mode=REPLACE)
+    return totals.totals()
+
+
+def remove_old_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging and warehouse tables of their own twice, then remove the versions that the second load replaced."""
+    layers = {"staging_layer": "aging_staging", "warehouse_layer": "aging_dwh", "report_layer": "aging_reports"}
+    for _ in range(2):
+        report_plan.end_to_end_report(spark, tables.matrix_rows(spark, folder), mode=REPLACE, **layers)
+    return catalog.remove_old_versions(spark, list(layers.values()), older_than_seconds=0)
