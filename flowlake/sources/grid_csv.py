@@ -8,14 +8,19 @@ into sheet records, keeping record order.
 
 from __future__ import annotations
 
+import csv
 import urllib.parse
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import paths
-from flowlake.session import checkpoint_dir, run_id
+from flowlake.session import checkpoint_dir, materialize, run_id
 from flowlake.sources import files
 
 CRLF = "\r\n"
@@ -81,51 +86,83 @@ def _strip_scheme(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
 
+LINES = "line string, block long, at long, inside int, quotes int, ends0 int, ends1 int, before0 long, before1 long"
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each block of a file, and count its quotes and records up to each line.
+
+    Whether a line ends a record depends on whether the block begins inside a quoted cell. Only earlier blocks tell,
+    so records are counted for both cases (``0``: outside, ``1``: inside). Blank lines between records are none.
+    """
+    block, at, inside, ended = None, 0, 0, [0, 0]
+    for batch in batches:
+        place = pc.binary_join_element_wise(batch.column("file"), batch.column("block").cast(pa.string()), "\n").to_pylist()
+        quotes = pc.count_substring(batch.column("line"), '"').to_numpy()
+        blank = pc.equal(pc.binary_length(pc.utf8_rtrim(batch.column("line"), "\r")), 0).to_numpy(zero_copy_only=False)
+        cuts = [0, *(k for k in range(1, len(place)) if place[k] != place[k - 1]), len(place)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if start == stop:
+                continue
+            if place[start] != block:
+                block, at, inside, ended = place[start], 0, 0, [0, 0]
+            own = quotes[start:stop]
+            after = (inside + np.cumsum(own)) % 2
+            opened = (after - own) % 2
+            ends = [((after + case) % 2 == 0) & ~(blank[start:stop] & ((opened + case) % 2 == 0)) for case in (0, 1)]
+            before = [ended[case] + np.cumsum(ends[case]) - ends[case] for case in (0, 1)]
+            numbers = [np.arange(at, at + stop - start), opened, own, *ends, *before]
+            types = [pa.int64(), *[pa.int32()] * 4, pa.int64(), pa.int64()]
+            part = batch.slice(start, stop - start)
+            columns = [part.column("file"), part.column("line"), part.column("block"), *(pa.array(n.astype(np.int64)).cast(t) for n, t in zip(numbers, types))]
+            yield pa.record_batch(columns, names=["file", *(field.split()[0] for field in LINES.split(", "))])
+            at, inside, ended = at + stop - start, int(after[-1]), [int(before[case][-1] + ends[case][-1]) for case in (0, 1)]
+
+
+def _split_records(batches: Iterator[pa.RecordBatch], max_cols: int) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        cells = []
+        for file, record in zip(batch.column("file").to_pylist(), batch.column("record").to_pylist()):
+            cells.append(next(csv.reader([record.removesuffix("\r")])))
+            if len(cells[-1]) > max_cols:
+                raise ValueError(f"record wider than {max_cols} cells in {file}")
+        columns = [batch.column("file"), batch.column("row_no"), pa.array(cells, pa.list_(pa.string()))]
+        yield pa.record_batch(columns, names=["file", "row_no", "cells"])
+
+
 def scan_matrix_csv(spark: SparkSession, folder: str, max_cols: int = 1024) -> DataFrame:
     """Read every ``*.csv`` under ``folder`` into ``source, row_no, cells``.
 
-    ``source`` is the file's path relative to ``folder`` without ``.csv``. Each
-    file is read whole by one task (``multiLine``), so record order is the
-    order of ``monotonically_increasing_id`` within the file. Records may have
-    any width up to ``max_cols`` (shorter ones are padded with NULL by the
-    reader, which is why the mode is permissive); a wider record fills the
-    spare column and fails the job. A quoted empty
-    field stays ``""``; missing trailing fields are padding, not cells.
+    ``source`` is the file's path relative to ``folder`` without ``.csv``. Records have the width they have in the
+    file; one wider than ``max_cols`` fails the job. A quoted empty field is ``""``.
+
+    A large file is read by many tasks, although quoted cells may hold line ends: each block counts its quotes, and the
+    sum over the blocks before it tells whether it begins inside a cell. Only records that span several lines are
+    brought together. Lines end with LF or CR LF.
     """
-    schema = ", ".join(f"c{i} string" for i in range(max_cols + 1))
-    raw = (
-        spark.read.schema(schema)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "\u0001")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(folder)
+    metadata = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder)
+    lines = materialize(text.select(*metadata, F.col("value").alias("line")).mapInArrow(_read_lines, f"file string, {LINES}"))
+    blocks = lines.groupBy("file", "block").agg(*(F.sum(c).alias(c) for c in ("quotes", "ends0", "ends1")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = blocks.withColumn("case", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    ended = F.coalesce(F.sum(F.when(F.col("case") == 0, F.col("ends0")).otherwise(F.col("ends1"))).over(earlier), F.lit(0))
+    placed = lines.join(opened.select("file", "block", "case", ended.alias("first")), ["file", "block"])
+
+    def of_case(name: str) -> F.Column:
+        return F.when(F.col("case") == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+
+    numbered = placed.select(
+        "file", "block", "at", "line", (F.col("first") + of_case("before")).cast("int").alias("row_no"),
+        (of_case("ends") == 1).alias("ends"), ((F.col("inside") + F.col("case")) % 2 == 1).alias("goes_on"),
     )
-    base = _strip_scheme(F.lit(files.qualified(spark, folder).rstrip("/") + "/"))
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.substring_index(_strip_scheme(file_path), "/", -1)
-    relative = F.when(
-        F.startswith(_strip_scheme(file_path), base), F.substr(_strip_scheme(file_path), F.length(base) + 1)
-    ).otherwise(relative)
-    values = F.array(*[F.col(f"c{i}") for i in range(max_cols)])
-    present_from_end = F.array_position(F.reverse(F.transform(values, lambda x: x.isNotNull())), F.lit(True))
-    width = F.when(present_from_end > 0, F.size(values) - present_from_end + 1).otherwise(F.lit(0))
-    cells = F.transform(F.slice(values, 1, width), lambda x: F.coalesce(x, F.lit("")))
-    checked = F.when(
-        F.col(f"c{max_cols}").isNotNull(),
-        F.raise_error(F.concat(F.lit(f"record wider than {max_cols} cells in "), F.col("_file"))),
-    ).otherwise(cells)
-    records = raw.select(
-        F.regexp_replace(relative, r"\.csv\z", "").alias("_file"),
-        F.monotonically_increasing_id().alias("_seq"),
-        *[F.col(f"c{i}") for i in range(max_cols + 1)],
-    ).select("_file", "_seq", checked.alias("cells"))
-    firsts = records.groupBy("_file").agg(F.min("_seq").alias("_first"))
-    return records.join(firsts, "_file").select(
-        F.col("_file").alias("source"), (F.col("_seq") - F.col("_first")).cast("int").alias("row_no"), "cells"
+    whole = numbered.where("ends AND NOT goes_on").select("file", "row_no", F.col("line").alias("record"))
+    pieces = numbered.where("goes_on OR (NOT ends AND length(rtrim('\r', line)) > 0)").groupBy("file", "row_no").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "at", "line"))), lambda p: p["line"]), "\n").alias("record")
     )
+    records = whole.unionByName(pieces).mapInArrow(lambda batches: _split_records(batches, max_cols), "file string, row_no int, cells array<string>")
+    base = _strip_scheme(F.lit(files.qualified(spark, folder).rstrip("/") + "/"))
+    path = _strip_scheme(F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B"))))
+    relative = F.when(F.startswith(path, base), F.substr(path, F.length(base) + 1)).otherwise(F.substring_index(path, "/", -1))
+    return records.select(F.regexp_replace(relative, r"\.csv\z", "").alias("source"), "row_no", "cells")

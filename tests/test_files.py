@@ -4,15 +4,31 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zipfile
 
 import pytest
 
+from flowlake.session import session_conf
 from flowlake.sources import catalog, deliveries, grid_csv, staging_csv, workbooks
 from tests.helpers import as_multiset
 from tests.sheets import GRID_DDL
 
 
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up cells with line ends, quotes and commas, so that blocks begin anywhere in a quoted cell.
+    rng = random.Random(2)
+    rows = [["".join(rng.choices(['a', '"', ",", "\n", "\r\n", "é", " "], k=rng.randint(0, 12))) for _ in range(rng.randint(1, 4))] for _ in range(400)]
+    quoted = ["\n" * (k % 50 == 7) + ",".join('"' + c.replace('"', '""') + '"' for c in row) for k, row in enumerate(rows)]
+    for name, end in (("a b+c", "\r\n"), ("d", "\n")):
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(end.join(quoted) + end * (name == "d"))
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "1000"), session_conf(spark, "spark.sql.files.openCostInBytes", "0"):
+        got = grid_csv.scan_matrix_csv(spark, scratch_dir, max_cols=4).collect()
+        assert spark.read.text(f"{scratch_dir}/d.csv").rdd.getNumPartitions() > 5
+    assert sorted(map(tuple, got)) == sorted((name, i, row) for name in ("a b+c", "d") for i, row in enumerate(rows))
+
+
 def test_grid_csv_round_trip_with_awkward_cells(spark, scratch_dir):
     rows = [
         ("a/b/bilateral_remittance_matrix_2014.xlsx", 0, ["Title, with comma", "", ""]),
