@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import tracemalloc
 import zipfile
 
 import pytest
@@ -146,6 +147,29 @@ def test_workbook_first_sheet_sparse_shared_and_inline(spark, scratch_dir):
     assert "legacy binary workbook" in rejected.reason
 
 
+def test_memory_does_not_grow_with_a_workbooks_sheet():
+    def peak(n: int) -> int:
+        data = _workbook("".join(f'<row r="{i}"><c r="A{i}" t="s"><v>0</v></c><c r="C{i}"><v>{i}</v></c></row>' for i in range(1, n + 1)), ["x"], False)
+        tracemalloc.start()
+        assert sum(row == ["x", "", str(i)] for i, row in enumerate(workbooks.read_first_sheet(data), 1)) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(10)  # what is loaded once
+    assert peak(100_000) < 2 * peak(10_000)  # a tree of the sheet would take ten times as much
+
+
+def test_a_workbook_with_a_faulty_text_gives_no_rows(spark, scratch_dir, monkeypatch):
+    # Made-up workbook: its last row names a shared text that does not exist.
+    rows = "".join(f'<row r="{i}"><c r="A{i}" t="s"><v>{i // 9}</v></c></row>' for i in range(1, 10))
+    with open(f"{scratch_dir}/remittance2011.xlsx", "wb") as f:
+        f.write(_workbook(rows, ["x"], False))
+    monkeypatch.setattr(workbooks, "SLICE_CELLS", 3)
+    scan = workbooks.scan_workbooks(spark, scratch_dir)
+    assert scan.records.count() == 0 and scan.rejected.count() == 1
+
+
 def test_mixed_folder_of_csv_and_workbooks(spark, scratch_dir):
     csv_grid = spark.createDataFrame(
         [("d/bilateral_remittance_matrix_2010.csv", 0, ["t", ""]), ("d/bilateral_remittance_matrix_2010.csv", 1, ["", "A"])],
