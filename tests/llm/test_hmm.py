@@ -41,6 +41,34 @@ def test_likelihood_and_counts_equal_a_sum_over_all_paths():
         assert np.allclose(got, want)
 
 
+def test_cut_texts_are_learned_like_whole_ones():
+    rng = np.random.default_rng(3)
+    move = np.array([[0.9, 0.1], [0.2, 0.8]])
+    emit = np.array([[0.4, 0.3, 0.2, 0.1], [0.1, 0.1, 0.3, 0.5]])
+    model = hmm.Model(np.array([0.7, 0.3]), move, emit)
+    texts = [rng.integers(0, 4, n) for n in (3, 512, 513, 5000, 1)]
+    whole, cut = hmm.expected_counts(model, texts), hmm.expected_counts(model, *hmm.cut_segments(texts))
+    for got, want in zip(cut, whole):
+        assert np.allclose(got, want, rtol=1e-6)
+    assert cut[0].sum() == pytest.approx(len(texts)) and cut[1].sum() == pytest.approx(sum(map(len, texts)) - len(texts))
+
+
+def test_one_long_text_among_short_ones_takes_little_memory():
+    import tracemalloc
+
+    model = hmm.Model(np.ones(2) / 2, np.ones((2, 2)) / 2, np.ones((2, 4)) / 4)
+    texts = [np.zeros(20, dtype="<u2")] * 1500 + [np.zeros(200_000, dtype="<u2")]
+    tracemalloc.start()
+    scores = hmm.log_likelihood(model, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6 and np.allclose(scores, [log10(1 / 4) * len(t) for t in texts])
+
+
+def test_word_classes_grow_with_the_corpus():
+    assert [hmm.classes_for(v)[0] for v in (10, 10**6, 10**8, 10**10)] == [4096, 4096, 40_000, 400_000]
+
+
 def test_scores(spark):
     rng = random.Random(2)
     tongues = [[f"{a}{i}" for i in range(60)] for a in ("la", "de", "su")]
