@@ -39,6 +39,11 @@ CONTEXT = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 VALUE = re.compile(r"""[^\s"'<>]+""")
+# Values that people write in prose: links and addresses, and after a bare credential word also compounds.
+LINK = re.compile(r"(?:https?://|www\.)[^\s@]+|[\w.+-]+@[\w-]+(?:\.[\w-]+)+", re.IGNORECASE | re.ASCII)
+COMPOUND = re.compile(r"[A-Za-z]?[a-z]+(?:[-/][A-Za-z]?[a-z]+)+")
+GIVEN = re.compile(r"""(?:[:="']|\bis)\s*\Z""", re.IGNORECASE)
+PLAIN = re.compile(r"(?=.*[aeiouy])(?!.*[^aeiouy]{6})[a-z]{1,20}", re.IGNORECASE | re.ASCII)
 EDGES = ".,;:!?()[]{}\"'*_«»¿¡“”„…"
 
 #: Passwords and words that guessers try first, most common first.
@@ -119,6 +124,17 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def is_prose(text: str, start: int, value: str, hard: float, ranks: dict[str, int]) -> bool:
+    """Whether the ``value`` at ``start`` is a link, an address or a compound, without a part that is a secret itself.
+
+    ``secret decision-making-process`` is prose, while a compound that is given as a value (``password: a-b``) is judged
+    like any other.
+    """
+    if not LINK.fullmatch(value) and (not COMPOUND.fullmatch(value) or GIVEN.search(text, max(0, start - 10), start)):
+        return False
+    return all(PLAIN.fullmatch(p) or guess_cost(p, hard, ranks) < hard for p in re.split(r"[\W_]+", value))
+
+
 def rank_words(documents: DataFrame, most: int = MOST_WORDS) -> dict[str, int]:
     """Ranks of at most ``most`` frequent words of the texts, and of the common passwords.
 
@@ -173,7 +189,7 @@ def find_secrets(text: str, hard: float = HARD, ranks: dict[str, int] = RANK) ->
         value = text[start:end].rstrip(".,;:!?)]}")
         end = start + len(value)
         inside = reach[bisect_right(starts, start)] >= end
-        if len(value) >= 6 and not inside and guess_cost(value, hard, ranks) >= hard:
+        if len(value) >= 6 and not inside and guess_cost(value, hard, ranks) >= hard and not is_prose(text, start, value, hard, ranks):
             spans.append((start, 3, end))
             done = end
     return sorted(spans)
