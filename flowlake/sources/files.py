@@ -7,6 +7,7 @@ folder this run created); file contents are always written by Spark tasks.
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from flowlake.session import run_id
@@ -86,19 +87,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
-def move_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file onto ``dst``, replacing a file already there in one rename (never a folder)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs, s = _fs(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    if fs.exists(d) and fs.getFileStatus(d).isDirectory():
-        raise IsADirectoryError(f"{dst} is a folder; refusing to replace it with a file")
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
-    context.rename(s, d, options)
+def task_client(folder: str) -> tuple[fs.FileSystem, str]:
+    """A file-system client for Python tasks, which cannot call Hadoop's, and the path of ``folder`` in it.
+
+    ``folder`` is a qualified path. Local and mounted folders, HDFS (its native client must be installed on the
+    executors), S3, Google and Azure storage are known; any other scheme is an error.
+    """
+    scheme, _, rest = folder.rstrip("/").partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
+    authority, _, path = rest.removeprefix("//").partition("/")
+    client, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return client, f"{root.rstrip('/')}/{path}"
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:

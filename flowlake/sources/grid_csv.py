@@ -9,22 +9,22 @@ into sheet records, keeping record order.
 from __future__ import annotations
 
 import csv
-import urllib.parse
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import paths
-from flowlake.session import checkpoint_dir, materialize, run_id
+from flowlake.session import materialize, run_id
 from flowlake.sources import files
 
 CRLF = "\r\n"
-RENAMES_AT_ONCE = 32
 
 
 def quoted_line(cells) -> F.Column:
@@ -42,13 +42,45 @@ def grid_lines(grid: DataFrame) -> DataFrame:
     )
 
 
+def _write_sheets(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write the lines of each file, which arrive together and in order, under the file's own name."""
+    client, base = files.task_client(folder)
+    name, out, draft = None, None, None
+
+    def finish() -> pa.RecordBatch:
+        out.close()
+        client.move(draft, f"{base}/{name}")
+        return pa.record_batch([pa.array([name])], names=["file"])
+
+    try:
+        for batch in batches:
+            for file, lines in groupby(zip(*(batch.column(c).to_pylist() for c in ("file", "line"))), key=itemgetter(0)):
+                if file != name:
+                    if out:
+                        yield finish()
+                    parent, _, last = f"{base}/{file}".rpartition("/")
+                    client.create_dir(parent, recursive=True)
+                    name, draft = file, f"{parent}/.{last}.{run_id()}"
+                    out = client.open_output_stream(draft)
+                out.write("".join(line + CRLF for _, line in lines).encode())
+        if out:
+            yield finish()
+            draft = None
+    except Exception:
+        if draft and client.get_file_info(draft).type != fs.FileType.NotFound:
+            out.close()
+            client.delete_file(draft)
+        raise
+
+
 def export_grid_csv(spark: SparkSession, grid: DataFrame, out_dir: str) -> DataFrame:
     """Write one CSV file per sheet under ``out_dir``, replacing files of the same name.
 
-    Records are shuffled by file and sorted by row number, so each file is
-    written by one task in order; the part files are then renamed into place,
-    many at a time. Two sheets that differ only in their extension would share
-    a file, so they fail the export before anything is written.
+    Records are shuffled by file and sorted by row number. The task that holds
+    a sheet writes it beside its place and then moves it there, so nobody reads
+    half a sheet and a repeated task writes the same file again. Two sheets
+    that differ only in their extension would share a file, so they fail the
+    export before anything is written.
     Returns the written lines (``file, row_no, line``).
     """
     lines = grid_lines(grid)
@@ -56,29 +88,9 @@ def export_grid_csv(spark: SparkSession, grid: DataFrame, out_dir: str) -> DataF
     clash = sheets.groupBy("file").agg(F.min("source").alias("a"), F.max("source").alias("b")).where("a <> b").head()
     if clash:
         raise ValueError(f"{clash.a} and {clash.b} would both be written to {clash.file}")
-    scratch = f"{checkpoint_dir(spark).rstrip('/')}/grid-export-{run_id()}"
-    (
-        lines.repartition("file")
-        .sortWithinPartitions("file", "row_no")
-        .select("file", "line")
-        .write.partitionBy("file")
-        .option("lineSep", CRLF)
-        .text(scratch)
-    )
-
-    def put_in_place(part_dir: str) -> None:
-        relative = urllib.parse.unquote(part_dir.rstrip("/").rsplit("/", 1)[-1].removeprefix("file="))
-        parts = [p for p in files.list_files(spark, part_dir) if p.rsplit("/", 1)[-1].startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {relative}, found {len(parts)}")
-        files.move_file(spark, parts[0], f"{out_dir.rstrip('/')}/{relative}")
-
-    try:
-        folders = [d for d in files.list_dirs(spark, scratch) if "/file=" in d]
-        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-            list(pool.map(put_in_place, folders))
-    finally:
-        files.remove_own_folder(spark, scratch)
+    folder = files.qualified(spark, out_dir)
+    in_order = lines.repartition("file").sortWithinPartitions("file", "row_no").select("file", "line")
+    in_order.mapInArrow(lambda batches: _write_sheets(batches, folder), "file string").count()
     return lines
 
 

@@ -60,6 +60,21 @@ def test_sheets_that_would_share_a_file_fail_the_export(spark, scratch_dir):
     assert os.listdir(scratch_dir) == []
 
 
+def test_an_export_replaces_sheets_and_leaves_no_drafts(spark, scratch_dir):
+    # Made-up sheets; the last one cannot be written, as a folder has its name.
+    def sheets(width: int, *names: str):
+        return spark.createDataFrame([(f"d é/{n}.xlsx", i, ["x"] * width) for n in names for i in range(30)], GRID_DDL)
+
+    for width in (3, 2):
+        grid_csv.export_grid_csv(spark, sheets(width, *"abcdefgh"), f"{scratch_dir}/out")
+    got = {n: open(f"{scratch_dir}/out/d é/{n}", newline="").read() for n in os.listdir(f"{scratch_dir}/out/d é")}
+    assert got == {f"{n}.csv": '"x","x"\r\n' * 30 for n in "abcdefgh"}
+    os.makedirs(f"{scratch_dir}/out/d é/z.csv/inner")
+    with pytest.raises(Exception):
+        grid_csv.export_grid_csv(spark, sheets(1, "z"), f"{scratch_dir}/out")
+    assert len(os.listdir(f"{scratch_dir}/out/d é")) == 9
+
+
 def test_every_semicolon_file_starts_with_the_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "numbers")
     staging_csv.write_delimited(spark.range(100, numPartitions=3), path, header=["n"])
