@@ -76,34 +76,13 @@ def approx_value_quantiles(migration: DataFrame, remittance: DataFrame, accuracy
 def top_corridors_by_year(migration: DataFrame, remittance: DataFrame, k: int = 10) -> DataFrame:
     """The k largest distinct corridor values per measure and date, rounded to 2 places.
 
-    Each partition keeps its k best distinct triples per group before the
-    shuffle (see :mod:`flowlake.operators.topk`), so a year holding most of
+    Only rows that come near the k-th largest value of their group are
+    shuffled (see :mod:`flowlake.operators.topk`), so a year holding most of
     the rows does not end up in one task.
     """
-    values = tagged_values(migration, remittance).where(F.col("value").isNotNull())
-    rounded = values.select(
-        "measure",
-        "date",
-        "country_origin_id",
-        "country_destination_id",
-        F.col("value").alias("_raw"),
-        F.round("value", 2).alias("rounded"),
-    )
-    top = top_k_distinct(
-        rounded,
-        ["country_origin_id", "country_destination_id", "_raw", "rounded"],
-        [("rounded", True), ("country_origin_id", False), ("country_destination_id", False), ("_raw", True)],
-        k,
-        group_cols=["measure", "date"],
-    )
-    return top.select(
-        "measure",
-        "date",
-        F.col("rank").cast("int").alias("rank"),
-        "country_origin_id",
-        "country_destination_id",
-        F.col("rounded").alias("value"),
-    )
+    ids = ["country_origin_id", "country_destination_id"]
+    top = top_k_distinct(tagged_values(migration, remittance), "value", ids, k, group_cols=["measure", "date"])
+    return top.select("measure", "date", F.col("rank").cast("int").alias("rank"), *ids, F.col("rounded").alias("value"))
 
 
 def distinct_corridor_values(migration: DataFrame, remittance: DataFrame) -> DataFrame:

@@ -68,21 +68,9 @@ def top_corridor_ids(fact: DataFrame, measure: str, k: int = 10) -> DataFrame:
     corridor are those of the fact itself; the corridor join is not needed.
     Output: ``pos``, ``country_origin_id``, ``country_destination_id``, ``<measure>``.
     """
-    rounded = fact.where(F.col(measure).isNotNull()).select(
-        "country_origin_id",
-        "country_destination_id",
-        F.col(measure).alias("_raw"),
-        F.round(F.col(measure), 2).alias(measure),
-    )
-    order = [(measure, True), ("country_origin_id", False), ("country_destination_id", False), ("_raw", True)]
-    top = top_k_distinct(
-        rounded,
-        ["country_origin_id", "country_destination_id", "_raw", measure],
-        order,
-        k,
-        rank_col="pos",
-    )
-    return top.select("pos", "country_origin_id", "country_destination_id", measure)
+    ids = ["country_origin_id", "country_destination_id"]
+    top = top_k_distinct(fact, measure, ids, k, rank_col="pos")
+    return top.select("pos", *ids, F.col("rounded").alias(measure))
 
 
 def _rank_ids(flows: DataFrame, value: Column, present: Column, value_name: str, k: int, nulls_first: bool) -> DataFrame:

@@ -1,81 +1,68 @@
-"""Top-k selection that scales: prune inside each partition, then rank the few survivors.
+"""The k largest distinct values per group, without sorting or shuffling most rows.
 
-A top-k over *distinct* rows cannot use Spark's ``TakeOrderedAndProject``
-directly (duplicates would crowd out the k places), and the obvious
-``distinct().orderBy().limit()`` shuffles every distinct row. Instead each
-partition keeps only its own k best distinct rows per group (Arrow batches,
-no per-row Python); any row of the global answer is necessarily among its
-partition's k best, so ranking the union of the survivors is exact. The
-shuffle then carries at most ``partitions * groups * k`` rows.
+Duplicates would crowd out the k places of a plain ``orderBy().limit()``, and
+``distinct()`` before it shuffles every distinct row. So a first pass finds a
+value that at least k distinct rows reach: rows are dealt into hash cells by
+their content, and the largest values of k different cells belong to k
+different rows. Almost always this is the k-th largest value itself. The second
+pass reads only rows that come near it; no other row can be in the answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# (column name, descending?) pairs; NULLs sort first for every key.
-Order = Sequence[tuple[str, bool]]
+from flowlake.session import checkpoint_dir, run_id
 
+CELLS = 4096
 
-def _prune_partition(group_cols: list[str], keep_cols: list[str], order: list[tuple[str, bool]], k: int):
-    def prune(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.compute as pc
 
-        sort_keys = [(c, "ascending") for c in group_cols] + [
-            (c, "descending" if desc else "ascending") for c, desc in order
-        ]
-        best = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            if best is not None:
-                table = pa.concat_tables([best, table])
-            table = table.group_by(keep_cols, use_threads=False).aggregate([]).select(keep_cols)
-            table = table.take(pc.sort_indices(table, sort_keys=sort_keys, null_placement="at_start"))
-            if group_cols:
-                keys = table.select(group_cols).to_pandas()
-                rank = keys.groupby(group_cols, sort=False, dropna=False).cumcount().to_numpy()
-                table = table.filter(pa.array(rank < k))
-            else:
-                table = table.slice(0, k)
-            best = table
-        if best is not None:
-            yield from best.to_batches()
-
-    return prune
+def _near_the_best(rows: DataFrame, value: str, k: int, groups: list[str], margin: Decimal) -> DataFrame:
+    """The rows whose ``value`` is at most ``margin`` below one that k distinct rows of their group reach."""
+    cell = F.pmod(F.xxhash64(*rows.columns), F.lit(CELLS)).alias("_cell")
+    best = rows.groupBy(*groups, cell).agg(F.max(value).alias("_best"))
+    if not groups:
+        reached = [r[0] for r in best.orderBy(F.desc("_best")).limit(k).select("_best").collect()]
+        # A literal, so that the scan can skip blocks by their statistics.
+        return rows.where(F.col(value) >= F.lit(reached[-1] - margin).cast(rows.schema[value].dataType)) if len(reached) == k else rows
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("_best")))
+    reached = best.withColumn("_place", place).where(F.col("_place") == k)
+    # Written, so that the plan of the second pass knows how few groups there are.
+    path = f"{checkpoint_dir(rows.sparkSession)}/reached-{run_id()}"
+    reached.select(*(F.col(g).alias(f"_{g}") for g in groups), (F.col("_best") - F.lit(margin)).alias("_reached")).write.parquet(path)
+    limits = rows.sparkSession.read.parquet(path)
+    joined = rows.join(limits, [rows[g].eqNullSafe(limits[f"_{g}"]) for g in groups], "left")
+    return joined.where(F.col("_reached").isNull() | (F.col(value) >= F.col("_reached"))).select(*rows.columns)
 
 
 def top_k_distinct(
     df: DataFrame,
-    distinct_cols: Sequence[str],
-    order: Order,
+    value: str,
+    ids: Sequence[str],
     k: int,
     group_cols: Sequence[str] = (),
+    places: int = 2,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """The k best distinct rows of ``df`` (per group), with a 1-based ``rank_col``.
+    """The k distinct (``ids``, ``value``) rows with the largest decimal ``value``, per group, with a 1-based ``rank_col``.
 
-    Rows are distinct on ``group_cols + distinct_cols`` (NULLs equal); every
-    order column must be one of them. Ties beyond ``order`` are broken by the
-    remaining distinct columns, ascending, so the result is deterministic.
+    Rows rank by the value rounded to ``places``, then by ids, ascending and
+    NULLs first, then by the exact value; NULL values are left out. Output:
+    the groups, the ids, the exact value, ``rounded`` and the rank.
     """
-    group_cols = list(group_cols)
-    keep = group_cols + [c for c in distinct_cols if c not in group_cols]
-    order = list(order) + [(c, False) for c in keep if c not in group_cols and c not in dict(order)]
-    base = df.select(*keep)
-    pruned = base.mapInArrow(_prune_partition(group_cols, keep, order, k), base.schema).distinct()
-    sort: list[Column] = [
-        (F.desc_nulls_first(c) if desc else F.asc_nulls_first(c)) for c, desc in order
-    ]
-    if not group_cols:
+    groups = list(group_cols)
+    rows = df.where(F.col(value).isNotNull()).select(*groups, *ids, value)
+    # Values that round alike differ by at most one unit of the last place kept.
+    near = _near_the_best(rows, value, k, groups, Decimal(1).scaleb(-places)).distinct()
+    near = near.withColumn("rounded", F.round(value, places))
+    order = [F.desc("rounded"), *(F.asc_nulls_first(c) for c in ids), F.desc(value)]
+    if not groups:
         # TakeOrderedAndProject merges per-partition top-k lists; the window then sees k rows.
-        top = pruned.orderBy(*sort).limit(k)
-        return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*sort)))
+        return near.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     # row_number() <= k plans a partial WindowGroupLimit before the exchange.
-    window = Window.partitionBy(*group_cols).orderBy(*sort)
-    return pruned.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return near.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
