@@ -11,6 +11,11 @@ Copies are settled before anything is shuffled: where a batch holds the same
 packed string in several documents, only the smallest doc_id sends it, and the
 others already know that all its windows are repeated. A passage shared by a
 large part of the corpus thus reaches its bucket once per batch.
+
+A word pair can be the minimiser of so many different windows that one task could
+not hold them. A sample of the documents finds such pairs, and their windows
+are dealt on by a second minimiser, from another hash order. Equal windows have
+both in common, so the result does not depend on the sample.
 """
 
 from __future__ import annotations
@@ -22,12 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.llm.batches import pack, ranges, slices, split_words, starts_of, unpack
+from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 
 WINDOW = 13
 BUCKET_BYTES = 4 << 20
 SEND_BYTES = 4 << 20
 SHORT_WORD = 5
+CROWD_BYTES = 32 << 20
+CROWD_SHARE = 2.0**-20
+SAMPLE_BYTES = 16 << 20
 NO_ID = 2**63 - 1
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,16 +55,29 @@ def _pair_order(words: pa.Array) -> np.ndarray:
     return (pair >> np.uint64(1)) | ((short[:-1] & short[1:]).astype(np.uint64) << np.uint64(63))
 
 
-def packed_runs(words: pa.Array, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive windows with one minimiser: (text index, first word, windows, minimiser) of each run."""
+def _least(order: np.ndarray, window: int) -> np.ndarray:
+    least = order[: len(order) - window + 2].copy()
+    for k in range(1, window - 1):
+        np.minimum(least, order[k : k + len(least)], out=least)
+    return least
+
+
+def packed_runs(words: pa.Array, counts: np.ndarray, window: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of consecutive windows with one minimiser: (text index, first word, windows, minimiser) of each run.
+
+    Windows whose minimiser is one of ``crowded`` get a value of both their minimisers instead.
+    """
     windows = np.maximum(counts - window + 1, 0)
     if not windows.any():
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none.astype(np.uint64)
     order = _pair_order(words)
-    least = order[: len(words) - window + 1].copy()
-    for k in range(1, window - 1):
-        np.minimum(least, order[k : k + len(least)], out=least)
+    least = _least(order, window)
+    if crowded is not None and len(crowded):
+        both = np.isin(least, crowded)
+        if both.any():
+            second = _least((order ^ (order >> np.uint64(31))) * PRIME, window)
+            least[both] ^= (second[both] | np.uint64(1)) * PRIME
     starts = starts_of(counts)[:-1]
     at = ranges(starts, windows)
     owner = np.repeat(np.arange(len(counts)), windows)
@@ -98,12 +120,12 @@ def repeated_spans(doc: np.ndarray, runs: pa.Array, window: int) -> tuple[np.nda
     return run[head], at[head] - start, at[tail] - start + window
 
 
-def _send(batches, buckets: int, window: int):
+def _send(batches, buckets: int, window: int, crowded: np.ndarray):
     """Map side: packed runs by bucket, and the spans of runs that the batch itself shows to be copies."""
     for batch in batches:
         for part in slices(batch, max_bytes=SEND_BYTES):
             words, counts = split_words(part.column("text"))
-            owner, first, windows, value = packed_runs(words, counts, window)
+            owner, first, windows, value = packed_runs(words, counts, window, crowded)
             if not len(owner):
                 continue
             doc = pc.fill_null(part.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)[owner]
@@ -138,11 +160,33 @@ def _send(batches, buckets: int, window: int):
             )
 
 
-def repeated_passages(documents: DataFrame, window: int, buckets: int) -> DataFrame:
+def crowded_minimisers(documents: DataFrame, window: int, size: int) -> np.ndarray:
+    """Minimisers whose runs hold over ``CROWD_BYTES`` of the ``size`` bytes of text, estimated from a sample.
+
+    Each holds at least ``CROWD_SHARE`` of the words sent, which bounds their number by a million.
+    """
+
+    def weigh(batches):
+        for batch in batches:
+            for part in slices(batch, max_bytes=SEND_BYTES):
+                _, _, windows, value = packed_runs(*split_words(part.column("text")), window)
+                columns = [pa.array(value.view(np.int64)), pa.array(windows + window - 1, pa.int64())]
+                yield pa.table(columns, names=["value", "words"]).group_by("value").aggregate([("words", "sum")]).rename_columns(["value", "words"]).to_batches()[0]
+
+    sample = documents.sample(min(1.0, max(0.001, SAMPLE_BYTES / size)), seed=3).select("text")
+    weights = sample.mapInArrow(weigh, "value long, words long").groupBy("value").agg(F.sum("words").alias("words"))
+    weights = materialize(weights)
+    total = weights.agg(F.sum("words")).first()[0] or 0
+    least = total * max(CROWD_SHARE, CROWD_BYTES / size)
+    crowded = weights.where(F.col("words") >= max(least, 1)).select("value").toPandas()["value"].to_numpy(dtype=np.int64)
+    return np.sort(crowded.view(np.uint64))
+
+
+def repeated_passages(documents: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """Spans of words (``doc``, ``crc``, ``start``, ``stop``) covered by windows that start in a smaller doc_id."""
     spans = "doc long, crc long, start long, stop long"
     sent = documents.select("doc_id", "crc", "text").mapInArrow(
-        lambda batches: _send(batches, buckets, window), f"bucket int, block binary, {spans}"
+        lambda batches: _send(batches, buckets, window, crowded), f"bucket int, block binary, {spans}"
     )
     # Spans that are already settled are dealt out evenly and pass through.
     sent = sent.withColumn("bucket", F.coalesce("bucket", F.pmod(F.xxhash64("doc", "start"), F.lit(buckets)).cast("int")))
@@ -190,7 +234,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     place = F.pmod(F.xxhash64("doc", "crc"), F.lit(buckets)).cast("int")
-    spans = repeated_passages(rows, window, buckets).withColumn("bucket", place)
+    spans = repeated_passages(rows, window, buckets, crowded_minimisers(rows, window, max(size, 1))).withColumn("bucket", place)
 
     def send(batches):
         for batch in batches:

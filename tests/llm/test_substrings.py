@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowlake.llm import substrings
+from flowlake.llm.batches import split_words
 from tests.llm.rows import ODD_TEXTS, by_key, documents
 
 
@@ -27,9 +30,10 @@ def plain(rows: list[tuple], window: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("window", [3, 13])
-@pytest.mark.parametrize("bucket_bytes", [300, 1 << 20])
-def test_equal_to_a_plain_search(spark, monkeypatch, window, bucket_bytes):
+@pytest.mark.parametrize(("bucket_bytes", "crowd_bytes"), [(300, 400), (1 << 20, 1 << 30)])
+def test_equal_to_a_plain_search(spark, monkeypatch, window, bucket_bytes, crowd_bytes):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(substrings, "CROWD_BYTES", crowd_bytes)
     rng = random.Random(window)
     pieces = [" ".join(rng.choices(["of", "the", "stone", "rivers", "é", "q", "mountain"], k=rng.randint(5, 40))) for _ in range(25)]
     rows = ODD_TEXTS[:-2] + [(rng.randint(20, 90), "\n".join(rng.sample(pieces, rng.randint(1, 4)))) for _ in range(70)]
@@ -38,5 +42,20 @@ def test_equal_to_a_plain_search(spark, monkeypatch, window, bucket_bytes):
     assert by_key(got) == by_key(plain(rows, window))
 
 
+def test_windows_of_a_crowded_pair_are_dealt_on():
+    # Every text holds one pair of long words that comes first in the hash order of its windows.
+    rng = np.random.default_rng(1)
+    first = min(range(2000), key=lambda k: substrings._pair_order(pa.array(["crowded", f"minimiser{k}"]))[0])
+    texts = [" ".join(["crowded", f"minimiser{first}", *(f"w{k:05}" for k in rng.integers(0, 10**5, 11))]) for _ in range(3000)]
+    words, counts = split_words(pa.array(texts))
+    value = substrings.packed_runs(words, counts, 13)[3]
+    crowded, n = np.unique(value, return_counts=True)
+    crowded = crowded[n > 100]
+    assert len(crowded) == 1 and n.max() > 100
+    dealt = substrings.packed_runs(words, counts, 13, crowded)[3]
+    assert np.unique(dealt, return_counts=True)[1].max() < n.max() / 5
+    assert np.array_equal(dealt[~np.isin(value, crowded)], value[~np.isin(value, crowded)])
+
+
 def test_empty_table(spark):
     assert substrings.remove_repeated_passages(documents(spark, [])).count() == 0
