@@ -342,5 +342,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    def count(kind: int):
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = map(count, range(len(KINDS)))
     return found.select("doc_id", *counts, F.sha2(told(F.col("known")), 256).alias("base_sha256"), told(F.concat("known", "added")).alias("spans"))

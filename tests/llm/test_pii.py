@@ -103,3 +103,11 @@ def test_redaction_keeps_all_rows(spark):
     got = pii.redact_personal(documents(spark, rows)).select("doc_id", "text").collect()
     assert by_key(got) == by_key([*ODD_TEXTS, (70, "mail [EMAIL], [IP]"), (70, "é [PHONE]!"), (None, "[EMAIL]")])
     assert pii.personal_spans(documents(spark, [])).collect() == []
+
+
+def test_counts_are_by_kind(spark, tmp_path):
+    mixed = "kim@example.com, lee@example.com, ana@example.com; 10.0.0.1 and 10.0.0.2; 4539578763621486; no phone"
+    rows = [(1, mixed), (2, "+1 (499) 555-6503 kim@example.com"), (3, None), (4, "nothing")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = pii.document_personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert by_key(got) == [(1, 3, 2, 1, 0), (2, 1, 0, 0, 1), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
