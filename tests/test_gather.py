@@ -33,6 +33,7 @@ def test_totals_join_both_parts(facts):
     got = {r.id: [None if v is None else int(v) for v in r[1:]] for r in corridor.country_flow_totals(*facts).collect()}
     # The remittance of a key with two stocks counts twice.
     assert got == {1: [19, None, 5, None], 2: [None, 26, None, 7], 3: [None, None, 2, None]}
+    assert corridor.corridor(*facts).count() == 2 + 1 + 1 + 1 + 2
 
 
 @pytest.mark.parametrize("query", [
