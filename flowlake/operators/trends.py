@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flowlake.operators.corridor import corridor
 from flowlake.operators.profiles import tagged_values
-from flowlake.schemas import TOTAL_TYPE
+from flowlake.schemas import MEASURE_TYPE, MEASURES, TOTAL_TYPE
+from flowlake.session import gather
 
 # Remittances are in USD millions, migration in persons.
 USD_PER_MILLION = 1_000_000
@@ -27,22 +28,17 @@ def corridor_year_changes(migration: DataFrame, remittance: DataFrame) -> DataFr
     delivered year of the same measure and are NULL for its first year;
     ``change`` is ``total - prev_total``.
     """
-    values = tagged_values(migration, remittance).where(
-        F.col("country_origin_id").isNotNull() & F.col("country_destination_id").isNotNull()
-    )
-    yearly = values.groupBy("measure", "country_origin_id", "country_destination_id", "date").agg(
-        F.sum("value").cast(TOTAL_TYPE).alias("total")
-    )
-    w = Window.partitionBy("measure", "country_origin_id", "country_destination_id").orderBy("date")
-    return yearly.select(
-        "measure",
-        "country_origin_id",
-        "country_destination_id",
-        "date",
-        "total",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("total").over(w).alias("prev_total"),
-    ).withColumn("change", (F.col("total") - F.col("prev_total")).cast("decimal(38,12)"))
+    pair = ["country_origin_id", "country_destination_id"]
+    window = Window.partitionBy(*pair).orderBy("date")
+    parts = []
+    for measure, fact in zip(MEASURES, (migration, remittance)):
+        rows = fact.dropna(subset=pair).select(*(F.col(c).cast("bigint").alias(c) for c in pair), "date", F.col(measure).cast(MEASURE_TYPE).alias("value"))
+        yearly = gather(rows, pair).groupBy(*pair, "date").agg(F.sum("value").cast(TOTAL_TYPE).alias("total"))
+        parts.append(yearly.select(
+            F.lit(measure).alias("measure"), *pair, "date", "total",
+            F.lag("date").over(window).alias("prev_date"), F.lag("total").over(window).alias("prev_total"),
+        ))
+    return parts[0].unionByName(parts[1]).withColumn("change", (F.col("total") - F.col("prev_total")).cast("decimal(38,12)"))
 
 
 def remittance_per_migrant(migration: DataFrame, remittance: DataFrame) -> DataFrame:

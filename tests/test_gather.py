@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from flowlake.operators import corridor
+from flowlake.operators import corridor, trends
 from flowlake.schemas import fact_schema
 
 A, B, C = date(2010, 1, 1), date(2011, 1, 1), date(2012, 1, 1)
@@ -37,6 +37,7 @@ def test_totals_join_both_parts(facts):
 
 
 @pytest.mark.parametrize("query", [
+    trends.corridor_year_changes, 
     corridor.key_stats,
 ])
 def test_no_sums_before_the_first_shuffle(facts, query):
