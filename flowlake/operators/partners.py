@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.operators.profiles import tagged_values
-from flowlake.schemas import TOTAL_TYPE
+from flowlake.schemas import MEASURE_TYPE, MEASURES, TOTAL_TYPE
+from flowlake.session import gather
 
 CORRIDOR = ["country_origin_id", "country_destination_id"]
 
@@ -73,18 +74,9 @@ def area_factsheet(migration: DataFrame, remittance: DataFrame, countries: DataF
     id if it has none.
     """
     names = countries.dropna().groupBy(F.col("id").cast("bigint").alias("id")).agg(F.min("country").alias("name"))
-    ends = [
-        F.struct(F.lit(out).alias("out"), F.col(own).alias("id"), F.col(other).alias("partner"))
-        for out, own, other in ((True, *CORRIDOR), (False, *reversed(CORRIDOR)))
-    ]
-    sums = (
-        tagged_values(migration, remittance)
-        .dropna(subset=["value"])
-        .groupBy("measure", "date", *CORRIDOR)
-        .agg(_total(F.col("value")).alias("total"))
-        .select("measure", "date", "total", F.inline(F.array(*ends)))
-        .where(F.col("id").isNotNull())
-    )
+    ends = [F.struct(F.lit(out).alias("out"), F.col(own).alias("id")) for out, own in zip((True, False), CORRIDOR)]
+    values = tagged_values(migration, remittance).dropna(subset=["value"])
+    sums = values.select("measure", "date", F.col("value").alias("total"), F.inline(F.array(*ends))).where(F.col("id").isNotNull())
     people, leaving = F.col("measure") == "migration", F.col("out")
     totals = sums.groupBy("date", "id").agg(
         _total(F.when(people & leaving, F.col("total"))).alias("emigrants"),
@@ -92,11 +84,15 @@ def area_factsheet(migration: DataFrame, remittance: DataFrame, countries: DataF
         _total(F.when(~people & leaving, F.col("total"))).alias("remittances_sent"),
         _total(F.when(~people & ~leaving, F.col("total"))).alias("remittances_received"),
     )
-    order = Window.partitionBy("date", "id", "out").orderBy(F.desc("total"), "partner")
+    place = F.row_number().over(Window.partitionBy("date", "id").orderBy(F.desc("total"), "partner"))
+    pairs = values.where(people).dropna(subset=CORRIDOR)
+    sides = []
+    for out, own, other in ((True, *CORRIDOR), (False, *reversed(CORRIDOR))):
+        rows = gather(pairs.select("date", F.col(own).alias("id"), F.col(other).alias("partner"), "value"), ["date", "id"])
+        stocks = rows.groupBy("date", "id", "partner").agg(_total(F.col("value")).alias("total")).where("total > 0")
+        sides.append(stocks.withColumn("place", place).where(F.col("place") <= partners).withColumn("out", F.lit(out)))
     top = (
-        sums.where(people & F.col("partner").isNotNull() & (F.col("total") > 0))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= partners)
+        sides[0].unionByName(sides[1])
         .join(names.withColumnRenamed("id", "partner"), "partner", "left")
         .withColumn("entry", F.struct("place", F.coalesce("name", F.col("partner").cast("string")).alias("name")))
         .groupBy("date", "id")
