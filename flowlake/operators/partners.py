@@ -49,11 +49,12 @@ def remittances_with_latest_stock(migration: DataFrame, remittance: DataFrame) -
     with a NULL id keeps its row, without a stock.
     """
     stocks = migration.dropna(subset=["migration", *CORRIDOR])
-    rows = (
+    both = (
         remittance.select("date", *CORRIDOR, "remittance", F.lit(None).cast("decimal(27,12)").alias("migration"), F.lit(True).alias("sent"))
         .unionByName(stocks.select("date", *CORRIDOR, "migration", F.lit(False).alias("sent")), allowMissingColumns=True)
-        .groupBy("date", *CORRIDOR)
-        .agg(_total(F.col("remittance")).alias("remittance"), _total(F.col("migration")).alias("migration"), F.max("sent").alias("sent"))
+    )
+    rows = gather(both, CORRIDOR).groupBy("date", *CORRIDOR).agg(
+        _total(F.col("remittance")).alias("remittance"), _total(F.col("migration")).alias("migration"), F.max("sent").alias("sent")
     )
     stock = F.when(F.col("migration").isNotNull(), F.struct("date", "migration"))
     so_far = Window.partitionBy(*CORRIDOR).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from flowlake.operators import checks, corridor, trends
+from flowlake.operators import checks, corridor, partners, trends
 from flowlake.schemas import fact_schema
 
 A, B, C = date(2010, 1, 1), date(2011, 1, 1), date(2012, 1, 1)
@@ -37,7 +37,7 @@ def test_totals_join_both_parts(facts):
 
 
 @pytest.mark.parametrize("query", [
-    trends.corridor_year_changes, 
+    trends.corridor_year_changes, partners.remittances_with_latest_stock,
     lambda m, r: checks.duplicate_keys([("m", "migration", m), ("r", "remittance", r)]), corridor.key_stats,
 ])
 def test_no_sums_before_the_first_shuffle(facts, query):
