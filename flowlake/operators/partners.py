@@ -25,21 +25,20 @@ def corridor_concentration(migration: DataFrame, remittance: DataFrame, largest:
 
     Only rows with a value and both ids count. The share is NULL unless the total is above zero.
     """
-    group = ["measure", "date", "country_destination_id"]
-    parts = (
-        tagged_values(migration, remittance)
-        .dropna(subset=["value", *CORRIDOR])
-        .groupBy(*group, "country_origin_id")
-        .agg(_total(F.col("value")).alias("part"))
-    )
+    group = ["date", "country_destination_id"]
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("part")))
-    totals = parts.withColumn("place", place).groupBy(*group).agg(
-        F.count("*").alias("n_origins"),
-        _total(F.col("part")).alias("inbound_total"),
-        _total(F.when(F.col("place") <= largest, F.col("part"))).alias(f"top{largest}_total"),
-    )
+    both = []
+    for measure, fact in zip(MEASURES, (migration, remittance)):
+        rows = fact.dropna(subset=[measure, *CORRIDOR]).select("date", *(F.col(c).cast("bigint").alias(c) for c in CORRIDOR), F.col(measure).cast(MEASURE_TYPE).alias("value"))
+        parts = gather(rows, group).groupBy(*group, "country_origin_id").agg(_total(F.col("value")).alias("part"))
+        totals = parts.withColumn("place", place).groupBy(*group).agg(
+            F.count("*").alias("n_origins"),
+            _total(F.col("part")).alias("inbound_total"),
+            _total(F.when(F.col("place") <= largest, F.col("part"))).alias(f"top{largest}_total"),
+        )
+        both.append(totals.select(F.lit(measure).alias("measure"), "*"))
     share = F.col(f"top{largest}_total").cast("double") / F.col("inbound_total").cast("double")
-    return totals.withColumn(f"top{largest}_share", F.when(F.col("inbound_total") > 0, share))
+    return both[0].unionByName(both[1]).withColumn(f"top{largest}_share", F.when(F.col("inbound_total") > 0, share))
 
 
 def remittances_with_latest_stock(migration: DataFrame, remittance: DataFrame) -> DataFrame:

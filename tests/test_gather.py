@@ -37,7 +37,7 @@ def test_totals_join_both_parts(facts):
 
 
 @pytest.mark.parametrize("query", [
-    trends.corridor_year_changes, partners.remittances_with_latest_stock,
+    trends.corridor_year_changes, partners.corridor_concentration, partners.remittances_with_latest_stock,
     lambda m, r: checks.duplicate_keys([("m", "migration", m), ("r", "remittance", r)]), corridor.key_stats,
 ])
 def test_no_sums_before_the_first_shuffle(facts, query):
