@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from flowlake.operators import checks, corridor, partners, trends
+from flowlake.operators import checks, corridor, estimates, partners, trends
 from flowlake.schemas import fact_schema
 
 A, B, C = date(2010, 1, 1), date(2011, 1, 1), date(2012, 1, 1)
@@ -44,3 +44,8 @@ def test_no_sums_before_the_first_shuffle(facts, query):
     plan = query(*facts)._jdf.queryExecution().executedPlan().toString()
     shuffles = re.split("Exchange hashpartitioning", plan)[1:]
     assert shuffles and not any("Aggregate" in below.split("\n")[1] for below in shuffles), plan
+
+
+def test_expected_remittances_of_one_home(facts):
+    got = estimates.expected_remittances(*facts).where("home_id = 2").collect()
+    assert sorted((r.date, r.host_id, int(r.reported)) for r in got) == [(A, 1, 1), (A, 3, 2), (C, 1, 3)]
