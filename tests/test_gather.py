@@ -7,8 +7,10 @@ from datetime import date
 
 import pytest
 
-from flowlake.operators import checks, corridor, estimates, partners, trends
-from flowlake.schemas import fact_schema
+from flowlake.operators import checks, corridor, estimates, history, partners, totals, trends
+from flowlake.schemas import GRID, fact_schema
+from flowlake.session import session_conf
+from flowlake.sources import tables
 
 A, B, C = date(2010, 1, 1), date(2011, 1, 1), date(2012, 1, 1)
 
@@ -49,3 +51,24 @@ def test_no_sums_before_the_first_shuffle(facts, query):
 def test_expected_remittances_of_one_home(facts):
     got = estimates.expected_remittances(*facts).where("home_id = 2").collect()
     assert sorted((r.date, r.host_id, int(r.reported)) for r in got) == [(A, 1, 1), (A, 3, 2), (C, 1, 3)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture()
+def sheet(spark):
+    rows = [("a/x_migration_2010", i, cells) for i, cells in enumerate([["t"], ["", "A", "B", "Other", "TOTAL"], ["A", "1", "2", "0", "3"], ["TOTAL", "1", "2", "0", "3"]])]
+    return spark.createDataFrame(rows, GRID)
+
+
+def test_shuffle_partitions_grow_with_the_tables_and_never_shrink(spark, data_root):
+    for before, low in (("1", 2), ("5000", 5000)):
+        with session_conf(spark, "spark.sql.shuffle.partitions", before):
+            tables.remittance_staged(spark, f"{data_root}/sf0.1")
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= low
+
+
+def test_gathered_partitions_are_not_merged(facts):
+    assert "REPARTITION_BY_NUM" in plan_of(corridor.key_stats(*facts))
