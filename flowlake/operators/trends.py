@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.operators.corridor import corridor
 from flowlake.operators.profiles import tagged_values
-from flowlake.schemas import MEASURE_TYPE, MEASURES, TOTAL_TYPE
+from flowlake.schemas import KEYS, MEASURE_TYPE, MEASURES, TOTAL_TYPE
 from flowlake.session import gather
 
 # Remittances are in USD millions, migration in persons.
@@ -42,14 +41,15 @@ def corridor_year_changes(migration: DataFrame, remittance: DataFrame) -> DataFr
 
 
 def remittance_per_migrant(migration: DataFrame, remittance: DataFrame) -> DataFrame:
-    """USD sent per migrant for every corridor row that has both a remittance and a positive migration stock."""
-    rows = corridor(migration, remittance).where(
-        F.col("remittance").isNotNull() & F.col("migration").isNotNull() & (F.col("migration") > 0)
-    )
-    return rows.select(
-        "date",
-        "country_origin_id",
-        "country_destination_id",
+    """USD sent per migrant for every corridor row that has both a remittance and a positive migration stock.
+
+    Such rows come from matching keys only, so each fact is cut to its usable rows before an inner join, which adaptive
+    execution can split where a key has many rows.
+    """
+    stocks = migration.where("migration > 0").select(*KEYS, F.col("migration").cast(MEASURE_TYPE).alias("migration"))
+    sent = remittance.where("remittance IS NOT NULL").select(*KEYS, F.col("remittance").cast(MEASURE_TYPE).alias("remittance"))
+    return stocks.join(sent, KEYS).select(
+        *KEYS,
         "migration",
         "remittance",
         (F.col("remittance").cast("double") * F.lit(USD_PER_MILLION) / F.col("migration").cast("double")).alias(

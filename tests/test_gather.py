@@ -72,3 +72,9 @@ def test_shuffle_partitions_grow_with_the_tables_and_never_shrink(spark, data_ro
 
 def test_gathered_partitions_are_not_merged(facts):
     assert "REPARTITION_BY_NUM" in plan_of(corridor.key_stats(*facts))
+
+
+def test_money_per_migrant_needs_no_full_corridor(facts):
+    rows = trends.remittance_per_migrant(*facts)
+    assert "FullOuter" not in plan_of(rows)
+    assert sorted(int(r.migration) for r in rows.collect()) == [5, 6]
