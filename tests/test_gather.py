@@ -78,3 +78,10 @@ def test_money_per_migrant_needs_no_full_corridor(facts):
     rows = trends.remittance_per_migrant(*facts)
     assert "FullOuter" not in plan_of(rows)
     assert sorted(int(r.migration) for r in rows.collect()) == [5, 6]
+
+
+def test_sums_of_cells_need_no_sort(sheet):
+    found = totals.check_sheet_totals(sheet)
+    assert not [line for line in plan_of(found).split("\n") if "SortAggregate" in line and "is_total" in line]
+    assert {(r.axis, r.position, r.label, int(r.stated), int(r.computed)) for r in found.collect()} == {
+        ("record", 2, "A", 3, 3), ("column", 1, "A", 1, 1), ("column", 2, "B", 2, 2), ("column", 3, "Other", 0, 0), ("column", 4, "TOTAL", 3, 3)}
