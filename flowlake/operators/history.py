@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlake.functions import paths
 from flowlake.operators import matrix
 from flowlake.schemas import TOTAL_TYPE
+from flowlake.session import gather, stored
 
 SERIES = ["folder", "measure", "date"]
 
@@ -29,13 +30,14 @@ def figure_history(grid: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One row for each unbroken span in which the current sheets of a series give a pair of labels the same figure.
 
     The figure is the sum of the pair's cells in a sheet, NULL if none has a value. ``valid_from`` is NULL if the
-    arrival is unknown, ``valid_to`` if the figure is still current. Work is per pair and series, whatever their number.
+    arrival is unknown, ``valid_to`` if the figure is still current. Work is per pair and series, whatever their number:
+    the cells of a pair meet once, and are summed, ordered and merged there.
     """
-    spans = sheet_spans(grid, arrivals)
+    spans = stored(sheet_spans(grid, arrivals), "sheet-spans")
     cells = matrix.parse_cells(matrix.matrix_cells(grid.join(spans.select("source"), "source", "left_semi"))).where("destination IS NOT NULL")
-    figures = cells.groupBy("source", "origin", "destination").agg(F.sum("value").cast(TOTAL_TYPE).alias("value"))
-    held = figures.join(spans, "source")
-    pair = [*SERIES, "origin", "destination"]
+    pair, span = [*SERIES, "origin", "destination"], ["number", "valid_from", "valid_to"]
+    placed = cells.select("source", "origin", "destination", "value").join(spans, "source").select(*pair, *span, "value")
+    held = gather(placed, pair).groupBy(*pair, *span).agg(F.sum("value").cast(TOTAL_TYPE).alias("value"))
     order = Window.partitionBy(*pair).orderBy("number")
     goes_on = (F.lag("number").over(order) == F.col("number") - 1) & F.lag("value").over(order).eqNullSafe(F.col("value"))
     marked = held.withColumn("starts", F.when(goes_on, 0).otherwise(1))

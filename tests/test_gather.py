@@ -85,3 +85,9 @@ def test_sums_of_cells_need_no_sort(sheet):
     assert not [line for line in plan_of(found).split("\n") if "SortAggregate" in line and "is_total" in line]
     assert {(r.axis, r.position, r.label, int(r.stated), int(r.computed)) for r in found.collect()} == {
         ("record", 2, "A", 3, 3), ("column", 1, "A", 1, 1), ("column", 2, "B", 2, 2), ("column", 3, "Other", 0, 0), ("column", 4, "TOTAL", 3, 3)}
+
+
+def test_cells_of_a_pair_meet_once(spark, sheet):
+    arrivals = spark.createDataFrame([], "source string, received_at timestamp")
+    plan = plan_of(history.figure_history(sheet, arrivals))
+    assert plan.count("Exchange hashpartitioning(folder") == 1, plan
