@@ -6,6 +6,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlake.operators import checks, corridor, estimates, history, partners, totals, trends
 from flowlake.schemas import GRID, fact_schema
@@ -63,10 +64,11 @@ def sheet(spark):
     return spark.createDataFrame(rows, GRID)
 
 
-def test_shuffle_partitions_grow_with_the_tables_and_never_shrink(spark, data_root):
+def test_shuffle_partitions_grow_with_the_tables_and_never_shrink(spark, scratch_dir):
+    spark.range(500_000).select(F.rand(1).alias("remittance")).write.parquet(f"{scratch_dir}/remittance_staged.parquet")
     for before, low in (("1", 2), ("5000", 5000)):
         with session_conf(spark, "spark.sql.shuffle.partitions", before):
-            tables.remittance_staged(spark, f"{data_root}/sf0.1")
+            tables.remittance_staged(spark, scratch_dir)
             assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= low
 
 
