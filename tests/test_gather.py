@@ -76,7 +76,8 @@ def test_gathered_partitions_are_not_merged(facts):
     assert "REPARTITION_BY_NUM" in plan_of(corridor.key_stats(*facts))
 
 
-def test_money_per_migrant_needs_no_full_corridor(facts):
+def test_money_per_migrant_needs_no_full_corridor(facts, monkeypatch):
+    monkeypatch.delattr(corridor, "hot_keys")  # the search for crowded keys, which a full corridor starts with
     rows = trends.remittance_per_migrant(*facts)
     assert "FullOuter" not in plan_of(rows)
     assert sorted(int(r.migration) for r in rows.collect()) == [5, 6]
