@@ -34,6 +34,7 @@ from flowlake.sources.tables import read_table
 END = "\n"  # no word holds white space
 LEAST_CLASSES = 4096
 BLOCK_BYTES = 16 << 20
+PIECE_BYTES = 2 << 20  # text that is split into words at once
 SEGMENT, CONTEXT = 512, 64  # tokens that are learned together, and those read with them on each side
 LANE_CELLS = 1 << 19  # steps times texts that are held side by side
 
@@ -47,6 +48,31 @@ class Model:
     emit: np.ndarray
 
 
+def number_tokens(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of some rows, the number of every token among them, and how many words each row has.
+
+    Only ``PIECE_BYTES`` of text are held as words at a time: words and their offsets take several times the text's memory.
+    """
+    numbered, counts = [pa.array([END]).dictionary_encode()], []
+    for piece in slices(part, max_bytes=PIECE_BYTES):
+        words, in_row = split_words(pc.ascii_lower(piece.column("text")))
+        numbered.append(words.dictionary_encode())
+        counts.append(in_row)
+    chunks, sizes = pa.chunked_array(numbered).unify_dictionaries().chunks, np.concatenate(counts)
+    ids = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in chunks[1:]])
+    return chunks[0].dictionary, np.insert(ids, starts_of(sizes)[1:], 0), sizes
+
+
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Word numbers, compressed byte by byte of a number: the high ones are mostly zero."""
+    return pa.compress(ids.astype("<i4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_ids(packed: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd"), dtype="u1").reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def encode_blocks(documents: DataFrame, path: str) -> DataFrame:
     """Store documents (``doc_id``, ``text``, ``held_out``) as blocks of word numbers under ``path``.
 
@@ -57,21 +83,21 @@ def encode_blocks(documents: DataFrame, path: str) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, max_bytes=BLOCK_BYTES):
-                words, counts = split_words(pc.ascii_lower(part.column("text")))
-                tokens = pa.concat_arrays([pa.array([END]), words]).dictionary_encode()
-                ids = np.insert(tokens.indices.to_numpy(zero_copy_only=False)[1:], starts_of(counts)[1:], 0)
+                words, ids, counts = number_tokens(part)
                 held = part.column("held_out").to_numpy(zero_copy_only=False)
-                trained = np.bincount(ids[np.repeat(~held, counts + 1)], minlength=len(tokens.dictionary))
+                trained = np.bincount(ids[np.repeat(~held, counts + 1)], minlength=len(words))
                 row = {
                     "block": [block], "doc_ids": [part.column("doc_id")], "held": [part.column("held_out")],
-                    "sizes": [pa.array(counts + 1)], "ids": [ids.astype("<i4").tobytes()],
-                    "words": [tokens.dictionary], "counts": [pa.array(trained.astype(np.int64))],
+                    "sizes": [pa.array(counts + 1)], "ids": [pack_ids(ids)],
+                    "words": [words], "counts": [pa.array(trained.astype(np.int64))],
                 }
                 yield pa.record_batch(
                     [pa.ListArray.from_arrays([0, len(v[0])], v[0]) if isinstance(v[0], pa.Array) else pa.array(v) for v in row.values()],
                     names=list(row),
                 )
                 block += 1
+        # The worker goes on to other work, and would keep what the words took.
+        pa.default_memory_pool().release_unused()
 
     ddl = (
         "block long, doc_ids array<long>, held array<boolean>, sizes array<long>, ids binary, "
@@ -140,8 +166,9 @@ def classify(blocks: DataFrame, words: DataFrame, head: int, endings: int) -> tu
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
         inside = np.where(kind < head, 0.0, np.log10((n + 0.5) / (tokens[kind] + 0.5 * (kinds[kind] + 1))))
         row = {k: left[k].combine_chunks()[0] for k in ("doc_ids", "held", "sizes")}
-        ids, sizes = np.frombuffer(left["ids"][0].as_py(), dtype="<i4"), row["sizes"].values.to_numpy()
+        sizes = row["sizes"].values.to_numpy()
         bounds = starts_of(sizes)
+        ids = unpack_ids(left["ids"][0].as_buffer(), int(bounds[-1]))
         sums = [np.add.reduceat(x[ids], bounds[:-1]) for x in ((n > 0).astype(np.int64), base, inside)]
         classes = kind[ids].astype(code)
         cut = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((classes.itemsize * bounds).astype("<i4")), pa.py_buffer(classes.tobytes())])

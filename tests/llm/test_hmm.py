@@ -9,6 +9,7 @@ from itertools import product
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,24 @@ def test_cut_texts_are_learned_like_whole_ones():
     assert cut[0].sum() == pytest.approx(len(texts)) and cut[1].sum() == pytest.approx(sum(map(len, texts)) - len(texts))
 
 
+def test_a_block_is_numbered_in_a_few_times_its_texts_memory():
+    texts = [" ".join(f"W{i * j % 5003}" for j in range(1, 2000)) for i in range(1, 1200)] + [None, "", " a\nb "]
+    part = pa.record_batch({"text": texts})
+    usual, own = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(own)
+    try:
+        hmm.number_tokens(part)  # the result must not outlive its pool
+    finally:
+        pa.set_memory_pool(usual)
+    assert own.max_memory() < 3 * part.nbytes
+    words, ids, counts = hmm.number_tokens(part)
+    assert counts.tolist() == [len((t or "").split()) for t in texts]
+    tokens = [w for t in texts for w in [*(t or "").lower().split(), hmm.END]]
+    assert words.take(pa.array(ids)).to_pylist() == tokens
+    packed = hmm.pack_ids(ids)
+    assert len(packed) < 2 * len(ids) and (hmm.unpack_ids(pa.py_buffer(packed), len(ids)) == ids).all()
+
+
 def test_one_long_text_among_short_ones_takes_little_memory():
     import tracemalloc
 
