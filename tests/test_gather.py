@@ -76,6 +76,15 @@ def test_gathered_partitions_are_not_merged(facts):
     assert "REPARTITION_BY_NUM" in plan_of(corridor.key_stats(*facts))
 
 
+def test_an_area_is_found_in_few_partitions(spark):
+    pairs = spark.range(3600).selectExpr("DATE'2010-01-01' AS date", "id DIV 60 AS country_origin_id", "id % 60 AS country_destination_id", "CAST(id AS decimal(27,12)) AS v")
+    with session_conf(spark, "spark.sql.shuffle.partitions", "64"):
+        placed = corridor.key_stats(pairs.withColumnRenamed("v", "migration"), pairs.withColumnRenamed("v", "remittance")).withColumn("part", F.spark_partition_id())
+        for area in ("country_origin_id", "country_destination_id"):
+            spread = placed.groupBy(area).agg(F.count_distinct("part").alias("parts"), F.sum("rows").alias("rows")).collect()
+            assert len(spread) == 60 and all(r.parts <= 16 and r.rows == 60 for r in spread)
+
+
 def test_money_per_migrant_needs_no_full_corridor(facts, monkeypatch):
     monkeypatch.delattr(corridor, "hot_keys")  # the search for crowded keys, which a full corridor starts with
     rows = trends.remittance_per_migrant(*facts)
