@@ -7,6 +7,7 @@ written as ``""`` so that it stays apart from NULL. Spark's CSV writer trims
 or leaves such values unquoted, so lines, the header of each file included,
 are formatted as column expressions and written as text.
 Columns bind by position when loading (the fact header says ``Date``).
+Files can be compressed, which saves most of their size: figures have many zeros.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from flowlake.session import session_conf
 from flowlake.sources import catalog
 
 SEP = ";"
+#: Stored data for one compressed file, which only one task can read later.
+COMPRESSED_FILE_INPUT = 16 * 1024 * 1024
 _NEEDS_QUOTES = r'[;"\r\n]|\A\s|\s\z'
 
 
@@ -40,14 +43,20 @@ def delimited_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(SEP, *fields).alias("value"))
 
 
-def write_delimited(df: DataFrame, path: str, header: Sequence[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as semicolon text files with a header line each."""
+def write_delimited(
+    df: DataFrame, path: str, header: Sequence[str] | None = None, mode: str = "overwrite", compression: str = "none"
+) -> None:
+    """Write ``df`` as semicolon text files with a header line each, compressed by a codec of Spark's text writer."""
+    spark = df.sparkSession
     names = list(header) if header is not None else df.columns
     # The low 33 bits of the id number the rows of a partition, and each partition is written as one file.
     first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     header_line = F.when(first, F.lit(SEP.join(names) + "\n")).otherwise("")
-    with session_conf(df.sparkSession, "spark.sql.files.maxRecordsPerFile", "0"):
-        delimited_lines(df).select(F.concat(header_line, "value").alias("value")).write.mode(mode).text(path)
+    scan = "spark.sql.files.maxPartitionBytes"
+    with session_conf(spark, "spark.sql.files.maxRecordsPerFile", "0"), session_conf(
+        spark, scan, spark.conf.get(scan) if compression == "none" else str(COMPRESSED_FILE_INPUT)
+    ):
+        delimited_lines(df).select(F.concat(header_line, "value").alias("value")).write.mode(mode).text(path, compression=compression)
 
 
 def fact_header(measure: str) -> list[str]:
@@ -55,23 +64,25 @@ def fact_header(measure: str) -> list[str]:
 
 
 def export_staging_csv(
-    country: DataFrame, migration: DataFrame, remittance: DataFrame, out_dir: str, mode: str = "overwrite"
+    country: DataFrame, migration: DataFrame, remittance: DataFrame, out_dir: str, mode: str = "overwrite", compression: str = "none"
 ) -> dict[str, str]:
     """Write the three staging tables as folders ``country``, ``migration``, ``remittance`` under ``out_dir``."""
     out = out_dir.rstrip("/")
     targets = {"country": f"{out}/country", "migration": f"{out}/migration", "remittance": f"{out}/remittance"}
-    write_delimited(country.select("id", "country"), targets["country"], mode=mode)
+    write_delimited(country.select("id", "country"), targets["country"], mode=mode, compression=compression)
     write_delimited(
         migration.select("date", "country_origin_id", "country_destination_id", "migration"),
         targets["migration"],
         header=fact_header("migration"),
         mode=mode,
+        compression=compression,
     )
     write_delimited(
         remittance.select("date", "country_origin_id", "country_destination_id", "remittance"),
         targets["remittance"],
         header=fact_header("remittance"),
         mode=mode,
+        compression=compression,
     )
     return targets
 

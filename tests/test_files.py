@@ -84,6 +84,20 @@ def test_every_semicolon_file_starts_with_the_header(spark, scratch_dir):
     assert sorted(r.id for r in back.collect()) == list(range(100))
 
 
+def test_compressed_semicolon_files_hold_the_same_rows(spark, scratch_dir):
+    rows = spark.range(20000, numPartitions=3).selectExpr(
+        "DATE'2010-01-01' AS date", "id AS country_origin_id", "NULLIF(id % 7, 0) AS country_destination_id", "CAST(id / 4 AS decimal(27,12)) AS remittance"
+    )
+    sizes = {}
+    for codec in ("none", "gzip"):
+        path = os.path.join(scratch_dir, codec)
+        staging_csv.write_delimited(rows, path, staging_csv.fact_header("remittance"), compression=codec)
+        sizes[codec] = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+        back = staging_csv.read_delimited(spark, path, staging_csv.staged_fact_schema("remittance"))
+        assert as_multiset(back.collect()) == as_multiset(rows.collect())
+    assert sizes["gzip"] * 4 < sizes["none"]
+
+
 def test_scan_rejects_records_wider_than_the_limit(spark, scratch_dir):
     grid = spark.createDataFrame([("w/remittance2010.csv", 0, ["a", "b", "c", "d"])], GRID_DDL)
     grid_csv.export_grid_csv(spark, grid, scratch_dir)
