@@ -103,3 +103,11 @@ def test_cleaning_matches_the_stated_rules(spark, texts):
         cleaned, value, ok = _reference_parse(text)
         assert (row.cleaned, row.ok) == (cleaned, ok), text
         assert row.value == value, text
+
+
+def test_only_text_that_is_not_a_number_is_kept(spark):
+    from flowlake.operators import facts
+
+    # Made-up cells: two numbers, an empty one and two that are not numbers.
+    cells = spark.createDataFrame([("1,000",), (" 2* ",), ("",), ("#N/A",), ("12 men",)], "raw string")
+    assert [(r.ok, r.raw) for r in facts.parse_cells(cells).collect()] == [(True, None)] * 3 + [(False, "#N/A"), (False, "12 men")]

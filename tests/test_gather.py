@@ -32,6 +32,17 @@ def test_rows_are_split_by_shared_dates(facts):
     assert [sorted(-1 if row[3] is None else int(row[3]) for row in f.collect()) for f in alone] == [[7, 8], [-1, 3]]
 
 
+def test_rows_without_a_match_are_read_once(facts):
+    for fact in corridor.split_by_match(*facts)[1]:
+        assert "Union" not in plan_of(fact)
+
+
+def test_keys_are_counted_in_fewer_cells_than_rows():
+    # A cell of some hundred rows lets each task sum before the shuffle, and is far from holding a crowded key by chance.
+    for rows in (10**8, 10**9, 10**10):
+        assert rows / 1000 < corridor.cells_for(rows) < rows / 100
+
+
 def test_totals_join_both_parts(facts):
     got = {r.id: [None if v is None else int(v) for v in r[1:]] for r in corridor.country_flow_totals(*facts).collect()}
     # The remittance of a key with two stocks counts twice.
