Bring a corridor's figures together once (complete_remittance_series)

Symptom: Tasks spilled while they summed and ordered yearly remittances, and the rows were shuffled twice.
Evidence: 60 million rows, local[8], 4 GB heap: 4114 MB spilled to disk, 1767 MB shuffled, 819 CPU seconds, up to 638 MB held in a task. Scan tasks summed keys that hardly repeat, and every corridor was turned into a map and then into a row a year, which were sorted.
Fix: Rows go to their corridor's task unsummed. Each yearly figure then gives the rows up to the next figure, so only reported years are sorted. As sums and their sort are held at once, there are twice as many partitions. The rows are the same.
Effect: at 1 GB of input CPU 1317 -> 783 s, shuffle 4.85 -> 2.03 GB, spill 0.35 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1342 -> 537 MB; at 6 GB of input CPU 6980 -> 3826 s, shuffle 30.94 -> 11.76 GB, spill 0.42 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1342 -> 537 MB; with hot keys, at 1 GB of input CPU 1099 -> 754 s, shuffle 3.39 -> 1.86 GB, spill 0.74 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 940 -> 537 MB.

@@ -71,14 +71,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def gather(rows: DataFrame, keys: list[str]) -> DataFrame:
+def gather(rows: DataFrame, keys: list[str], held: int = 1) -> DataFrame:
     """Bring the rows of a key into one partition, for aggregations and windows on ``keys`` (or more) where most keys are rare.
 
     Without this, Spark first sums inside each scan task. Where keys hardly repeat, that saves no rows: it fills the
     task's memory with one wide entry a row, spills them, and shuffles them too. The number of partitions is given, as
-    adaptive execution would otherwise merge them until the sums of one no longer fit in a task's memory.
+    adaptive execution would otherwise merge them until the sums of one no longer fit in a task's memory. ``held`` is how
+    often a task has its rows in memory at once, such as 2 where it still has the sums while it sorts them: there are
+    so many times more partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(held * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def run_id() -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ def test_totals_join_both_parts(facts):
 @pytest.mark.parametrize("query", [
     trends.corridor_year_changes, partners.corridor_concentration, partners.remittances_with_latest_stock,
     lambda m, r: checks.duplicate_keys([("m", "migration", m), ("r", "remittance", r)]), corridor.key_stats,
+    lambda m, r: estimates.complete_remittance_series(r),
 ])
 def test_no_sums_before_the_first_shuffle(facts, query):
     plan = query(*facts)._jdf.queryExecution().executedPlan().toString()
@@ -65,6 +67,34 @@ def test_expected_remittances_of_one_home(facts):
     assert sorted((r.date, r.host_id, int(r.reported)) for r in got) == [(A, 1, 1), (A, 3, 2), (C, 1, 3)]
 
 
+def test_figures_of_a_corridor_meet_once(facts):
+    plan = plan_of(estimates.complete_remittance_series(facts[1]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "collect_list" not in plan, plan
+    parts = int(facts[1].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {2 * parts}), REPARTITION_BY_NUM" in plan, plan  # sums and their sort are held at once
+
+
+def test_series_of_odd_rows(spark):
+    def series(rows):
+        given = spark.createDataFrame(rows, "date date, o long, d long, v decimal(27,12)").toDF(*fact_schema("remittance").names)
+        found = {}
+        for r in estimates.complete_remittance_series(given).orderBy("date").collect():
+            assert (r.date.month, r.date.day) == (1, 1)
+            found.setdefault((r.country_origin_id, r.country_destination_id), []).append((r.date.year, r.status, r.remittance and float(r.remittance)))
+        return found
+
+    new_year, summer = (lambda y: date(y, 1, 1)), (lambda y: date(y, 6, 30))
+    rows = [(new_year(y), 1, 2, v) for y, v in ((2011, 1), (2011, 2), (2014, -3), (2012, None))]
+    rows += [(summer(2010), 1, 3, 9), (new_year(2010), 1, 3, 4), (summer(2012), 1, 4, 7), (new_year(2015), None, 2, 5), (new_year(2009), 1, None, 5)]
+    missing = {y: (y, "missing", None) for y in range(2009, 2016)}
+    assert series([(d, o, t, None if v is None else Decimal(v)) for d, o, t, v in rows]) == {
+        (1, 2): [missing[2009], missing[2010], (2011, "reported", 3.0), (2012, "filled", 1.0), (2013, "filled", -1.0), (2014, "reported", -3.0), missing[2015]],
+        (1, 3): [missing[2009], (2010, "reported", 4.0), *(missing[y] for y in range(2011, 2016))],
+        (1, 4): list(missing.values()),
+    }
+    assert series([]) == {}
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
