@@ -74,18 +74,25 @@ def area_factsheet(migration: DataFrame, remittance: DataFrame, countries: DataF
     id if it has none.
     """
     names = countries.dropna().groupBy(F.col("id").cast("bigint").alias("id")).agg(F.min("country").alias("name"))
-    ends = [F.struct(F.lit(out).alias("out"), F.col(own).alias("id")) for out, own in zip((True, False), CORRIDOR)]
-    values = tagged_values(migration, remittance).dropna(subset=["value"])
-    sums = values.select("measure", "date", F.col("value").alias("total"), F.inline(F.array(*ends))).where(F.col("id").isNotNull())
-    people, leaving = F.col("measure") == "migration", F.col("out")
+    people, leaving = F.col("people"), F.col("out")
+    values = tagged_values(migration, remittance).dropna(subset=["value"]).withColumn("people", F.col("measure") == "migration")
+    # Each row is summed once as leaving and once as arriving; only these sums are then set side by side.
+    origin, destination = CORRIDOR
+    by_end = values.groupingSets([["people", "date", origin], ["people", "date", destination]], "people", "date", *CORRIDOR).agg(
+        (F.grouping(origin) == 0).alias("out"), _total(F.col("value")).alias("total")
+    )
+    ends = by_end.withColumn("id", F.when(leaving, F.col(origin)).otherwise(F.col(destination)))
+    sums = ends.select("people", "out", "date", "id", "total").where(F.col("id").isNotNull())
     totals = sums.groupBy("date", "id").agg(
         _total(F.when(people & leaving, F.col("total"))).alias("emigrants"),
         _total(F.when(people & ~leaving, F.col("total"))).alias("immigrants"),
         _total(F.when(~people & leaving, F.col("total"))).alias("remittances_sent"),
         _total(F.when(~people & ~leaving, F.col("total"))).alias("remittances_received"),
     )
-    place = F.row_number().over(Window.partitionBy("date", "id").orderBy(F.desc("total"), "partner"))
-    pairs = values.where(people).dropna(subset=CORRIDOR)
+    # Ids come first in the sort, as they tell most rows apart and years do not.
+    place = F.row_number().over(Window.partitionBy("id", "date").orderBy(F.desc("total"), "partner"))
+    # Zeros change no sum, and a pair that has nothing else is no partner.
+    pairs = values.where(people & (F.col("value") != 0)).dropna(subset=CORRIDOR)
     sides = []
     for out, own, other in ((True, *CORRIDOR), (False, *reversed(CORRIDOR))):
         rows = gather(pairs.select("date", F.col(own).alias("id"), F.col(other).alias("partner"), "value"), ["date", "id"])

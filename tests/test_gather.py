@@ -95,6 +95,33 @@ def test_series_of_odd_rows(spark):
     assert series([]) == {}
 
 
+def test_factsheet_sums_a_row_once_for_each_end(facts):
+    countries = facts[0].sparkSession.createDataFrame([(1, "A"), (1, "B"), (None, "C"), (2, None)], "id long, country string")
+    plan = plan_of(partners.area_factsheet(*facts, countries))
+    assert "Expand" in plan and "Generate" not in plan, plan
+    assert re.search(r"NOT \(.* = 0", plan), plan  # partners are sought among figures other than zero
+
+
+def test_factsheet_of_odd_rows(spark):
+    m = [(A, 1, 2, 5), (A, 1, 2, 5), (A, 1, 3, 0), (A, 1, 4, 7), (A, 1, 4, -7), (A, 1, None, 2), (A, None, 2, 1), (A, 5, 1, None), (A, 6, 7, 0), (B, 3, 1, 4), (B, 2, 1, 4)]
+    r = [(A, 8, 1, 3), (A, None, None, 1)]
+    given = [spark.createDataFrame([(*k, None if v is None else Decimal(v)) for *k, v in rows], "date date, o long, d long, v decimal(27,12)").toDF(*fact_schema(name).names) for name, rows in (("migration", m), ("remittance", r))]
+    countries = spark.createDataFrame([(1, "Z"), (1, "A"), (2, None), (None, "C")], "id long, country string")
+    got = {(x.date, x.id): tuple(v if v is None or isinstance(v, (str, list)) else int(v) for v in x[2:]) for x in partners.area_factsheet(*given, countries).collect()}
+    assert got == {
+        (A, 1): ("A", 12, None, None, 3, ["2"], []),
+        (A, 2): ("2", None, 11, None, None, [], ["A"]),
+        (A, 3): ("3", None, 0, None, None, [], []),
+        (A, 4): ("4", None, 0, None, None, [], []),
+        (A, 6): ("6", 0, None, None, None, [], []),
+        (A, 7): ("7", None, 0, None, None, [], []),
+        (A, 8): ("8", None, None, 3, None, [], []),
+        (B, 1): ("A", None, 8, None, None, [], ["2", "3"]),
+        (B, 2): ("2", 4, None, None, None, ["A"], []),
+        (B, 3): ("3", 4, None, None, None, ["A"], []),
+    }
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
